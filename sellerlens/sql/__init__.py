@@ -31,6 +31,7 @@ REPORTS = {
     "shipped_orders_by_state_run": "shipped_orders_by_state",
     "product_economics_run": "product_economics",
     "purchase_order_costing_run": "purchase_order_costs",
+    "period_performance_run": "period_performance",
     "campaign_report_stream_ingest": "campaign_report_clean",
     "search_term_report_upsert": "search_term_report_upsert",
     "business_report_stream_ingest": "business_report_clean",
