@@ -1,17 +1,18 @@
 """Skew-safe building blocks used by many operators.
 
-All of them are aggregations rather than windows over raw rows, so Spark
-runs a partial (map-side) aggregate before the shuffle: a seller holding a
-third of a table still sends one row per key and partition to the reducer,
-never its whole history to one task.
+Grouping keys here are fine-grained (a report row, a product, a snapshot),
+or the work is a partial (map-side) aggregate before the shuffle, so a
+seller holding a third of a table never sends its whole history to one
+task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,19 +23,22 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (later upload wins).
 
-    Implemented as ``max(struct(order..., row))`` grouped by key, which Spark
-    aggregates partially before shuffling; ties on the whole tuple are
-    identical rows.
+    ``row_number() = 1`` over the key lets Spark run a partial per-key limit
+    before the shuffle and prune every column the caller does not use.  The
+    remaining scalar columns break ties, so the chosen row never depends on
+    input order; rows equal in all of them are copies.
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-        F.struct(*[F.col(c) for c in others]).alias("_row"),
-    )
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in others])
+    named = {o for o in order if isinstance(o, str)}
+    scalar = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+    ties = [
+        F.col(f.name)
+        for f in df.schema.fields
+        if f.name not in keys and f.name not in named and isinstance(f.dataType, scalar)
+    ]
+    w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order_cols + ties])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_date_rows(df: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
