@@ -275,3 +275,75 @@ def running_stock(business: DataFrame, opening: DataFrame) -> DataFrame:
         "units_ordered",
         (F.col("opening_stock") - F.coalesce(F.sum("units_ordered").over(w), F.lit(0))).alias("stock"),
     )
+
+
+def append_period(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id",),
+                  order: str = "week_start") -> DataFrame:
+    """Append period records to a saved history, numbering them after each key's last ``seq``.
+
+    There is no duplicate check: appending the same records twice keeps both
+    copies, as a manual "save this period" does.  The numbering window runs
+    over one key's new records only.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(order)
+    fresh = records.withColumn("seq", F.row_number().over(w).cast("bigint"))
+    if history is None:
+        return fresh
+    last = history.groupBy(*keys).agg(F.max("seq").alias("_last"))
+    fresh = fresh.join(last, keys, "left").withColumn("seq", F.col("seq") + F.coalesce("_last", F.lit(0))).drop("_last")
+    return history.unionByName(fresh, allowMissingColumns=True)
+
+
+def daily_units_forecast(
+    business: DataFrame,
+    products: DataFrame,
+    horizon_days: int = 28,
+    level_days: int = 28,
+    season_days: int = 56,
+    shrink: float = 8.0,
+) -> DataFrame:
+    """Forecast units ordered per product and day for the ``horizon_days`` after its last report day.
+
+    Level: mean daily units over the product's last ``level_days`` calendar
+    days that have a report row (days without a row are missing, not zero).
+    Weekday factor: mean units on that weekday over the last ``season_days``
+    divided by the overall mean over the same days, shrunk toward 1 with
+    weight ``shrink`` so a few noisy weeks do not swing it.  Forecast =
+    level x factor.  Everything is a per-product aggregate; the horizon is a
+    fixed-length ``sequence`` per product.
+    """
+    hist = business.join(products.select("asin"), "asin", "left_semi").select("asin", "date", "units_ordered")
+    last = hist.groupBy("asin").agg(F.max("date").alias("last_date"))
+    h = hist.join(last, "asin")
+    age = F.datediff("last_date", "date")
+    level = h.where(age < level_days).groupBy("asin", "last_date").agg(
+        F.avg("units_ordered").alias("level"), F.count(F.lit(1)).alias("level_days")
+    )
+    season = h.where(age < season_days).withColumn("dow", F.dayofweek("date"))
+    overall = season.groupBy("asin").agg(F.avg("units_ordered").alias("_all"))
+    by_day = season.groupBy("asin", "dow").agg(F.avg("units_ordered").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    factors = by_day.join(overall, "asin").select(
+        "asin",
+        "dow",
+        F.when(
+            F.col("_all") > 0,
+            (F.col("_n") * F.col("_m") / F.col("_all") + shrink) / (F.col("_n") + shrink),
+        ).otherwise(F.lit(1.0)).alias("weekday_factor"),
+    )
+    days = level.select(
+        "asin", "level", "level_days",
+        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"),
+    ).withColumn("dow", F.dayofweek("forecast_date"))
+    out = days.join(factors, ["asin", "dow"], "left").withColumn(
+        "weekday_factor", F.coalesce("weekday_factor", F.lit(1.0))
+    )
+    return out.select(
+        "asin", "forecast_date", (F.col("level") * F.col("weekday_factor")).alias("units_forecast"),
+        "level", "weekday_factor", "level_days",
+    )
+
+
+def forecast_daily_sales(forecast: DataFrame) -> DataFrame:
+    """Mean forecast units per day per product, the daily-sales input of a reorder plan."""
+    return forecast.groupBy("asin").agg(F.avg("units_forecast").alias("forecast_daily_sales"))

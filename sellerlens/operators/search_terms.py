@@ -43,8 +43,8 @@ FLAG_HIGH_ACOS = "High Traffic High ACOS"
 def current_search_terms(raw: DataFrame) -> DataFrame:
     """Latest version of each report key: greatest received_at, then clicks, spend, sales.
 
-    A grouped ``max`` over a struct, so the result does not depend on the
-    order or number of times uploads are merged.
+    Remaining columns break any further tie, so the result does not depend
+    on the order or number of times uploads are merged.
     """
     return latest_per_key(raw, REPORT_KEY, ["received_at", "clicks", "spend", "sales_7d"])
 
@@ -241,3 +241,16 @@ def search_term_cpc_quantiles(current: DataFrame, accuracy: int = 10000) -> Data
         F.percentile_approx("cpc", [0.5, 0.9], accuracy).alias("_q"),
     )
     return q.select("targeting_lc", "rows", F.col("_q")[0].alias("cpc_p50"), F.col("_q")[1].alias("cpc_p90"))
+
+
+PRODUCT_CODE = r"^[bB]0[0-9A-Za-z]{8}$"
+
+
+def competitor_products(raw: DataFrame) -> DataFrame:
+    """Competitor product lists: the product codes shoppers typed as search terms, one list per seller.
+
+    A search term that is itself a product code (``b0…``) names another
+    seller's product that shoppers compared with ours.
+    """
+    terms = raw.select("seller_id", F.trim("customer_search_term").alias("t")).where(F.col("t").rlike(PRODUCT_CODE))
+    return terms.select(F.col("seller_id").alias("list"), F.upper("t").alias("asin")).distinct()

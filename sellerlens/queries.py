@@ -663,3 +663,58 @@ def resolve_ship_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipped_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return G.shipped_orders_by_state(G.order_line_rows(t.order_report_lines), t.state_counties)
+
+
+# ---------------------------------------------------------------- forecasts, lists, display
+
+def daily_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered per current product for the 28 days after its last report day."""
+    return P.daily_units_forecast(_business(spark, data_dir), _products(spark, data_dir))
+
+
+def forecast_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder plan using forecast daily sales instead of the catalog's static figure."""
+    products = _products(spark, data_dir)
+    fc = P.forecast_daily_sales(P.daily_units_forecast(_business(spark, data_dir), products))
+    with_fc = products.join(fc, "asin", "left").withColumn(
+        "daily_sales", F.coalesce(F.col("forecast_daily_sales"), F.col("daily_sales").cast("double"))
+    )
+    return PR.reorder_plan(with_fc, AS_OF)
+
+
+def append_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly period records appended to a (new) period history with sequence numbers per seller."""
+    return P.append_period(None, period_performance(spark, data_dir))
+
+
+def competitor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of competitor products per list (one list per seller, from product-code searches)."""
+    from sellerlens.sources.files import list_sizes
+
+    return list_sizes(S.competitor_products(Tables(spark, data_dir).search_term_report))
+
+
+def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report listings in their display order, as uniform rows (report, seller, asin, item, sort value)."""
+    from sellerlens.operators import display as D
+
+    t = Tables(spark, data_dir)
+    terms = _current_terms(spark, data_dir)
+    tracked = _clean_tracker(spark, data_dir)
+    weeks = _cvr(spark, data_dir)
+    matches = tracker_with_queries(spark, data_dir)
+    research = R.clean_competitor_keywords(t.keyword_research_rows)
+    ledger = t.ledger_entries.dropDuplicates(["entry_id"])
+    parts = [
+        D.display_rows(terms, "search_terms", F.col("seller_id"), F.col("asin"),
+                       F.concat_ws(" | ", "campaign_name", "targeting", "customer_search_term")),
+        D.display_rows(tracked, "tracked_keywords", F.col("seller_id"), F.col("asin"), F.col("keyword")),
+        D.display_rows(weeks, "query_weeks", F.col("seller_id"), F.col("asin"), F.col("search_query")),
+        D.display_rows(matches, "keyword_matches", F.lit(None).cast("string"), F.col("asin"), F.col("term")),
+        D.display_rows(research, "research_phrases", F.col("seller_id"), F.col("asin"), F.col("keyword_phrase")),
+        D.display_rows(ledger, "ledger", F.col("seller_id"), F.lit(None).cast("string"), F.col("entry_id")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("report", F.col("sort_key").asc_nulls_last(), "seller_id", "asin", "item")

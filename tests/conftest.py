@@ -11,18 +11,16 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark(tmp_path_factory):
     from sellerlens.session import build_session
 
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
     s = build_session(
         "local[4]",
         "sellerlens-tests",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "8",
-            "spark.checkpoint.dir": str(checkpoints),
-        },
+        {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
     )
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(str(checkpoints))
+    if not s.conf.get("spark.checkpoint.dir", None):
+        checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+        s.conf.set("spark.checkpoint.dir", checkpoints)
+        s.sparkContext.setCheckpointDir(checkpoints)
     yield s
     s.stop()
 
