@@ -16,11 +16,21 @@ from pyspark.sql import types as T
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key, for tables whose rows with equal keys are copies."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per key, for tables whose rows with equal keys are copies.
+
+    Because such rows are identical, removing whole-row repeats is enough;
+    that is a hash aggregate on the columns the caller keeps (Catalyst
+    prunes the rest), with a partial de-duplication before the shuffle.
+    """
+    return df.distinct()
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    ties: Sequence[str] | None = None,
+) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (later upload wins).
 
     ``row_number() = 1`` over the key lets Spark run a partial per-key limit
@@ -30,14 +40,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    named = {o for o in order if isinstance(o, str)}
-    scalar = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
-    ties = [
-        F.col(f.name)
-        for f in df.schema.fields
-        if f.name not in keys and f.name not in named and isinstance(f.dataType, scalar)
-    ]
-    w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order_cols + ties])
+    if ties is None:
+        named = {o for o in order if isinstance(o, str)}
+        scalar = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+        ties = [
+            f.name
+            for f in df.schema.fields
+            if f.name not in keys and f.name not in named and isinstance(f.dataType, scalar)
+        ]
+    ties = [t for t in ties if t in df.columns]
+    w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order_cols + [F.col(t) for t in ties]])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -54,10 +66,20 @@ def latest_date_rows(df: DataFrame, keys: Sequence[str], date_col: str) -> DataF
 
 
 def attach_totals(df: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
-    """Attach group totals to every row without a window over raw rows."""
+    """Attach group totals to every row without a window over raw rows.
+
+    The join back is null-safe, which also keeps both sides' plans
+    identical below the aggregate so Spark reuses one shuffle for both.
+    """
     keys = list(keys)
-    agg = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in totals.items()])
-    return df.join(agg, keys, "left")
+    agg = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        *[expr.alias(name) for name, expr in totals.items()]
+    )
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(agg[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(agg, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

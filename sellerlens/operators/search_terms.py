@@ -46,7 +46,12 @@ def current_search_terms(raw: DataFrame) -> DataFrame:
     Remaining columns break any further tie, so the result does not depend
     on the order or number of times uploads are merged.
     """
-    return latest_per_key(raw, REPORT_KEY, ["received_at", "clicks", "spend", "sales_7d"])
+    return latest_per_key(
+        raw,
+        REPORT_KEY,
+        ["received_at", "clicks", "spend", "sales_7d"],
+        ties=["impressions", "orders_7d", "units_7d", "asin", "report_end", "match_type", "ad_group_name"],
+    )
 
 
 def search_term_shares(current: DataFrame) -> DataFrame:
