@@ -46,8 +46,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Few files per output partition; adaptive execution splits a skewed partition."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = _rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -55,7 +60,8 @@ def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -71,7 +77,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str
     else:
         new = df
     new = new.checkpoint(eager=True)
-    w = new.write.mode("append")
+    w = _rebalanced(new, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

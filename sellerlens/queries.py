@@ -718,3 +718,37 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("report", F.col("sort_key").asc_nulls_last(), "seller_id", "asin", "item")
+
+
+# ---------------------------------------------------------------- stream ingest over the stored tables
+
+def _streamed(spark: SparkSession, data_dir: str, table: str, columns: list[str], batch) -> DataFrame:
+    """The table as produced by its ingest stream, run once below the shared checkpoint folder.
+
+    Without a shared folder (``spark.checkpoint.dir`` unset) the batch form
+    of the same cleaning is returned; both give the same rows.
+    """
+    from sellerlens.session import scratch_path
+    from sellerlens.streaming.ingest import ingest_table
+
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return batch(spark, data_dir)
+    out = ingest_table(spark, data_dir, table, scratch_path(spark, f"{table}-stream"))
+    return out.select(*columns)
+
+
+def campaign_report_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily campaign table built by the campaign-report stream."""
+    return _streamed(spark, data_dir, "campaign_report_days", C.CLEAN_CAMPAIGN_COLUMNS, campaign_report_clean)
+
+
+def business_report_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean per-product daily sales table built by the business-report stream."""
+    return _streamed(spark, data_dir, "business_report_days", P.BUSINESS_COLUMNS, business_report_clean)
+
+
+def order_lines_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """De-duplicated order lines with UTC timestamps built by the order-export stream."""
+    from sellerlens.streaming.ingest import ORDER_LINE_COLUMNS
+
+    return _streamed(spark, data_dir, "order_report_lines", ORDER_LINE_COLUMNS, order_lines_clean)

@@ -31,6 +31,13 @@ from sellerlens.operators import performance as P
 from sellerlens.plans.tables import table_exists
 
 
+def _source_schema(spark: SparkSession, source_dir: str, file_glob: str | None):
+    reader = spark.read
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(source_dir).schema
+
+
 def merge_new_rows(
     batch: DataFrame,
     table_path: str,
@@ -52,7 +59,8 @@ def merge_new_rows(
                     .select(*keys)
                 )
                 fresh = batch.join(stored, keys, "left_anti")
-        fresh.write.mode("append").partitionBy(partition_col).parquet(table_path)
+        # Rebalance by the partition column: few files per partition, skewed ones split by AQE.
+        fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table_path)
     finally:
         batch.unpersist()
 
@@ -69,20 +77,27 @@ def _stream(
     quarantine_path: str | None,
     available_now: bool,
     max_files_per_trigger: int | None,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(source_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = transform(batch)
-        if quarantine_path is not None and bad is not None:
-            # Quarantine rows carry the batch id, so a replayed batch overwrites its own rows.
-            bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(quarantine_path)
-        merge_new_rows(good, table_path, keys, partition_col)
+        batch.persist()  # read the new files once for both the clean rows and the quarantine
+        try:
+            good, bad = transform(batch)
+            if quarantine_path is not None and bad is not None and not bad.isEmpty():
+                # Quarantine rows carry the batch id, so a replayed batch overwrites its own rows.
+                bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy("batch_id").parquet(quarantine_path)
+            merge_new_rows(good, table_path, keys, partition_col)
+        finally:
+            batch.unpersist()
 
     writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -97,9 +112,10 @@ def campaign_report_stream(
     quarantine_path: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Daily campaign uploads -> clean table partitioned by date, one row per seller, campaign, day."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = _source_schema(spark, source_dir, file_glob)
 
     def transform(batch: DataFrame):
         parsed = C.parse_campaign_report(batch)
@@ -108,7 +124,7 @@ def campaign_report_stream(
 
     return _stream(
         spark, source_dir, schema, table_path, checkpoint_dir, transform, C.CAMPAIGN_KEY, "date",
-        quarantine_path, available_now, max_files_per_trigger,
+        quarantine_path, available_now, max_files_per_trigger, file_glob,
     )
 
 
@@ -120,9 +136,10 @@ def business_report_stream(
     quarantine_path: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Daily business uploads -> clean per-product daily table partitioned by month."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = _source_schema(spark, source_dir, file_glob)
 
     def transform(batch: DataFrame):
         parsed = P.parse_business_report(batch).where("parse_ok")
@@ -131,7 +148,7 @@ def business_report_stream(
 
     return _stream(
         spark, source_dir, schema, table_path, checkpoint_dir, transform, ["asin", "date"], "month",
-        quarantine_path, available_now, max_files_per_trigger,
+        quarantine_path, available_now, max_files_per_trigger, file_glob,
     )
 
 
@@ -148,9 +165,10 @@ def order_lines_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Order exports -> one row per order and SKU with UTC timestamps, partitioned by purchase day."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = _source_schema(spark, source_dir, file_glob)
 
     def transform(batch: DataFrame):
         rows = batch.select(
@@ -163,5 +181,26 @@ def order_lines_stream(
 
     return _stream(
         spark, source_dir, schema, table_path, checkpoint_dir, transform, ["amazon_order_id", "sku"],
-        "purchase_day", None, available_now, max_files_per_trigger,
+        "purchase_day", None, available_now, max_files_per_trigger, file_glob,
     )
+
+
+def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
+    """Run a report's stream once over the stored table file and return the resulting clean table.
+
+    The stored table ``<data_dir>/<table>.parquet`` is the stream source
+    (selected with a file-name filter); the clean table, its quarantine and
+    the stream checkpoint are written below ``out_dir``.
+    """
+    glob = f"{table}.parquet"
+    table_path, ckpt = f"{out_dir}/table", f"{out_dir}/checkpoint"
+    if table == "campaign_report_days":
+        q = campaign_report_stream(spark, data_dir, table_path, ckpt, f"{out_dir}/quarantine", file_glob=glob)
+    elif table == "business_report_days":
+        q = business_report_stream(spark, data_dir, table_path, ckpt, f"{out_dir}/quarantine", file_glob=glob)
+    elif table == "order_report_lines":
+        q = order_lines_stream(spark, data_dir, table_path, ckpt, file_glob=glob)
+    else:
+        raise ValueError(f"no stream ingest for {table}")
+    q.awaitTermination()
+    return spark.read.parquet(table_path)

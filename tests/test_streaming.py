@@ -52,3 +52,26 @@ def test_order_lines_stream_matches_batch(spark, data_root, tmp_path):
     ingest.order_lines_stream(spark, src, table, ckpt).awaitTermination()
     want = Q.order_lines_clean(spark, data)
     assert _rows(spark.read.parquet(table), want.columns) == _rows(want, want.columns)
+
+
+def test_replayed_batch_writes_nothing_twice(spark, data_root, tmp_path):
+    # A batch replayed after a lost executor or driver is merged a second time.
+    data = str(data_root / "sf0.001")
+    batch = Q.campaign_report_clean(spark, data)
+    table = str(tmp_path / "table")
+    ingest.merge_new_rows(batch, table, ["seller_id", "campaign_name", "date"], "date")
+    ingest.merge_new_rows(batch, table, ["seller_id", "campaign_name", "date"], "date")
+    assert spark.read.parquet(table).count() == batch.count()
+
+
+def test_registered_stream_reports_equal_batch(spark, data_root):
+    data = str(data_root / "sf0.001")
+    pairs = [
+        (Q.campaign_report_stream_ingest, Q.campaign_report_clean),
+        (Q.business_report_stream_ingest, Q.business_report_clean),
+        (Q.order_lines_stream_dedupe, Q.order_lines_clean),
+    ]
+    for streamed, batch in pairs:
+        a, b = streamed(spark, data), batch(spark, data)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
