@@ -74,4 +74,4 @@ def test_registered_stream_reports_equal_batch(spark, data_root):
     for streamed, batch in pairs:
         a, b = streamed(spark, data), batch(spark, data)
         assert a.columns == b.columns
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        assert _rows(a, a.columns) == _rows(b, b.columns)
