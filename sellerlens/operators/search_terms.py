@@ -50,7 +50,7 @@ def current_search_terms(raw: DataFrame) -> DataFrame:
         raw,
         REPORT_KEY,
         ["received_at", "clicks", "spend", "sales_7d"],
-        ties=["impressions", "orders_7d", "units_7d", "asin", "report_end", "match_type", "ad_group_name"],
+        ties=["impressions", "orders_7d", "units_7d", "asin", "report_end", "match_type", "ad_group_name", "cpc"],
     )
 
 
