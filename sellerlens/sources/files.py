@@ -47,6 +47,28 @@ CAMPAIGN_REPORT_HEADERS = {
     "Invalid Clicks": "invalid_clicks",
 }
 
+# Weekly search-term report: header -> column.
+SEARCH_TERM_HEADERS = {
+    "Start Date": "report_start",
+    "End Date": "report_end",
+    "Portfolio name": "portfolio_name",
+    "Campaign Name": "campaign_name",
+    "Ad Group Name": "ad_group_name",
+    "Match Type": "match_type",
+    "Targeting": "targeting",
+    "Customer Search Term": "customer_search_term",
+    "Impressions": "impressions",
+    "Clicks": "clicks",
+    "Click-Thru Rate (CTR)": "ctr",
+    "Cost Per Click (CPC)": "cpc",
+    "Spend": "spend",
+    "7 Day Total Sales": "sales_7d",
+    "Total Advertising Cost of Sales (ACOS)": "acos",
+    "7 Day Total Orders (#)": "orders_7d",
+    "7 Day Total Units (#)": "units_7d",
+    "7 Day Conversion Rate": "conversion_rate_7d",
+}
+
 # Keyword-tracker export: header -> column.
 TRACKER_HEADERS = {
     "ASIN": "asin",
@@ -200,6 +222,42 @@ def read_business_report_csv(spark: SparkSession, path: str | list[str], seller_
     return df.withColumn("seller_id", F.lit(seller_id).cast("string"))
 
 
+def read_search_term_report_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    seller_id: str | None = None,
+    asin: str | None = None,
+    date_format: str = "MMM d, yyyy",
+) -> DataFrame:
+    """Weekly search-term report CSV in the stored table's shape.
+
+    Money text becomes double and percent text (``0.22%``) a fraction, the
+    form the bid rule expects; a blank ACOS (no sales) stays NULL.
+    """
+    from sellerlens.functions.parse import money, percent_number
+
+    base = _csv(spark, path)
+    df = _rename(base.withColumn("_received_at", _received_at()), {**SEARCH_TERM_HEADERS, "_received_at": "received_at"})
+    out = df.withColumns(
+        {
+            "seller_id": F.lit(seller_id).cast("string"),
+            "asin": F.lit(asin).cast("string"),
+            "report_start": F.coalesce(F.try_to_date("report_start", date_format), F.try_to_date("report_start")),
+            "report_end": F.coalesce(F.try_to_date("report_end", date_format), F.try_to_date("report_end")),
+        }
+    )
+    for c in ("impressions", "clicks", "orders_7d", "units_7d"):
+        if c in out.columns:
+            out = out.withColumn(c, F.translate(c, ",", "").try_cast("bigint"))
+    for c in ("spend", "cpc", "sales_7d"):
+        if c in out.columns:
+            out = out.withColumn(c, money(c).cast("double"))
+    for c in ("ctr", "acos", "conversion_rate_7d"):
+        if c in out.columns:
+            out = out.withColumn(c, percent_number(c) / 100.0)
+    return out
+
+
 def read_campaign_list_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Campaign-manager CSV; start and end dates parsed from ``M/d/yy``."""
     df = _rename(_csv(spark, path), CAMPAIGN_LIST_HEADERS)

@@ -171,3 +171,9 @@ def read_periods_json(spark: SparkSession, path: str) -> DataFrame:
             "end_date": F.try_to_date(F.coalesce(F.get(parts, 1), parts[0])),
         }
     ).drop("date")
+
+
+def write_periods_json(periods: DataFrame, path: str) -> None:
+    """Write period records back with ``date`` as ``yyyy-MM-dd__yyyy-MM-dd``."""
+    label = F.concat_ws("__", F.date_format("start_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))
+    periods.withColumn("date", label).drop("start_date", "end_date").write.mode("overwrite").json(path)

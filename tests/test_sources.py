@@ -136,3 +136,30 @@ def test_json_records_round_trip(spark, tmp_path):
     periods = [{"date": "2023-09-03__2023-09-09", "impressions": 156128, "clicks": 403, "total_orders": 66}]
     pr = records.read_periods_json(spark, _write(tmp_path / "periods.json", json.dumps(periods))).first()
     assert pr["start_date"].isoformat() == "2023-09-03" and pr["end_date"].isoformat() == "2023-09-09"
+
+
+def test_search_term_csv_to_fractions(spark, tmp_path):
+    p = _write(
+        tmp_path / "st.csv",
+        BOM + "Start Date,End Date,Portfolio name,Campaign Name,Ad Group Name,Match Type,Targeting,"
+        "Customer Search Term,Impressions,Clicks,Click-Thru Rate (CTR),Cost Per Click (CPC),Spend,"
+        '"7 Day Total Sales ","Total Advertising Cost of Sales (ACOS) ",7 Day Total Orders (#),7 Day Total Units (#),'
+        "7 Day Conversion Rate\n"
+        '"Aug 1, 2023","Aug 7, 2023",P,C - Boost,AG,EXACT,soap dish,soap dish for sink,"1,200",12,1.00%,$0.80,$9.60,'
+        '"$1,000.00",0.96%,2,3,16.67%\n'
+        '"Aug 1, 2023","Aug 7, 2023",P,C - Boost,AG,EXACT,soap dish,soap tray,100,1,1.00%,$0.80,$0.80,$0.00,,0,0,0.00%\n',
+    )
+    rows = {r["customer_search_term"]: r for r in files.read_search_term_report_csv(spark, p, "S", "B0X").collect()}
+    r = rows["soap dish for sink"]
+    assert r["impressions"] == 1200 and r["spend"] == 9.6 and r["sales_7d"] == 1000.0
+    assert abs(r["acos"] - 0.0096) < 1e-12 and r["report_start"].isoformat() == "2023-08-01"
+    assert rows["soap tray"]["acos"] is None
+
+
+def test_period_records_round_trip(spark, tmp_path):
+    periods = [{"date": "2023-09-03__2023-09-09", "impressions": 156128, "clicks": 403, "total_orders": 66}]
+    df = records.read_periods_json(spark, _write(tmp_path / "p.json", json.dumps(periods)))
+    out = str(tmp_path / "out")
+    records.write_periods_json(df, out)
+    back = records.read_periods_json(spark, out).first()
+    assert back["start_date"].isoformat() == "2023-09-03" and back["clicks"] == 403
