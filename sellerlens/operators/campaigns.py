@@ -73,8 +73,8 @@ def parse_campaign_report(raw: DataFrame) -> DataFrame:
 
 def clean_campaign_report(raw: DataFrame) -> DataFrame:
     """Parsed rows that parse, one per seller, campaign and day (re-uploads are copies)."""
-    parsed = parse_campaign_report(raw).where("parse_ok")
-    return one_per_key(parsed, CAMPAIGN_KEY).select(*CLEAN_CAMPAIGN_COLUMNS)
+    parsed = parse_campaign_report(raw).where("parse_ok").select(*CLEAN_CAMPAIGN_COLUMNS)
+    return one_per_key(parsed, CAMPAIGN_KEY)
 
 
 def campaign_quarantine(raw: DataFrame) -> DataFrame:

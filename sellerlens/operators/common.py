@@ -18,10 +18,14 @@ from pyspark.sql import types as T
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose rows with equal keys are copies.
 
-    Because such rows are identical, removing whole-row repeats is enough;
-    that is a hash aggregate on the columns the caller keeps (Catalyst
-    prunes the rest), with a partial de-duplication before the shuffle.
+    Because such rows are identical, removing whole-row repeats is enough.
+    Callers select the columns they keep first, so this is a hash aggregate
+    on those columns only, with a partial de-duplication before the shuffle
+    (a sort-based ``first()`` per key is not needed).
     """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
     return df.distinct()
 
 

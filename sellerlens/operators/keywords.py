@@ -27,7 +27,7 @@ def clean_tracker(raw: DataFrame, search_volume_min: int = 1) -> DataFrame:
     Volume ``-`` is 0; a rank that is not an integer (``>306``) is 0, meaning
     unranked; position and ranking competitors are the numerators of ``4/6``.
     """
-    typed = one_per_key(raw, SNAPSHOT_KEY).select(
+    typed = raw.select(
         "seller_id",
         "asin",
         "snapshot_date",
@@ -39,7 +39,7 @@ def clean_tracker(raw: DataFrame, search_volume_min: int = 1) -> DataFrame:
         numerator("relative_rank").alias("position"),
         numerator("ranking_asins").alias("ranking_competitors"),
     )
-    return typed.where(F.col("search_volume") > search_volume_min)
+    return one_per_key(typed, SNAPSHOT_KEY).where(F.col("search_volume") > search_volume_min)
 
 
 def keyword_classes(clean: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ def latest_snapshot(clean: DataFrame, on_or_before: str | None = None) -> DataFr
 
 def query_cvr(raw_queries: DataFrame) -> DataFrame:
     """Market and own conversion rate per asin, week and search query."""
-    rows = one_per_key(raw_queries, ["asin", "reporting_date", "search_query"])
-    return rows.select(
+    rows = raw_queries.select(
         "seller_id",
         "asin",
         "reporting_date",
@@ -82,6 +81,7 @@ def query_cvr(raw_queries: DataFrame) -> DataFrame:
         pct("purchases_total", "clicks_total").alias("market_cvr_pct"),
         pct("purchases_asin", "clicks_asin").alias("asin_cvr_pct"),
     )
+    return one_per_key(rows, ["asin", "reporting_date", "search_query"])
 
 
 def latest_query_week(cvr: DataFrame, on_or_before: str | None = None) -> DataFrame:

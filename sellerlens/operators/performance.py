@@ -50,8 +50,8 @@ def parse_business_report(raw: DataFrame) -> DataFrame:
 
 def clean_business_report(raw: DataFrame) -> DataFrame:
     """One parsed row per asin and day (repeats are copies); rows that do not parse are left out."""
-    parsed = parse_business_report(raw).where("parse_ok")
-    return one_per_key(parsed, ["asin", "date"]).select(*BUSINESS_COLUMNS)
+    parsed = parse_business_report(raw).where("parse_ok").select(*BUSINESS_COLUMNS)
+    return one_per_key(parsed, ["asin", "date"])
 
 
 def business_quarantine(raw: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ EXPORT_KEY = ["seller_id", "export_date", "keyword_phrase"]
 
 def clean_competitor_keywords(raw: DataFrame, search_volume_min: int = 1) -> DataFrame:
     """Competitor phrases with parsed volume and position, classified like tracked keywords."""
-    rows = one_per_key(raw.where(F.col("tool") == COMPETITOR_TOOL), EXPORT_KEY + ["tool"])
+    rows = raw.where(F.col("tool") == COMPETITOR_TOOL)
     typed = rows.select(
         "seller_id",
         "asin",
@@ -34,7 +34,8 @@ def clean_competitor_keywords(raw: DataFrame, search_volume_min: int = 1) -> Dat
         "sugg_bid",
         "sugg_min_bid",
         "sugg_max_bid",
-    ).where(F.col("search_volume") > search_volume_min)
+    )
+    typed = one_per_key(typed, EXPORT_KEY).where(F.col("search_volume") > search_volume_min)
     return typed.withColumns(
         {
             "volume_class": L.volume_class("search_volume"),
@@ -48,8 +49,8 @@ def clean_competitor_keywords(raw: DataFrame, search_volume_min: int = 1) -> Dat
 
 def keyword_ideas(raw: DataFrame) -> DataFrame:
     """Keyword-idea phrases with parsed volume, competing products and IQ score."""
-    rows = one_per_key(raw.where(F.col("tool") == IDEAS_TOOL), EXPORT_KEY + ["tool"])
-    return rows.select(
+    rows = raw.where(F.col("tool") == IDEAS_TOOL)
+    ideas = rows.select(
         "seller_id",
         "asin",
         "export_date",
@@ -58,6 +59,7 @@ def keyword_ideas(raw: DataFrame) -> DataFrame:
         grouped_int_text("competing_products", ",>").alias("competing_products"),
         grouped_int_text("iq_score").alias("iq_score"),
     )
+    return one_per_key(ideas, EXPORT_KEY)
 
 
 def keyword_idea_bands(ideas: DataFrame, low_max: int = 250, high_min: int = 4000) -> DataFrame:

@@ -336,7 +336,7 @@ def read_preamble_report(spark: SparkSession, path: str, names: dict[str, str] |
     data = lines.where(~is_meta & (F.col("value") != F.lit(header_text)) & (F.trim("value") != ""))
     parsed = data.select("source_file", F.from_csv("value", schema.simpleString()).alias("r"))
     out = parsed.select("source_file", *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(columns)])
-    return out.join(F.broadcast(meta), "source_file", "left")
+    return out.join(meta, "source_file", "left")
 
 
 def read_query_performance_csv(spark: SparkSession, path: str, seller_id: str | None = None) -> DataFrame:
