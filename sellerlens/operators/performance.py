@@ -177,14 +177,17 @@ def period_inputs(business: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def period_ad_kpis(periods: DataFrame) -> DataFrame:
-    return periods.select(
-        "seller_id",
-        "week_start",
+def ad_kpi_columns() -> list[Column]:
+    """Weekly ad CTR, conversion and ACOS as fractions; NULL on a zero divisor."""
+    return [
         ratio("clicks", "impressions").alias("ctr"),
         ratio("ad_orders", "clicks").alias("cr"),
         ratio("ad_spend", "ad_sales").alias("acos"),
-    )
+    ]
+
+
+def period_ad_kpis(periods: DataFrame) -> DataFrame:
+    return periods.select("seller_id", "week_start", *ad_kpi_columns())
 
 
 def _sessions_per_conversion() -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.functions.arith import ratio
 from sellerlens.operators import (
     campaigns as C,
     geography as G,
@@ -175,15 +176,10 @@ def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("exw_cost") + F.coalesce("package.cost", F.lit(0.0)) + F.col("shipment_cost")).alias("unit_cost"),
         F.avg(F.col("fees.amazon_fee") + F.col("fees.fulfillment_fee")).alias("unit_fees"),
     )
-    w = weekly.join(unit, "seller_id", "left")
-    ad = P.period_ad_kpis(w)
-    traffic = P.period_traffic_kpis(w).select("seller_id", "week_start", "tacos")
-    prof = P.period_profit(w, F.col("unit_cost"), F.col("unit_fees")).select(
-        "seller_id", "week_start", "payout", "profit", "payout_after_ads", "profit_after_ads"
-    )
-    out = w.join(ad, ["seller_id", "week_start"]).join(traffic, ["seller_id", "week_start"]).join(
-        prof, ["seller_id", "week_start"]
+    w = weekly.join(unit, "seller_id", "left").select(
+        "*", *P.ad_kpi_columns(), ratio("ad_spend", "sales").alias("tacos")
     )
+    out = P.period_profit(w, F.col("unit_cost"), F.col("unit_fees"))
     return out.select(
         "seller_id", "week_start", F.date_add("week_start", 6).alias("week_end"), "impressions",
         "clicks", "ad_orders", "ad_spend", "ad_sales", "orders", "sales", "sessions", "ctr", "cr",
