@@ -8,7 +8,7 @@ the current version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerlens.functions.arith import cents_half_up, ratio
@@ -32,19 +32,27 @@ def current_products(catalog: DataFrame) -> DataFrame:
     return latest.withColumn("rebate", F.coalesce("rebate", F.lit(DEFAULT_REBATE)))
 
 
-def unit_economics(products: DataFrame) -> DataFrame:
-    """Net price, landed unit cost, marketplace fees, payout, profit, margin and ROI."""
+def economics_columns() -> dict[str, Column]:
+    """Net price, landed unit cost, fees, payout, profit, margin and ROI as expressions on a product row."""
     price = F.col("price_before_discount") * (1 - F.col("discount")) - F.col("rebate")
     cost = F.col("exw_cost") + F.coalesce(F.col("package.cost"), F.lit(0.0)) + F.col("shipment_cost")
     fees = F.col("fees.amazon_fee") + F.col("fees.fulfillment_fee")
-    e = products.select("asin", "seller_id", price.alias("price"), cost.alias("cost"), fees.alias("fees"))
-    e = e.withColumn("payout", F.col("price") - F.col("fees"))
-    e = e.withColumn("profit", F.col("payout") - F.col("cost"))
-    return e.select(
-        "asin", "seller_id", "price", "cost", "fees", "payout", "profit",
-        ratio("profit", "price").alias("margin"),
-        ratio("profit", "cost").alias("roi"),
-    )
+    payout = price - fees
+    profit = payout - cost
+    return {
+        "price": price,
+        "cost": cost,
+        "fees": fees,
+        "payout": payout,
+        "profit": profit,
+        "margin": ratio(profit, price),
+        "roi": ratio(profit, cost),
+    }
+
+
+def unit_economics(products: DataFrame) -> DataFrame:
+    """Net price, landed unit cost, marketplace fees, payout, profit, margin and ROI."""
+    return products.select("asin", "seller_id", *[c.alias(n) for n, c in economics_columns().items()])
 
 
 def cubic_feet(width, length, height):
@@ -83,40 +91,56 @@ def storage_cost(products: DataFrame) -> DataFrame:
     )
 
 
-def stock_aware_profit(storage: DataFrame, economics: DataFrame, tacos: float = 0.10) -> DataFrame:
-    """Unit profit after storage cost and an advertising share of the price."""
-    j = storage.join(economics, "asin")
-    s = F.col("storage_per_unit_sold")
-    profit = F.when(
-        s.isNotNull(),
-        F.col("price") - F.col("cost") - F.col("fees") - s - tacos * F.col("price"),
+def stock_aware_profit(products: DataFrame, tacos: float = 0.10) -> DataFrame:
+    """Per product and stock-flow month: unit profit after storage cost and an advertising share.
+
+    Storage and unit economics come from the same product row, so this is
+    one pass over the current products with the month list exploded.
+    """
+    econ = economics_columns()
+    flows = products.select(
+        "asin",
+        econ["price"].alias("price"),
+        econ["cost"].alias("cost"),
+        econ["fees"].alias("fees"),
+        cubic_feet(F.col("package.width"), F.col("package.length"), F.col("package.height")).alias("cubic_feet"),
+        F.explode("stock_flows").alias("f"),
     )
-    return j.select(
+    _, s = storage_per_unit_sold(
+        F.col("cubic_feet"), F.col("f.month"), F.col("f.initial_units_stored"), F.col("f.average_daily_units_sold")
+    )
+    profit = F.when(s.isNotNull(), F.col("price") - F.col("cost") - F.col("fees") - s - tacos * F.col("price"))
+    return flows.select(
         "asin",
-        "month",
+        F.col("f.month").alias("month"),
         profit.alias("profit"),
         ratio(profit, "price").alias("margin"),
         ratio(profit, "cost").alias("roi"),
     )
 
 
+def expected_fee() -> Column:
+    return cents_half_up(REFERRAL_RATE * F.col("price_before_discount") * (1 - F.col("discount")) + CLOSING_FEE)
+
+
+def fee_ok() -> Column:
+    return expected_fee() == cents_half_up(F.col("fees.amazon_fee"))
+
+
 def fee_audit(products: DataFrame) -> DataFrame:
     """Flag products whose stored referral fee differs from the fee rule, both in cents half up."""
-    expected = cents_half_up(
-        REFERRAL_RATE * F.col("price_before_discount") * (1 - F.col("discount")) + CLOSING_FEE
-    )
     return products.select(
         "asin",
         F.col("fees.amazon_fee").alias("amazon_fee"),
-        expected.alias("expected_fee"),
-        (expected == cents_half_up(F.col("fees.amazon_fee"))).alias("fee_ok"),
+        expected_fee().alias("expected_fee"),
+        fee_ok().alias("fee_ok"),
     )
 
 
-def carton_audit(products: DataFrame) -> DataFrame:
+def carton_reasons() -> Column:
     """Carton limit reasons: a side of 63 cm or more, 22.6 kg or more, packages outweighing it."""
     c = F.col("carton")
-    reasons = F.array_compact(
+    return F.array_compact(
         F.array(
             F.when(
                 F.greatest(c["width"], c["length"], c["height"]) >= CARTON_SIDE_LIMIT_CM, F.lit("side")
@@ -125,16 +149,22 @@ def carton_audit(products: DataFrame) -> DataFrame:
             F.when(c["number_packages"] * F.col("package.weight") >= c["weight"], F.lit("packages")),
         )
     )
+
+
+def carton_ok() -> Column:
+    return F.when(F.col("carton").isNotNull(), F.size(carton_reasons()) == 0)
+
+
+def carton_audit(products: DataFrame) -> DataFrame:
     return products.select(
         "asin",
-        F.when(c.isNotNull(), F.size(reasons) == 0).alias("carton_ok"),
-        F.when(c.isNotNull(), reasons).alias("reasons"),
+        carton_ok().alias("carton_ok"),
+        F.when(F.col("carton").isNotNull(), carton_reasons()).alias("reasons"),
     )
 
 
 def margin_scenarios(
     products: DataFrame,
-    economics: DataFrame,
     initial_units: int = 474,
     month: int = 8,
     daily_range: tuple[int, int] = (1, 9),
@@ -142,22 +172,25 @@ def margin_scenarios(
 ) -> DataFrame:
     """Margin and monthly profit per product for a grid of daily sales and advertising shares.
 
-    The grid is a fixed 45-row literal generated per product with
-    ``sequence``/``explode`` inside the row, so no join is needed.
+    The grid is a fixed 45-row literal generated inside each product row
+    with ``sequence``/``explode``, so there is no join and no shuffle.
     """
+    econ = economics_columns()
     grid = products.select(
         "asin",
+        econ["price"].alias("price"),
+        econ["cost"].alias("cost"),
+        econ["fees"].alias("fees"),
         cubic_feet(F.col("package.width"), F.col("package.length"), F.col("package.height")).alias("cubic_feet"),
         F.explode(F.sequence(F.lit(daily_range[0]), F.lit(daily_range[1]))).alias("daily"),
     ).select("*", F.explode(F.array(*[F.lit(float(t)) for t in tacos_steps])).alias("tacos"))
     _, storage = storage_per_unit_sold(F.col("cubic_feet"), F.lit(month), F.lit(initial_units), F.col("daily"))
-    j = grid.withColumn("storage", storage).join(economics.select("asin", "price", "cost", "fees"), "asin")
     profit = F.when(
-        F.col("storage").isNotNull(),
-        F.col("price") - F.col("cost") - F.col("fees") - F.col("storage") - F.col("tacos") * F.col("price"),
+        storage.isNotNull(),
+        F.col("price") - F.col("cost") - F.col("fees") - storage - F.col("tacos") * F.col("price"),
     )
     margin = ratio(profit, "price")
-    return j.select(
+    return grid.select(
         "asin",
         F.col("daily").cast("int").alias("daily"),
         "tacos",
@@ -166,13 +199,30 @@ def margin_scenarios(
     )
 
 
-def reorder_plan(products: DataFrame, as_of: str, safety_days: int = 5) -> DataFrame:
-    """Days of stock cover and the reorder date; reorder days rounded half to even."""
+def reorder_columns(as_of: str, safety_days: int = 5) -> dict[str, Column]:
+    """Days of cover, reorder days (half to even) and reorder date as expressions on a product row."""
     cover = ratio("current_stock", "daily_sales")
     days = F.bround(cover - (F.col("lead_time_days") + safety_days), 0).cast("bigint")
+    return {
+        "days_of_cover": cover,
+        "reorder_in_days": days,
+        "reorder_date": F.date_add(F.lit(as_of).cast("date"), days.cast("int")),
+    }
+
+
+def reorder_plan(products: DataFrame, as_of: str, safety_days: int = 5) -> DataFrame:
+    """Days of stock cover and the reorder date; reorder days rounded half to even."""
+    return products.select("asin", *[c.alias(n) for n, c in reorder_columns(as_of, safety_days).items()])
+
+
+def product_table(products: DataFrame, as_of: str) -> DataFrame:
+    """One pass over current products: unit economics, fee and carton audits, reorder days."""
+    econ = economics_columns()
     return products.select(
         "asin",
-        cover.alias("days_of_cover"),
-        days.alias("reorder_in_days"),
-        F.date_add(F.lit(as_of).cast("date"), days.cast("int")).alias("reorder_date"),
+        "seller_id",
+        *[econ[n].alias(n) for n in ("price", "cost", "fees", "payout", "profit", "margin", "roi")],
+        fee_ok().alias("fee_ok"),
+        carton_ok().alias("carton_ok"),
+        reorder_columns(as_of)["reorder_in_days"].alias("reorder_in_days"),
     )

@@ -511,8 +511,7 @@ def storage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_aware_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    products = _products(spark, data_dir)
-    return PR.stock_aware_profit(PR.storage_cost(products), PR.unit_economics(products))
+    return PR.stock_aware_profit(_products(spark, data_dir))
 
 
 def fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,8 +523,7 @@ def carton_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    products = _products(spark, data_dir)
-    return PR.margin_scenarios(products, PR.unit_economics(products))
+    return PR.margin_scenarios(_products(spark, data_dir))
 
 
 def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,15 +532,7 @@ def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current product: unit economics, fee and carton audits, reorder timing."""
-    products = _products(spark, data_dir)
-    econ = PR.unit_economics(products)
-    fee = PR.fee_audit(products).select("asin", "fee_ok")
-    carton = PR.carton_audit(products).select("asin", "carton_ok")
-    reorder = PR.reorder_plan(products, AS_OF).select("asin", "reorder_in_days")
-    return econ.join(fee, "asin").join(carton, "asin").join(reorder, "asin").select(
-        "asin", "seller_id", "price", "cost", "fees", "payout", "profit", "margin", "roi", "fee_ok",
-        "carton_ok", "reorder_in_days",
-    )
+    return PR.product_table(_products(spark, data_dir), AS_OF)
 
 
 # ---------------------------------------------------------------- purchase orders

@@ -148,9 +148,9 @@ def test_product_economics_examples(spark, data_root):
     assert storage[10]["storage_per_unit_sold"] == approx(1.435850)
     assert storage[3]["stockout"] is True and storage[3]["storage_per_unit_sold"] is None
     assert storage[4]["storage_per_unit_sold"] is None
-    sap = {r["month"]: r for r in PR.stock_aware_profit(PR.storage_cost(products), econ).collect()}
+    sap = {r["month"]: r for r in PR.stock_aware_profit(products).collect()}
     assert sap[8]["profit"] == approx(5.514885) and sap[8]["margin"] == approx(0.147494)
-    grid = PR.margin_scenarios(products, econ)
+    grid = PR.margin_scenarios(products)
     assert grid.count() == 45
     cell = grid.where((F.col("daily") == 5) & (F.abs(F.col("tacos") - 0.10) < 1e-9)).first()
     assert cell["margin"] == approx(0.147494) and cell["monthly_profit"] == approx(841.02, 2)
