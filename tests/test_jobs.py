@@ -120,3 +120,35 @@ def test_other_jobs_write_their_tables(spark, data_root, tmp_path):
     info = jobs.shipped_orders_by_state_run(spark, data, str(tmp_path / "geo"))
     assert info["unresolved_shipped_lines"] >= 0
     assert spark.read.parquet(info["shipped_by_state"]).count() == Q.shipped_orders_by_state(spark, data).count()
+
+
+def test_product_upsert_keeps_newest_version(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    catalog = Tables(spark, data).product_catalog
+    cut = catalog.agg(F.expr("percentile_approx(updated_at, 0.5)")).first()[0]
+    older, newer = catalog.where(F.col("updated_at") <= cut), catalog.where(F.col("updated_at") > cut)
+    path = str(tmp_path / "products")
+    jobs.upsert_products(spark, newer, path)
+    current = jobs.upsert_products(spark, older, path)
+    again = jobs.upsert_products(spark, older, path)
+    cols = [c for c in Q.upsert_products(spark, data).columns]
+    assert _rows(current.select(*cols)) == _rows(again.select(*cols)) == _rows(Q.upsert_products(spark, data))
+
+
+def test_batch_campaign_table_and_flattened_orders(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    info = jobs.campaign_daily_table(spark, data, str(tmp_path / "c"))
+    assert spark.read.parquet(info["campaign_daily"]).count() == Q.campaign_report_clean(spark, data).count()
+    info = jobs.flatten_purchase_orders(spark, data, str(tmp_path / "po"))
+    assert spark.read.parquet(info["lines"]).count() == Q.flatten_purchase_orders(spark, data).count()
+    assert spark.read.parquet(info["charges"]).where("shipping_cost IS NULL").count() == 0
+
+
+def test_command_line_lists_and_runs_reports(spark, data_root, tmp_path, capsys):
+    from sellerlens.__main__ import main
+
+    assert main(["reports"]) == 0
+    assert "bid_optimization" in capsys.readouterr().out.split()
+    out = str(tmp_path / "fees")
+    assert main(["report", "fee_audit", "--data", str(data_root / "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == Q.fee_audit(spark, str(data_root / "sf0.001")).count()
