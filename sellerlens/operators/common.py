@@ -37,13 +37,12 @@ def latest_per_key(
 ) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (later upload wins).
 
-    One shuffle on the key and one sort: the greatest ``(order, ties)``
-    struct of each key is found with an unordered window, rows equal to it
-    are kept, and identical copies collapse in a grouped ``first()`` that
-    reuses the window's partitioning and ordering.  Unlike ``row_number() =
-    1``, no map-side sort is inserted, which for near-unique keys would sort
-    the whole input twice.  The ``ties`` columns (default: every other scalar
-    column) make the choice independent of input order.
+    ``row_number() = 1`` over the key: Spark runs a partial per-key limit
+    before the shuffle, so repeated uploads of a key are cut down on the
+    map side, and it prunes every column the caller does not use.  The
+    ``ties`` columns (default: every other scalar column) break remaining
+    ties, so the chosen row never depends on input order; rows equal in all
+    of them are copies.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -56,14 +55,8 @@ def latest_per_key(
             if f.name not in keys and f.name not in named and isinstance(f.dataType, scalar)
         ]
     ties = [t for t in ties if t in df.columns]
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols + [F.col(t) for t in ties])])
-    best = (
-        df.withColumn("_best", F.max(packed).over(Window.partitionBy(*keys)))
-        .where(packed.eqNullSafe(F.col("_best")))
-        .drop("_best")
-    )
-    others = [c for c in df.columns if c not in keys]
-    return best.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order_cols + [F.col(t) for t in ties]])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_date_rows(df: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
