@@ -132,10 +132,17 @@ def campaign_daily_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_daily_rollup(clean: DataFrame) -> DataFrame:
-    """Per seller, portfolio and day: traffic, spend and sales, mean CPC and CTR %."""
+def portfolio_daily_rollup(clean: DataFrame, portfolio: str | None = None) -> DataFrame:
+    """Per seller, portfolio and day: traffic, spend and sales, mean CPC and CTR %.
+
+    With ``portfolio`` only that portfolio is reported; the filter is on a
+    raw column, so Catalyst pushes it into the Parquet scan.
+    """
+    rows = clean.where(F.col("portfolio_name").isNotNull())
+    if portfolio is not None:
+        rows = rows.where(F.col("portfolio_name") == portfolio)
     daily = (
-        clean.where(F.col("portfolio_name").isNotNull())
+        rows
         .groupBy("seller_id", "portfolio_name", "date")
         .agg(
             F.sum("impressions").alias("impressions"),

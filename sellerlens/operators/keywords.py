@@ -279,10 +279,19 @@ def rank_volume_history(classes: DataFrame) -> DataFrame:
     return classes.groupBy("asin", "snapshot_date", "rank_class").agg(F.sum("search_volume").alias("search_volume"))
 
 
-def keyword_metric_history(clean: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Metrics over time for chosen keywords, ignoring case; larger volume wins a collision."""
-    wanted = [k.lower() for k in keywords]
-    rows = clean.withColumn("keyword_lc", F.lower("keyword")).where(F.col("keyword_lc").isin(wanted))
+def keyword_metric_history(clean: DataFrame, keywords: Sequence[str] | DataFrame) -> DataFrame:
+    """Metrics over time for chosen keywords, ignoring case; larger volume wins a collision.
+
+    ``keywords`` is a short list (matched with ``isin``) or a DataFrame with a
+    ``keyword`` column for long lists (matched with a left-semi join, so the
+    list is never collected).
+    """
+    rows = clean.withColumn("keyword_lc", F.lower("keyword"))
+    if isinstance(keywords, DataFrame):
+        wanted = keywords.select(F.lower("keyword").alias("keyword_lc")).distinct()
+        rows = rows.join(wanted, "keyword_lc", "left_semi")
+    else:
+        rows = rows.where(F.col("keyword_lc").isin([k.lower() for k in keywords]))
     best = rows.groupBy("asin", "snapshot_date", "keyword_lc").agg(
         F.max(F.struct("search_volume", "keyword", "cpr", "organic_rank", "sponsored_position")).alias("_b")
     )

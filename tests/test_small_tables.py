@@ -140,3 +140,16 @@ def test_ledger_ids_issues_and_receipts(spark):
     assert left == {"e1": 1, "e2": 1, "e4": 1} and [r[0] for r in missing.collect()] == ["zz"]
     bal = LG.account_balances(LG.ledger_rows(raw)).first()
     assert (bal["operations"], bal["inventory"], bal["profit"]) == (-5.0, 0.0, 5.5)
+
+
+def test_keyword_history_with_a_long_list(spark):
+    clean = spark.createDataFrame(
+        [("A", D(2025, 7, 7), "Soap Dish", 10, 1, 2, 3), ("A", D(2025, 7, 7), "soap dish", 20, 4, 5, 6),
+         ("A", D(2025, 7, 7), "other", 30, 1, 1, 1)],
+        "asin string, snapshot_date date, keyword string, search_volume long, cpr long, organic_rank long, "
+        "sponsored_position long",
+    )
+    wanted = spark.createDataFrame([("SOAP DISH",)], "keyword string")
+    a = K.keyword_metric_history(clean, wanted).collect()
+    b = K.keyword_metric_history(clean, ["soap DISH"]).collect()
+    assert a == b and len(a) == 1 and a[0]["search_volume"] == 20 and a[0]["cpr"] == 4
