@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.functions import labels as L
 from sellerlens.functions.arith import pct
-from sellerlens.functions.parse import grouped_int_text, int_text, numerator
+from sellerlens.functions.parse import int_text, numerator
 from sellerlens.operators.common import latest_date_rows, one_per_key
 
 SNAPSHOT_KEY = ["asin", "snapshot_date", "keyword"]

@@ -4,7 +4,6 @@ against brute-force versions computed with pandas on the same rows."""
 import datetime as dt
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from sellerlens import queries as Q

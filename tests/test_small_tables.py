@@ -5,7 +5,6 @@ import datetime as dt
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from sellerlens.operators import geography as G
 from sellerlens.operators import keywords as K

@@ -4,7 +4,6 @@ tests."""
 
 import json
 
-from pyspark.sql import functions as F
 
 from sellerlens.operators import campaigns as C
 from sellerlens.operators import keywords as K
