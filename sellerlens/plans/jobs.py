@@ -132,7 +132,7 @@ def payout_posting_run(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     )
     entries = entries.select(
         "entry_id", "seller_id", "entry_type", "entry_date", "amount", "description",
-        LG.has_receipt().alias("has_receipt"), "receipts", "payout_id",
+        LG.has_receipt().alias("has_receipt"), "receipts",
     )
     append_new(spark, entries, ledger, ["entry_id"])
     append_new(spark, pending.select("payout_id", "seller_id", "payout_date"), posted_ids, ["payout_id"])
