@@ -29,11 +29,17 @@ from sellerlens.plans.tables import (
     read_current,
     replace,
     replace_partitions,
+    table_exists,
     write_version,
 )
 from sellerlens.sources.tables import Tables
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    return spark.read.parquet(path) if table_exists(spark, path) else None
+
+
 def bid_optimization_run(
     spark: SparkSession,
     data_dir: str,
@@ -93,16 +99,10 @@ def keyword_snapshot_ingest(spark: SparkSession, data_dir: str, history_dir: str
         stored = spark.read.parquet(history_dir).select("asin", "snapshot_date").distinct()
         new_keys = new_keys.join(stored, ["asin", "snapshot_date"], "left_anti")
     fresh = snapshots.join(new_keys, ["asin", "snapshot_date"], "left_semi").checkpoint(eager=True)
-    fresh.write.mode("append").partitionBy("snapshot_date").parquet(history_dir)
+    fresh.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(history_dir)
     return fresh
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from sellerlens.plans.tables import table_exists
-
-    return spark.read.parquet(path) if table_exists(spark, path) else None
-
-
 def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = Q.AS_OF) -> dict:
     """Clean entries appended to the ledger table once per id; entries with issues to quarantine."""
     rows = LG.ledger_ingest(Tables(spark, data_dir).ledger_entries, as_of).checkpoint(eager=True)
