@@ -87,10 +87,3 @@ def attach_totals(df: DataFrame, keys: Sequence[str], totals: dict[str, Column])
         cond = c if cond is None else cond & c
     return df.join(agg, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
