@@ -152,3 +152,44 @@ def test_keyword_history_with_a_long_list(spark):
     a = K.keyword_metric_history(clean, wanted).collect()
     b = K.keyword_metric_history(clean, ["soap DISH"]).collect()
     assert a == b and len(a) == 1 and a[0]["search_volume"] == 20 and a[0]["cpr"] == 4
+
+
+def test_text_parsers_and_quarantine(spark):
+    from sellerlens.functions import parse
+    from sellerlens.operators import campaigns as C
+    from sellerlens.operators import performance as P
+
+    vals = spark.createDataFrame(
+        [("$1,234.56", "0.22%", ">306", "4/6", "1,000"), ("-$5.00", "12%", "15", "x/6", ">2,000"),
+         ("abc", None, " 7 ", None, "-")],
+        "m string, p string, r string, frac string, g string",
+    ).select(
+        parse.money("m").alias("m"), parse.percent_number("p").alias("p"), parse.int_text("r").alias("r"),
+        parse.numerator("frac").alias("n"), parse.grouped_int_text("g", ",>").alias("g"),
+    ).collect()
+    assert [str(v["m"]) if v["m"] is not None else None for v in vals] == ["1234.56", "-5.00", None]
+    assert [v["p"] for v in vals] == [0.22, 12.0, None]
+    assert [v["r"] for v in vals] == [None, 15, 7] and [v["n"] for v in vals] == [4, None, None]
+    assert [v["g"] for v in vals] == [1000, 2000, None]
+
+    camp = spark.createDataFrame(
+        [("S", "Mar 5, 2026", "Mar 1, 2026", None, None, "SP", "C1", "ENABLED", "USD", "$5.00", "Manual", "Fixed",
+          100, 2, "2.00%", "$1.00", "$0.50", 0, "$0.00", None, 0.0, 100, 0, 2, 0, dt.datetime(2026, 3, 6)),
+         ("S", "2026-03-05", "Mar 1, 2026", None, None, "SP", "C2", "ENABLED", "USD", "$5.00", "Manual", "Fixed",
+          100, 2, "2.00%", "$1.00", "$0.50", 0, "$0.00", None, 0.0, 100, 0, 2, 0, dt.datetime(2026, 3, 6)),
+         ("S", "Mar 5, 2026", "Mar 1, 2026", None, None, "SP", "C3", "ENABLED", "USD", "$5.00", "Manual", "Fixed",
+          100, 2, "2.00%", "one dollar", None, 0, "$0.00", None, 0.0, 100, 0, 2, 0, dt.datetime(2026, 3, 6))],
+        "seller_id string, report_date string, campaign_start_date string, campaign_end_date string, "
+        "portfolio_name string, campaign_type string, campaign_name string, campaign_status string, currency string, "
+        "budget string, targeting_type string, bidding_strategy string, impressions long, clicks long, ctr string, "
+        "spend string, cpc string, orders_7d long, sales_7d string, acos string, roas double, gross_impressions long, "
+        "invalid_impressions long, gross_clicks long, invalid_clicks long, received_at timestamp_ntz",
+    )
+    clean = [r["campaign_name"] for r in C.clean_campaign_report(camp).collect()]
+    bad = sorted(r["campaign_name"] for r in C.campaign_quarantine(camp).collect())
+    assert clean == ["C1"] and bad == ["C2", "C3"]
+    assert P.business_quarantine(spark.createDataFrame(
+        [("S", "B", "13/45/2026", "$1.00", 1, 1, 1, "$1.00", "$1.00", dt.datetime(2026, 1, 1))],
+        "seller_id string, asin string, report_date string, ordered_product_sales string, units_ordered long, "
+        "total_order_items long, sessions_total long, average_sales_per_order_item string, "
+        "average_selling_price string, received_at timestamp_ntz")).count() == 1
