@@ -152,3 +152,31 @@ def test_command_line_lists_and_runs_reports(spark, data_root, tmp_path, capsys)
     out = str(tmp_path / "fees")
     assert main(["report", "fee_audit", "--data", str(data_root / "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == Q.fee_audit(spark, str(data_root / "sf0.001")).count()
+
+
+RUNS = [
+    ("bid_optimization_run", "bid_optimization"),
+    ("keyword_opportunity_run", "keyword_opportunities"),
+    ("daily_profit_run", "daily_profit"),
+    ("keyword_snapshot_ingest", "keyword_snapshots"),
+    ("ledger_ingest", "ledger_ingest"),
+    ("payout_posting_run", "payout_posting"),
+    ("shipped_orders_by_state_run", "shipped_orders_by_state"),
+    ("product_economics_run", "product_economics"),
+    ("purchase_order_costing_run", "purchase_order_costs"),
+    ("period_performance_run", "period_performance"),
+    ("search_term_report_upsert", "search_term_report_upsert"),
+    ("upsert_products", "upsert_products"),
+]
+
+
+def test_job_runs_return_what_the_reports_compute(spark, data_root):
+    from compare import assert_same_rows
+    from sellerlens.plans import runs
+
+    data = str(data_root / "sf0.001")
+    for run_name, report_name in RUNS:
+        written = getattr(runs, run_name)(spark, data)
+        direct = getattr(Q, report_name)(spark, data)
+        assert written.schema.simpleString() == direct.schema.simpleString(), run_name
+        assert_same_rows(written, direct.columns, direct.collect())
