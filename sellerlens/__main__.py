@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown report {args.name!r}; see `python -m sellerlens reports`")
         df = reports[args.name](spark, args.data)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.show, truncate=False)
         return 0

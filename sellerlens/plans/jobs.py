@@ -1,10 +1,11 @@
 """End-to-end jobs: read the seller tables, compute, write result tables.
 
 Each job takes the input folder and an output folder and returns a small
-dict of what it wrote (paths and, where a job reports them, counts of
-rejected rows).  Every job can be rerun after a stop: outputs are either
-replaced whole, replaced per partition, or appended only where the key is
-new (see ``sellerlens.plans.tables``).
+dict of what it wrote (the version folders written and, where a job
+reports them, counts).  Every job can be rerun after a stop: outputs are
+written as a new version of their table (whole or per partition), or
+appended only where the key is new; nothing is deleted (see
+``sellerlens.plans.tables``).
 """
 
 from __future__ import annotations
@@ -55,10 +56,8 @@ def bid_optimization_run(
     """
     raw = Tables(spark, data_dir).search_term_report
     audit = S.report_range_audit(raw, range_start, range_end)
-    failures = join_path(out_dir, "range_failures")
-    replace(audit.where("rejected"), failures)
-    recs = join_path(out_dir, "recommendations")
-    replace(Q.bid_optimization(spark, data_dir), recs, ["seller_id"])
+    failures = replace(audit.where("rejected"), join_path(out_dir, "range_failures"))
+    recs = replace(Q.bid_optimization(spark, data_dir), join_path(out_dir, "recommendations"), ["seller_id"])
     lists = keyword_opportunity_run(spark, data_dir, join_path(out_dir, "opportunities"))
     return {"range_failures": failures, "recommendations": recs, **lists}
 
@@ -68,9 +67,7 @@ def keyword_opportunity_run(spark: SparkSession, data_dir: str, out_dir: str) ->
     opp = Q.keyword_opportunities(spark, data_dir).checkpoint(eager=True)
     out = {}
     for name in ("premium", "strikezone", "high_volume"):
-        path = join_path(out_dir, name)
-        replace(opp.where(F.col("list") == name), path)
-        out[name] = path
+        out[name] = replace(opp.where(F.col("list") == name), join_path(out_dir, name))
     return out
 
 
@@ -86,8 +83,7 @@ def daily_profit_run(spark: SparkSession, data_dir: str, out_dir: str, month: st
     daily = Q.daily_profit(spark, data_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
     if month is not None:
         daily = daily.where(F.col("month") == month)
-    path = join_path(out_dir, "daily_profit")
-    replace_partitions(daily, path, ["seller_id", "month"])
+    path = replace_partitions(daily, join_path(out_dir, "daily_profit"), ["seller_id", "month"])
     return {"daily_profit": path}
 
 
@@ -108,8 +104,7 @@ def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str =
     rows = LG.ledger_ingest(Tables(spark, data_dir).ledger_entries, as_of).checkpoint(eager=True)
     ledger = join_path(out_dir, "ledger")
     added = append_new(spark, rows.where(F.size("issues") == 0).drop("issues"), ledger, ["entry_id"])
-    quarantine = join_path(out_dir, "quarantine")
-    replace(rows.where(F.size("issues") > 0), quarantine)
+    quarantine = replace(rows.where(F.size("issues") > 0), join_path(out_dir, "quarantine"))
     return {"ledger": ledger, "quarantine": quarantine, "added": added.count()}
 
 
@@ -143,10 +138,8 @@ def payout_posting_run(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 def product_economics_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the product table and the list of products failing the fee or carton audit."""
     table = Q.product_economics(spark, data_dir).checkpoint(eager=True)
-    path = join_path(out_dir, "products")
-    replace(table, path)
-    failing = join_path(out_dir, "audit_failures")
-    replace(table.where(~F.col("fee_ok") | ~F.coalesce("carton_ok", F.lit(True))), failing)
+    path = replace(table, join_path(out_dir, "products"))
+    failing = replace(table.where(~F.col("fee_ok") | ~F.coalesce("carton_ok", F.lit(True))), join_path(out_dir, "audit_failures"))
     return {"products": path, "audit_failures": failing}
 
 
@@ -155,15 +148,12 @@ def purchase_order_costing_run(spark: SparkSession, data_dir: str, out_dir: str)
     orders = PO.order_rows(Tables(spark, data_dir).purchase_orders)
     lines = PO.flatten_purchase_orders(orders)
     out = {
-        "lines": join_path(out_dir, "order_lines"),
-        "charges": join_path(out_dir, "supplier_charges"),
-        "costs": join_path(out_dir, "order_costs"),
+        "lines": replace(lines, join_path(out_dir, "order_lines")),
+        "charges": replace(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges")),
     }
-    replace(lines, out["lines"])
-    replace(PO.supplier_charges(orders), out["charges"])
     products = PR.current_products(Tables(spark, data_dir).product_catalog)
     stored_lines = spark.read.parquet(out["lines"])
-    replace(PO.order_costs(orders, stored_lines, products), out["costs"])
+    out["costs"] = replace(PO.order_costs(orders, stored_lines, products), join_path(out_dir, "order_costs"))
     return out
 
 
@@ -225,8 +215,7 @@ def shipped_orders_by_state_run(spark: SparkSession, data_dir: str, out_dir: str
     """Write shipped lines per state and report how many shipped lines did not resolve."""
     t = Tables(spark, data_dir)
     lines = G.order_line_rows(t.order_report_lines)
-    path = join_path(out_dir, "shipped_by_state")
-    replace(G.shipped_orders_by_state(lines, t.state_counties), path)
+    path = replace(G.shipped_orders_by_state(lines, t.state_counties), join_path(out_dir, "shipped_by_state"))
     shipped = lines.where(F.col("order_status") == G.SHIPPED)
     unresolved = G.unresolved_lines(shipped, t.state_counties).count()
     return {"shipped_by_state": path, "unresolved_shipped_lines": unresolved}
@@ -245,28 +234,23 @@ def remove_transactions(spark: SparkSession, stored_dir: str, requested_ids: Dat
     remaining, missing = LG.remove_transactions(stored, requested_ids)
     keep = stored.dropDuplicates(["entry_id"]).join(remaining, "entry_id")
     kept = keep.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy", "copies")
-    path = join_path(out_dir, "ledger")
-    replace(kept, path)
-    missing_path = join_path(out_dir, "unknown_ids")
-    replace(missing, missing_path)
+    path = replace(kept, join_path(out_dir, "ledger"))
+    missing_path = replace(missing, join_path(out_dir, "unknown_ids"))
     return {"ledger": path, "unknown_ids": missing_path}
 
 
 def flatten_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     orders = PO.order_rows(Tables(spark, data_dir).purchase_orders)
-    lines, charges = join_path(out_dir, "order_lines"), join_path(out_dir, "supplier_charges")
-    replace(PO.flatten_purchase_orders(orders), lines)
-    replace(PO.supplier_charges(orders), charges)
+    lines = replace(PO.flatten_purchase_orders(orders), join_path(out_dir, "order_lines"))
+    charges = replace(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges"))
     return {"lines": lines, "charges": charges}
 
 
 def campaign_daily_table(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Batch form of the campaign ingest: clean daily table partitioned by date, plus quarantine."""
     raw = Tables(spark, data_dir).campaign_report_days
-    path = join_path(out_dir, "campaign_daily")
-    replace(C.clean_campaign_report(raw), path, ["date"])
-    quarantine = join_path(out_dir, "quarantine")
-    replace(C.campaign_quarantine(raw), quarantine)
+    path = replace(C.clean_campaign_report(raw), join_path(out_dir, "campaign_daily"), ["date"])
+    quarantine = replace(C.campaign_quarantine(raw), join_path(out_dir, "quarantine"))
     return {"campaign_daily": path, "quarantine": quarantine}
 
 

@@ -1,19 +1,17 @@
 """Writing result tables so reruns are safe.
 
-Three write patterns cover every job:
-
-* ``replace`` overwrites a whole output folder: a rerun after a stop
-  replaces what the stopped run left.
-* ``replace_partitions`` overwrites only the partitions present in the new
-  rows (dynamic partition overwrite), so rerunning one month leaves the
-  other months alone.
+Nothing here deletes data.  Three write patterns cover every job:
+
+* ``replace`` writes the output as the next version folder (``v=NNNNNN``)
+  of the output table; readers take the highest committed version
+  (``read_current``), so a rerun after a stop replaces what a stopped run
+  left without removing it, and a half-written version is never read.
+* ``replace_partitions`` writes a new version holding the current version's
+  rows of all other partitions plus the new rows, so rerunning one month
+  replaces that month only.
 * ``append_new`` appends only rows whose key is not stored yet, so a
   restarted append adds nothing twice.  The new rows are materialised
   first, because a plan must not read the folder it is writing.
-
-Versioned tables (``write_version`` / ``read_current``) give a merged table a
-new folder per merge; readers take the highest committed version, so a
-merge that stops half-way is never seen and a finished merge is atomic.
 """
 
 from __future__ import annotations
@@ -51,21 +49,30 @@ def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = _rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a folder that does not exist yet (Spark refuses to touch an existing one)."""
+    w = _rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    (
-        _rebalanced(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns the version folder."""
+    return write_version(df.sparkSession, df, path, partition_by)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """New version: the current version without the partitions in ``df``, plus ``df``."""
+    spark = df.sparkSession
+    current = read_current(spark, path)
+    merged = df
+    if current is not None:
+        touched = df.select(*partition_by).distinct()
+        kept = current.join(touched, list(partition_by), "left_anti").select(*df.columns)
+        merged = kept.unionByName(df)
+    merged = merged.checkpoint(eager=True)
+    return write_version(spark, merged, path, partition_by)
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +115,7 @@ def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: S
     vs = versions(spark, path)
     nxt = (vs[-1] + 1) if vs else 1
     target = f"{path.rstrip('/')}/v={nxt:06d}"
-    replace(df, target, partition_by)
+    _write_new(df, target, partition_by)
     return target
 
 

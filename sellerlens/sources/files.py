@@ -423,4 +423,4 @@ def list_sizes(lists: DataFrame) -> DataFrame:
 
 
 def export_list(lists: DataFrame, name: str, path: str) -> None:
-    lists.where(F.col("list") == name).select("asin").write.mode("overwrite").option("header", True).csv(path)
+    lists.where(F.col("list") == name).select("asin").write.option("header", True).csv(path)

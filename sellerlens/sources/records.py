@@ -59,7 +59,7 @@ def read_products_json(spark: SparkSession, path: str) -> DataFrame:
 def write_products_json(products: DataFrame, path: str) -> None:
     """Write product records as JSON lines, rebate included."""
     cols = [c for c in PRODUCT_FILE.fieldNames() if c in products.columns]
-    products.select(*cols).write.mode("overwrite").json(path)
+    products.select(*cols).write.json(path)
 
 
 LEDGER_FILE = T.StructType(
@@ -89,7 +89,7 @@ def read_ledger_json(spark: SparkSession, path: str, seller_id: str | None = Non
 
 
 def write_ledger(entries: DataFrame, path: str) -> None:
-    entries.write.mode("overwrite").parquet(path)
+    entries.write.parquet(path)
 
 
 SNAPSHOT_FILE = T.StructType(
@@ -176,4 +176,4 @@ def read_periods_json(spark: SparkSession, path: str) -> DataFrame:
 def write_periods_json(periods: DataFrame, path: str) -> None:
     """Write period records back with ``date`` as ``yyyy-MM-dd__yyyy-MM-dd``."""
     label = F.concat_ws("__", F.date_format("start_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))
-    periods.withColumn("date", label).drop("start_date", "end_date").write.mode("overwrite").json(path)
+    periods.withColumn("date", label).drop("start_date", "end_date").write.json(path)

@@ -90,11 +90,12 @@ def _stream(
         batch.persist()  # read the new files once for both the clean rows and the quarantine
         try:
             good, bad = transform(batch)
-            if quarantine_path is not None and bad is not None and not bad.isEmpty():
-                # Quarantine rows carry the batch id, so a replayed batch overwrites its own rows.
-                bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                    "partitionOverwriteMode", "dynamic"
-                ).partitionBy("batch_id").parquet(quarantine_path)
+            done = quarantine_path is not None and table_exists(spark, f"{quarantine_path}/batch_id={batch_id}")
+            if quarantine_path is not None and bad is not None and not done and not bad.isEmpty():
+                # Quarantine rows carry the batch id; a replayed batch whose rows are already stored skips them.
+                bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
+                    quarantine_path
+                )
             merge_new_rows(good, table_path, keys, partition_col)
         finally:
             batch.unpersist()

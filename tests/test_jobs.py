@@ -16,8 +16,11 @@ def test_bid_run_rerun_replaces_output(spark, data_root, tmp_path):
     out = str(tmp_path / "bids")
     first = jobs.bid_optimization_run(spark, data, out)
     n1 = spark.read.parquet(first["recommendations"]).count()
-    jobs.bid_optimization_run(spark, data, out)
-    n2 = spark.read.parquet(first["recommendations"]).count()
+    second = jobs.bid_optimization_run(spark, data, out)
+    n2 = spark.read.parquet(second["recommendations"]).count()
+    from sellerlens.plans.tables import read_current
+
+    assert read_current(spark, f"{out}/recommendations").count() == n2
     assert n1 == n2 == Q.bid_optimization(spark, data).count()
     for name in ("premium", "strikezone", "high_volume"):
         stored = spark.read.parquet(first[name])
@@ -84,7 +87,9 @@ def test_daily_profit_month_rerun_replaces_only_that_month(spark, data_root, tmp
     info = jobs.daily_profit_run(spark, data, out)
     total = spark.read.parquet(info["daily_profit"]).count()
     month = spark.read.parquet(info["daily_profit"]).select("month").orderBy("month").first()[0]
-    jobs.daily_profit_run(spark, data, out, month=month)
+    again = jobs.daily_profit_run(spark, data, out, month=month)
+    assert again["daily_profit"] != info["daily_profit"]
+    assert spark.read.parquet(again["daily_profit"]).count() == total
     assert spark.read.parquet(info["daily_profit"]).count() == total
 
 
