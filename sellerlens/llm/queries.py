@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellerlens.llm import lines, mixing, passages, simhash
+from sellerlens.llm import classifier, lines, mixing, passages, rules, simhash
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,19 @@ def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents, repeated so that a source's share follows the square root of its length."""
     return mixing.mix_sources(table(spark, sf_dir, "documents"), smoothing=0.5)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its text statistics and whether the rules learned from the labels keep it."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    learned = rules.rules_from_labels(documents, table(spark, sf_dir, "labels"))
+    return rules.judge(documents, learned).drop("text")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the classifier's score; a fifth of the documents is never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = classifier.train(documents, table(spark, sf_dir, "labels").where(~held_out))
+    scored = classifier.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
