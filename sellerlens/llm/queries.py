@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellerlens.llm import classifier, lines, mixing, passages, rules, simhash
+from sellerlens.llm import classifier, hosts, lines, mixing, passages, rules, search, simhash
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,18 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = classifier.train(documents, table(spark, sf_dir, "labels").where(~held_out))
     scored = classifier.score(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def top_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector its five best matches among all others."""
+    vectors = table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page, its host, path and whether rules or the host's links let it in."""
+    return hosts.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
