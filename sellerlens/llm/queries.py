@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellerlens.llm import classifier, hosts, lines, mixing, passages, rules, search, simhash
+from sellerlens.llm import classifier, hosts, lines, mixing, passages, pieces, pseudonyms, rules, search, simhash
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,19 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, its host, path and whether rules or the host's links let it in."""
     return hosts.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def pseudonymised(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents with pseudonyms for personal data, under a key for this report."""
+    return pseudonyms.replace_personal_data(table(spark, sf_dir, "documents"), key="documents report")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document, its piece ids and whether they decode to the same text.
+
+    ``model_file`` is by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), model_file)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return pieces.decode(encoded, model_file).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("restored"))
