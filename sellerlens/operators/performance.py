@@ -280,22 +280,23 @@ def running_stock(business: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
-def append_period(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id",),
-                  order: str = "week_start") -> DataFrame:
-    """Append period records to a saved history, numbering them after each key's last ``seq``.
-
-    There is no duplicate check: appending the same records twice keeps both
-    copies, as a manual "save this period" does.  The numbering window runs
-    over one key's new records only.
-    """
-    keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(order)
-    fresh = records.withColumn("seq", F.row_number().over(w).cast("bigint"))
+def numbered_after(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id",), order: str = "week_start") -> DataFrame:
+    """``records`` with ``seq`` numbers that continue each key's history."""
+    fresh = records.withColumn("seq", F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("bigint"))
     if history is None:
         return fresh
     last = history.groupBy(*keys).agg(F.max("seq").alias("_last"))
-    fresh = fresh.join(last, keys, "left").withColumn("seq", F.col("seq") + F.coalesce("_last", F.lit(0))).drop("_last")
-    return history.unionByName(fresh, allowMissingColumns=True)
+    return fresh.join(last, list(keys), "left").withColumn("seq", F.col("seq") + F.coalesce("_last", F.lit(0))).drop("_last").select(fresh.columns)
+
+
+def append_period(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id",), order: str = "week_start") -> DataFrame:
+    """Append period records to a saved history, numbered after each key's last ``seq``.
+
+    There is no duplicate check: appending the same records twice keeps both
+    copies, as a manual "save this period" does.
+    """
+    fresh = numbered_after(history, records, keys, order)
+    return fresh if history is None else history.unionByName(fresh, allowMissingColumns=True)
 
 
 def daily_units_forecast(

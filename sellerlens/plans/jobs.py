@@ -1,11 +1,10 @@
 """End-to-end jobs: read the seller tables, compute, write result tables.
 
 Each job takes the input folder and an output folder and returns a small
-dict of what it wrote (the version folders written and, where a job
-reports them, counts).  Every job can be rerun after a stop: outputs are
-written as a new version of their table (whole or per partition), or
-appended only where the key is new; nothing is deleted (see
-``sellerlens.plans.tables``).
+dict of what it wrote (folders, and counts where a job reports them).
+Every job can be rerun after a stop: each write is a folder of its own that
+counts once it is complete, and replaces the table, some of its rows or
+nothing; nothing is deleted (see ``sellerlens.plans.tables``).
 """
 
 from __future__ import annotations
@@ -17,30 +16,16 @@ from sellerlens import queries as Q
 from sellerlens.operators import (
     campaigns as C,
     geography as G,
-    keywords as K,
     ledger as LG,
     performance as P,
     procurement as PO,
     products as PR,
     search_terms as S,
 )
-from sellerlens.plans.tables import (
-    append_new,
-    join_path,
-    read_current,
-    replace,
-    replace_partitions,
-    table_exists,
-    write_version,
-)
+from sellerlens.plans.tables import append, append_new, join_path, read_current, read_write, replace, replace_values
 from sellerlens.sources.tables import Tables
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before its first write."""
-    return spark.read.parquet(path) if table_exists(spark, path) else None
-
-
 def bid_optimization_run(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +42,7 @@ def bid_optimization_run(
     raw = Tables(spark, data_dir).search_term_report
     audit = S.report_range_audit(raw, range_start, range_end)
     failures = replace(audit.where("rejected"), join_path(out_dir, "range_failures"))
-    recs = replace(Q.bid_optimization(spark, data_dir), join_path(out_dir, "recommendations"), ["seller_id"])
+    recs = replace(Q.bid_optimization(spark, data_dir, range_start, range_end), join_path(out_dir, "recommendations"), ["seller_id"])
     lists = keyword_opportunity_run(spark, data_dir, join_path(out_dir, "opportunities"))
     return {"range_failures": failures, "recommendations": recs, **lists}
 
@@ -74,36 +59,31 @@ def keyword_opportunity_run(spark: SparkSession, data_dir: str, out_dir: str) ->
 def daily_profit_run(spark: SparkSession, data_dir: str, out_dir: str, month: str | None = None) -> dict:
     """Daily profit per seller, partitioned by seller and month; rows that fail to parse go to quarantine.
 
-    With ``month`` (``yyyy-MM``) only that month is recomputed and only its
-    partitions are replaced.
+    With ``month`` (``yyyy-MM``) only that month is computed and replaced,
+    also for sellers that have no rows in it any more.
     """
     t = Tables(spark, data_dir)
     replace(C.campaign_quarantine(t.campaign_report_days), join_path(out_dir, "quarantine", "campaign_report_days"))
     replace(P.business_quarantine(t.business_report_days), join_path(out_dir, "quarantine", "business_report_days"))
     daily = Q.daily_profit(spark, data_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
-    if month is not None:
-        daily = daily.where(F.col("month") == month)
-    path = replace_partitions(daily, join_path(out_dir, "daily_profit"), ["seller_id", "month"])
-    return {"daily_profit": path}
+    table, parts = join_path(out_dir, "daily_profit"), ["seller_id", "month"]
+    if month is None:
+        written = replace(daily, table, parts)
+    else:
+        written = replace_values(daily.where(F.col("month") == month), table, "month", [month], parts)
+    return {"daily_profit": table, "written": written}
 
 
 def keyword_snapshot_ingest(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
     """Append dated snapshots whose (asin, snapshot_date) is not in the history yet; first write wins."""
-    snapshots = Q.keyword_snapshots(spark, data_dir)
-    new_keys = snapshots.select("asin", "snapshot_date").distinct()
-    if read_or_none(spark, history_dir) is not None:
-        stored = spark.read.parquet(history_dir).select("asin", "snapshot_date").distinct()
-        new_keys = new_keys.join(stored, ["asin", "snapshot_date"], "left_anti")
-    fresh = snapshots.join(new_keys, ["asin", "snapshot_date"], "left_semi").checkpoint(eager=True)
-    fresh.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(history_dir)
-    return fresh
+    return append_new(Q.keyword_snapshots(spark, data_dir), history_dir, ["asin", "snapshot_date"], ["snapshot_date"])
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = Q.AS_OF) -> dict:
     """Clean entries appended to the ledger table once per id; entries with issues to quarantine."""
     rows = LG.ledger_ingest(Tables(spark, data_dir).ledger_entries, as_of).checkpoint(eager=True)
     ledger = join_path(out_dir, "ledger")
-    added = append_new(spark, rows.where(F.size("issues") == 0).drop("issues"), ledger, ["entry_id"])
+    added = append_new(rows.where(F.size("issues") == 0).drop("issues"), ledger, ["entry_id"])
     quarantine = replace(rows.where(F.size("issues") > 0), join_path(out_dir, "quarantine"))
     return {"ledger": ledger, "quarantine": quarantine, "added": added.count()}
 
@@ -111,28 +91,18 @@ def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str =
 def payout_posting_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Post payouts not posted before into the ledger; return balances over the ledger.
 
-    Posted payout ids are remembered in ``posted_payouts``; the ledger
-    entries and the ids are appended with the same key check, so a restart
-    after a stop between the two writes posts nothing twice.
+    A payout counts as posted once its entries are in the ledger; one without
+    a unit cost has no entries yet and is posted when the cost is known.
     """
-    ledger_info = ledger_ingest(spark, data_dir, out_dir)
-    ledger = ledger_info["ledger"]
-    posted_ids = join_path(out_dir, "posted_payouts")
+    ledger = ledger_ingest(spark, data_dir, out_dir)["ledger"]
     payouts = Tables(spark, data_dir).payout_requests.dropDuplicates(["payout_id"])
-    pending = payouts
-    if read_or_none(spark, posted_ids) is not None:
-        pending = payouts.join(spark.read.parquet(posted_ids).select("payout_id"), "payout_id", "left_anti")
-    entries = LG.post_payouts(pending).withColumn(
-        "entry_id", F.concat(F.lit("payout-"), F.col("payout_id").cast("string"), F.lit("-"), F.col("seq").cast("string"))
-    )
+    entries = LG.post_payouts(payouts).withColumn("entry_id", F.concat_ws("-", F.lit("payout"), F.col("payout_id").cast("string"), F.col("seq").cast("string")))
     entries = entries.select(
         "entry_id", "seller_id", "entry_type", "entry_date", "amount", "description",
         LG.has_receipt().alias("has_receipt"), "receipts",
     )
-    append_new(spark, entries, ledger, ["entry_id"])
-    append_new(spark, pending.select("payout_id", "seller_id", "payout_date"), posted_ids, ["payout_id"])
-    stored = spark.read.parquet(ledger)
-    return LG.account_balances(stored)
+    append_new(entries, ledger, ["entry_id"])
+    return LG.account_balances(read_current(spark, ledger))
 
 
 def product_economics_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -152,7 +122,7 @@ def purchase_order_costing_run(spark: SparkSession, data_dir: str, out_dir: str)
         "charges": replace(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges")),
     }
     products = PR.current_products(Tables(spark, data_dir).product_catalog)
-    stored_lines = spark.read.parquet(out["lines"])
+    stored_lines = read_write(spark, out["lines"])
     out["costs"] = replace(PO.order_costs(orders, stored_lines, products), join_path(out_dir, "order_costs"))
     return out
 
@@ -165,39 +135,29 @@ def period_performance_run(spark: SparkSession, data_dir: str, history_dir: str)
 
 def append_periods(spark: SparkSession, records: DataFrame, history_dir: str) -> DataFrame:
     """Append period records with ``seq`` continuing each seller's history; known weeks are skipped."""
-    from pyspark.sql import Window
-
-    stored = read_or_none(spark, history_dir)
-    fresh = records
-    start = None
+    stored = read_current(spark, history_dir)
     if stored is not None:
-        fresh = records.join(stored.select("seller_id", "week_start"), ["seller_id", "week_start"], "left_anti")
-        start = stored.groupBy("seller_id").agg(F.max("seq").alias("_last"))
-    w = Window.partitionBy("seller_id").orderBy("week_start")
-    fresh = fresh.withColumn("seq", F.row_number().over(w).cast("bigint"))
-    if start is not None:
-        fresh = fresh.join(start, "seller_id", "left").withColumn(
-            "seq", F.col("seq") + F.coalesce("_last", F.lit(0))
-        ).drop("_last")
-    fresh = fresh.checkpoint(eager=True)
-    fresh.write.mode("append").parquet(history_dir)
-    return fresh
+        records = records.join(stored.select("seller_id", "week_start"), ["seller_id", "week_start"], "left_anti").select(records.columns)
+    return read_write(spark, append(P.numbered_after(stored, records), history_dir))
 
 
 def search_term_report_upsert(spark: SparkSession, uploads: DataFrame, table_dir: str) -> DataFrame:
-    """Merge uploads into the current search-term table as a new version; returns the new current table.
+    """Merge uploads into the current search-term table; returns the new current table.
 
-    The merge keeps the latest version of every report key across the
-    stored table and the uploads, so merging the same uploads again, or in
-    another order, yields the same rows.
+    The latest version of every report key stays, so merging the same uploads
+    again, or in another order, yields the same rows.  The key holds the
+    report week, so only the weeks in the uploads are read and written.
     """
+    rows = uploads.select(*S.UPSERT_COLUMNS)
     current = read_current(spark, table_dir)
-    merged_input = uploads.select(*S.UPSERT_COLUMNS)
-    if current is not None:
-        merged_input = current.select(*S.UPSERT_COLUMNS).unionByName(merged_input)
-    merged = S.current_search_terms(merged_input).select(*S.UPSERT_COLUMNS)
-    target = write_version(spark, merged, table_dir)
-    return spark.read.parquet(target)
+    if current is None:
+        replace(S.current_search_terms(rows).select(*S.UPSERT_COLUMNS), table_dir)
+    else:
+        weeks = [r[0] for r in rows.select("report_start").distinct().collect()]
+        known = current.where(F.col("report_start").isin([w for w in weeks if w is not None]) | (F.col("report_start").isNull() & F.lit(None in weeks)))
+        merged = S.current_search_terms(known.select(*S.UPSERT_COLUMNS).unionByName(rows)).select(*S.UPSERT_COLUMNS)
+        replace_values(merged, table_dir, "report_start", weeks)
+    return read_current(spark, table_dir)
 
 
 def upsert_products(spark: SparkSession, versions: DataFrame, table_dir: str) -> DataFrame:
@@ -207,30 +167,28 @@ def upsert_products(spark: SparkSession, versions: DataFrame, table_dir: str) ->
     if current is not None:
         merged_input = current.unionByName(versions, allowMissingColumns=True)
     merged = PR.current_products(merged_input)
-    target = write_version(spark, merged, table_dir)
-    return spark.read.parquet(target)
+    return read_write(spark, replace(merged, table_dir))
 
 
 def shipped_orders_by_state_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write shipped lines per state and report how many shipped lines did not resolve."""
+    """Write shipped lines per state, and the number of shipped lines whose state is not known."""
     t = Tables(spark, data_dir)
     lines = G.order_line_rows(t.order_report_lines)
     path = replace(G.shipped_orders_by_state(lines, t.state_counties), join_path(out_dir, "shipped_by_state"))
     shipped = lines.where(F.col("order_status") == G.SHIPPED)
-    unresolved = G.unresolved_lines(shipped, t.state_counties).count()
-    return {"shipped_by_state": path, "unresolved_shipped_lines": unresolved}
+    unresolved = G.unresolved_lines(shipped, t.state_counties).agg(F.count("*").alias("lines"))
+    return {"shipped_by_state": path, "unresolved_lines": replace(unresolved, join_path(out_dir, "unresolved_lines"))}
 
 
 def add_transactions(spark: SparkSession, entries: DataFrame, ledger_dir: str) -> DataFrame:
     """Append entries whose content hash is not stored yet; a rerun appends nothing."""
     ids = LG.content_ids(LG.ledger_rows(entries))
     rows = LG.ledger_rows(entries).join(ids, "entry_id").dropDuplicates(["content_id"])
-    return append_new(spark, rows, ledger_dir, ["content_id"])
+    return append_new(rows, ledger_dir, ["content_id"])
 
 
-def remove_transactions(spark: SparkSession, stored_dir: str, requested_ids: DataFrame, out_dir: str) -> dict:
-    """Write the ledger without one copy per requested id to a new folder; list unknown ids."""
-    stored = spark.read.parquet(stored_dir)
+def remove_transactions(spark: SparkSession, stored: DataFrame, requested_ids: DataFrame, out_dir: str) -> dict:
+    """Write the ledger without one copy per requested id to a new table; list unknown ids."""
     remaining, missing = LG.remove_transactions(stored, requested_ids)
     keep = stored.dropDuplicates(["entry_id"]).join(remaining, "entry_id")
     kept = keep.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy", "copies")
@@ -240,6 +198,7 @@ def remove_transactions(spark: SparkSession, stored_dir: str, requested_ids: Dat
 
 
 def flatten_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write one row per order, supplier and component, and the suppliers' charges."""
     orders = PO.order_rows(Tables(spark, data_dir).purchase_orders)
     lines = replace(PO.flatten_purchase_orders(orders), join_path(out_dir, "order_lines"))
     charges = replace(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges"))
@@ -252,12 +211,3 @@ def campaign_daily_table(spark: SparkSession, data_dir: str, out_dir: str) -> di
     path = replace(C.clean_campaign_report(raw), join_path(out_dir, "campaign_daily"), ["date"])
     quarantine = replace(C.campaign_quarantine(raw), join_path(out_dir, "quarantine"))
     return {"campaign_daily": path, "quarantine": quarantine}
-
-
-def keyword_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """All stored snapshots in date order (partition pruning applies to date filters)."""
-    return spark.read.parquet(history_dir).orderBy("snapshot_date", "asin", "keyword")
-
-
-def clean_tracker_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.latest_snapshot(K.clean_tracker(Tables(spark, data_dir).keyword_tracker_rows))

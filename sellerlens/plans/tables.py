@@ -1,122 +1,119 @@
-"""Writing result tables so reruns are safe.
-
-Nothing here deletes data.  Three write patterns cover every job:
-
-* ``replace`` writes the output as the next version folder (``v=NNNNNN``)
-  of the output table; readers take the highest committed version
-  (``read_current``), so a rerun after a stop replaces what a stopped run
-  left without removing it, and a half-written version is never read.
-* ``replace_partitions`` writes a new version holding the current version's
-  rows of all other partitions plus the new rows, so rerunning one month
-  replaces that month only.
-* ``append_new`` appends only rows whose key is not stored yet, so a
-  restarted append adds nothing twice.  The new rows are materialised
-  first, because a plan must not read the folder it is writing.
+"""Tables that survive a stop at any point.
+
+A table is a folder of writes.  Each write is a new folder ``v=NNNNNN`` of
+Parquet files that counts only once its commit note exists, so a stopped
+write leaves nothing that a reader sees or a rerun meets.  The note says
+what the write replaces: the whole table, the rows with certain values of
+one column, or nothing.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_NOTE = "_commit.json"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Every write's folder in order, complete or not."""
+    fs, hpath = _hadoop(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names) if re.fullmatch(r"v=\d{6,}", n)]
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{path.rstrip('/')}/_SUCCESS") or (
-        _exists(spark, path) and any(not d.startswith(("_", ".")) for d in _list_dirs(spark, path))
-    )
+def _note(spark: SparkSession, folder: str) -> dict | None:
+    fs, hpath = _hadoop(spark, f"{folder}/{_NOTE}")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
-def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Few files per output partition; adaptive execution splits a skewed partition."""
-    return df.hint("rebalance", *partition_by) if partition_by else df
+def commits(spark: SparkSession, path: str) -> list[tuple[str, dict]]:
+    """Folder and note of every complete write, oldest first."""
+    return [(f, note) for f in _folders(spark, path) if (note := _note(spark, f)) is not None]
 
 
-def _write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a folder that does not exist yet (Spark refuses to touch an existing one)."""
-    w = _rebalanced(df, partition_by).write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def _write(df: DataFrame, path: str, partition_by: Sequence[str], **note) -> str:
+    spark = df.sparkSession
+    last = _folders(spark, path)[-1:]
+    folder = f"{path.rstrip('/')}/v={int(last[0].rpartition('=')[2]) + 1 if last else 1:06d}"
+    # Few files per output partition; adaptive execution splits a skewed partition.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+    fs, draft = _hadoop(spark, f"{folder}/{_NOTE}.draft")
+    stream = fs.create(draft)
+    stream.write(bytearray(json.dumps({**note, "schema": df.schema.jsonValue()}).encode()))
+    stream.close()
+    fs.rename(draft, _hadoop(spark, f"{folder}/{_NOTE}")[1])
+    return folder
 
 
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next version of the table at ``path``; returns the version folder."""
-    return write_version(df.sparkSession, df, path, partition_by)
+    """Write ``df`` as the whole table; returns the folder written."""
+    return _write(df, path, partition_by, replaces="all")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
-    """New version: the current version without the partitions in ``df``, plus ``df``."""
-    spark = df.sparkSession
-    current = read_current(spark, path)
-    merged = df
-    if current is not None:
-        touched = df.select(*partition_by).distinct()
-        kept = current.join(touched, list(partition_by), "left_anti").select(*df.columns)
-        merged = kept.unionByName(df)
-    merged = merged.checkpoint(eager=True)
-    return write_version(spark, merged, path, partition_by)
-
-
-def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append rows of ``df`` whose ``keys`` are not yet in the table at ``path``; returns them."""
-    keys = list(keys)
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys).distinct()
-        new = df.join(stored, keys, "left_anti")
-    else:
-        new = df
-    new = new.checkpoint(eager=True)
-    w = _rebalanced(new, partition_by).write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return new
-
-
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    out = []
-    for name in _list_dirs(spark, path):
-        m = _VERSION.match(name)
-        if m and _exists(spark, f"{path.rstrip('/')}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def replace_values(df: DataFrame, path: str, column: str, values: Iterable, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` in place of all rows whose ``column`` has one of ``values``; other rows aren't touched."""
+    texts = [None if v is None else str(v) for v in values]
+    return _write(df, path, partition_by, replaces=texts, column=column)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    vs = versions(spark, path)
-    if not vs:
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), label: str | None = None) -> str | None:
+    """Add the rows of ``df``; with a ``label`` only if no complete write has it yet."""
+    if label is not None and any(note.get("label") == label for _, note in commits(df.sparkSession, path)):
         return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={vs[-1]:06d}")
+    return _write(df, path, partition_by, replaces=None, label=label)
+
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add the rows of ``df`` whose ``keys`` are not in the table yet; returns them."""
+    stored = read_current(df.sparkSession, path)
+    new = df if stored is None else df.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(df.columns)
+    return read_write(df.sparkSession, append(new, path, partition_by))
 
 
-def write_version(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next version of a table and return its folder."""
-    vs = versions(spark, path)
-    nxt = (vs[-1] + 1) if vs else 1
-    target = f"{path.rstrip('/')}/v={nxt:06d}"
-    _write_new(df, target, partition_by)
-    return target
+def read_write(spark: SparkSession, *folders: str) -> DataFrame:
+    """The rows of single writes."""
+    return spark.read.schema(StructType.fromJson(_note(spark, folders[0])["schema"])).parquet(*folders)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as it is now, or None before its first complete write."""
+    visible, hidden = [], {}
+    for folder, note in reversed(commits(spark, path)):
+        visible.append((folder, json.dumps([note["schema"], hidden])))
+        if note["replaces"] == "all":
+            break
+        if note["replaces"]:
+            column = note["column"]
+            hidden = {**hidden, column: sorted({*hidden.get(column, []), *note["replaces"]}, key=str)}
+    parts = []
+    for key, group in groupby(visible, key=lambda x: x[1]):  # writes with the same rows hidden are one scan
+        rows = read_write(spark, *(folder for folder, _ in group))
+        for column, values in json.loads(key)[1].items():
+            gone = F.col(column).cast("string").isin([v for v in values if v is not None])
+            rows = rows.where(~F.coalesce(gone, F.lit(None in values)))
+        parts.append(rows)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
 
 
 def join_path(base: str, *parts: str) -> str:

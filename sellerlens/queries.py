@@ -244,9 +244,8 @@ def _cvr(spark, data_dir):
     return K.query_cvr(Tables(spark, data_dir).query_performance_rows)
 
 
-def _terms(spark, data_dir, ranged=False):
-    current = _current_terms(spark, data_dir)
-    return S.aggregate_terms(current, *BID_RANGE) if ranged else S.aggregate_terms(current)
+def _terms(spark, data_dir, days=()):
+    return S.aggregate_terms(_current_terms(spark, data_dir), *days)
 
 
 TERM_COLUMNS = ["seller_id", "asin", "campaign_name", "targeting", "customer_search_term"]
@@ -279,17 +278,17 @@ def relative_cvr(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _bid_rows(spark, data_dir):
+def _bid_rows(spark, data_dir, days=BID_RANGE):
     """Aggregated, labelled terms in the bid range with their tracked keyword and conversion."""
-    terms = S.with_campaign_labels(_terms(spark, data_dir, ranged=True))
-    latest = _latest_classes(spark, data_dir, on_or_before=BID_RANGE[1])
+    terms = S.with_campaign_labels(_terms(spark, data_dir, days))
+    latest = _latest_classes(spark, data_dir, on_or_before=days[1])
     with_kw = K.search_terms_with_keywords(terms, latest)
-    return relative_cvr_of(with_kw, _cvr(spark, data_dir), on_or_before=BID_RANGE[1])
+    return relative_cvr_of(with_kw, _cvr(spark, data_dir), on_or_before=days[1])
 
 
-def bid_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+def bid_optimization(spark: SparkSession, data_dir: str, range_start: str = BID_RANGE[0], range_end: str = BID_RANGE[1]) -> DataFrame:
     """Recommended new bid per search term for the date range."""
-    rows = S.optimize_bids(_bid_rows(spark, data_dir)).withColumn("segment", S.segment(F.col("campaign_objective")))
+    rows = S.optimize_bids(_bid_rows(spark, data_dir, (range_start, range_end))).withColumn("segment", S.segment(F.col("campaign_objective")))
     return rows.select(
         *TERM_COLUMNS, "clicks", "spend", "units_7d", "sales_7d", "cpc", "acos", "click_share_pct",
         "campaign_structure", "campaign_objective", "campaign_target_acos", "rank_class",
@@ -331,14 +330,14 @@ def campaign_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_terms_with_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = _terms(spark, data_dir, ranged=True)
+    terms = _terms(spark, data_dir, BID_RANGE)
     return K.search_terms_with_keywords(terms, _latest_classes(spark, data_dir)).select(
         *TERM_COLUMNS, "clicks", "is_tracked", "search_volume", "organic_rank", "rank_class"
     )
 
 
 def stay_on_top_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = S.with_campaign_labels(_terms(spark, data_dir, ranged=True))
+    terms = S.with_campaign_labels(_terms(spark, data_dir, BID_RANGE))
     rows = K.search_terms_with_keywords(terms, _latest_classes(spark, data_dir))
     return rows.where((F.col("rank_class") == "Premium") & (F.col("campaign_objective") != "Stay on Top")).select(
         *TERM_COLUMNS, "campaign_objective", "organic_rank"
@@ -423,7 +422,7 @@ def stay_on_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = _latest_classes(spark, data_dir)
-    with_kw = K.search_terms_with_keywords(_terms(spark, data_dir, ranged=True), latest)
+    with_kw = K.search_terms_with_keywords(_terms(spark, data_dir, BID_RANGE), latest)
     una = K.unadvertised_keywords(latest, Tables(spark, data_dir).search_term_report)
     return K.ad_coverage(with_kw, una)
 
@@ -668,11 +667,6 @@ def forecast_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.reorder_plan(with_fc, AS_OF)
 
 
-def append_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly period records appended to a (new) period history with sequence numbers per seller."""
-    return P.append_period(None, period_performance(spark, data_dir))
-
-
 def competitor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of competitor products per list (one list per seller, from product-code searches)."""
     from sellerlens.sources.files import list_sizes
@@ -708,33 +702,26 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream ingest over the stored tables
 
-def _streamed(spark: SparkSession, data_dir: str, table: str, columns: list[str], batch) -> DataFrame:
-    """The table as produced by its ingest stream, run once below the shared checkpoint folder.
-
-    Without a shared folder (``spark.checkpoint.dir`` unset) the batch form
-    of the same cleaning is returned; both give the same rows.
-    """
+def _streamed(spark: SparkSession, data_dir: str, table: str, columns: list[str]) -> DataFrame:
+    """The table as produced by its ingest stream, run once below the shared checkpoint folder."""
     from sellerlens.session import scratch_path
     from sellerlens.streaming.ingest import ingest_table
 
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return batch(spark, data_dir)
-    out = ingest_table(spark, data_dir, table, scratch_path(spark, f"{table}-stream"))
-    return out.select(*columns)
+    return ingest_table(spark, data_dir, table, scratch_path(spark, f"{table}-stream")).select(*columns)
 
 
 def campaign_report_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily campaign table built by the campaign-report stream."""
-    return _streamed(spark, data_dir, "campaign_report_days", C.CLEAN_CAMPAIGN_COLUMNS, campaign_report_clean)
+    return _streamed(spark, data_dir, "campaign_report_days", C.CLEAN_CAMPAIGN_COLUMNS)
 
 
 def business_report_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean per-product daily sales table built by the business-report stream."""
-    return _streamed(spark, data_dir, "business_report_days", P.BUSINESS_COLUMNS, business_report_clean)
+    return _streamed(spark, data_dir, "business_report_days", P.BUSINESS_COLUMNS)
 
 
 def order_lines_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated order lines with UTC timestamps built by the order-export stream."""
     from sellerlens.streaming.ingest import ORDER_LINE_COLUMNS
 
-    return _streamed(spark, data_dir, "order_report_lines", ORDER_LINE_COLUMNS, order_lines_clean)
+    return _streamed(spark, data_dir, "order_report_lines", ORDER_LINE_COLUMNS)

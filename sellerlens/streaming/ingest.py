@@ -10,9 +10,9 @@ new files, and each micro-batch is merged into a partitioned table with
    partitions the batch touches (partition pruning), and
 4. the remaining rows are appended.
 
-Step 3 makes every batch idempotent: if an executor or the driver is lost
-and Spark replays a batch from the checkpoint, rows written by the first
-attempt are recognised and not written again.  Late re-uploads (rows whose
+Every batch is idempotent: if an executor or the driver is lost and Spark
+replays a batch from the checkpoint, rows that its first attempt wrote
+completely are recognised, and what it left incomplete never counts.  Late re-uploads (rows whose
 ``received_at`` is weeks old) are handled the same way, so no watermark is
 needed and no per-key state grows in the stream.
 """
@@ -28,7 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens.functions.parse import parse_offset_ts
 from sellerlens.operators import campaigns as C
 from sellerlens.operators import performance as P
-from sellerlens.plans.tables import table_exists
+from sellerlens.plans.tables import append, read_current
+
+
+#: Files in a micro-batch, so that a first load of a large folder runs in many of them.
+MAX_FILES = 256
 
 
 def _source_schema(spark: SparkSession, source_dir: str, file_glob: str | None):
@@ -38,31 +42,15 @@ def _source_schema(spark: SparkSession, source_dir: str, file_glob: str | None):
     return reader.parquet(source_dir).schema
 
 
-def merge_new_rows(
-    batch: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    partition_col: str,
-) -> None:
+def merge_new_rows(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
     """Append rows whose key is not stored, reading only the batch's partitions."""
-    spark = batch.sparkSession
-    keys = list(keys)
-    batch = batch.dropDuplicates(keys).persist()
-    try:
-        fresh = batch
-        if table_exists(spark, table_path):
-            parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
-            if parts:
-                stored = (
-                    spark.read.parquet(table_path)
-                    .where(F.col(partition_col).isin(parts))
-                    .select(*keys)
-                )
-                fresh = batch.join(stored, keys, "left_anti")
-        # Rebalance by the partition column: few files per partition, skewed ones split by AQE.
-        fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table_path)
-    finally:
-        batch.unpersist()
+    fresh = batch.dropDuplicates(list(keys))
+    stored = read_current(batch.sparkSession, table_path)
+    if stored is not None:
+        parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        same = F.col(partition_col).isin([x for x in parts if x is not None]) | (F.col(partition_col).isNull() & F.lit(None in parts))
+        fresh = fresh.join(stored.where(same).select(*keys), list(keys), "left_anti")
+    append(fresh.select(batch.columns), table_path, [partition_col])
 
 
 def _stream(
@@ -76,26 +64,21 @@ def _stream(
     partition_col: str,
     quarantine_path: str | None,
     available_now: bool,
-    max_files_per_trigger: int | None,
+    max_files_per_trigger: int,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(source_dir)
+    source = reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # read the new files once for both the clean rows and the quarantine
         try:
             good, bad = transform(batch)
-            done = quarantine_path is not None and table_exists(spark, f"{quarantine_path}/batch_id={batch_id}")
-            if quarantine_path is not None and bad is not None and not done and not bad.isEmpty():
-                # Quarantine rows carry the batch id; a replayed batch whose rows are already stored skips them.
-                bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
-                    quarantine_path
-                )
+            if quarantine_path is not None and bad is not None and not bad.isEmpty():
+                stream = spark.read.text(f"{checkpoint_dir}/metadata").first()[0]  # the query's id, the same after a restart
+                append(bad, quarantine_path, label=f"{stream} {batch_id}")
             merge_new_rows(good, table_path, keys, partition_col)
         finally:
             batch.unpersist()
@@ -112,7 +95,7 @@ def campaign_report_stream(
     checkpoint_dir: str,
     quarantine_path: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Daily campaign uploads -> clean table partitioned by date, one row per seller, campaign, day."""
@@ -136,7 +119,7 @@ def business_report_stream(
     checkpoint_dir: str,
     quarantine_path: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Daily business uploads -> clean per-product daily table partitioned by month."""
@@ -165,7 +148,7 @@ def order_lines_stream(
     table_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Order exports -> one row per order and SKU with UTC timestamps, partitioned by purchase day."""
@@ -204,4 +187,4 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -
     else:
         raise ValueError(f"no stream ingest for {table}")
     q.awaitTermination()
-    return spark.read.parquet(table_path)
+    return read_current(spark, table_path)

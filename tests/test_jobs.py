@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sellerlens import queries as Q
 from sellerlens.plans import jobs
+from sellerlens.plans.tables import append, append_new, read_current, read_write, replace, replace_values
 from sellerlens.sources.tables import Tables
 
 
@@ -15,15 +16,13 @@ def test_bid_run_rerun_replaces_output(spark, data_root, tmp_path):
     data = str(data_root / "sf0.001")
     out = str(tmp_path / "bids")
     first = jobs.bid_optimization_run(spark, data, out)
-    n1 = spark.read.parquet(first["recommendations"]).count()
+    n1 = read_write(spark, first["recommendations"]).count()
     second = jobs.bid_optimization_run(spark, data, out)
-    n2 = spark.read.parquet(second["recommendations"]).count()
-    from sellerlens.plans.tables import read_current
-
+    n2 = read_write(spark, second["recommendations"]).count()
     assert read_current(spark, f"{out}/recommendations").count() == n2
     assert n1 == n2 == Q.bid_optimization(spark, data).count()
     for name in ("premium", "strikezone", "high_volume"):
-        stored = spark.read.parquet(first[name])
+        stored = read_write(spark, first[name])
         assert stored.where(F.col("list") != name).count() == 0
 
 
@@ -33,7 +32,7 @@ def test_snapshot_ingest_first_write_wins(spark, data_root, tmp_path):
     added = jobs.keyword_snapshot_ingest(spark, data, hist).count()
     again = jobs.keyword_snapshot_ingest(spark, data, hist).count()
     assert again == 0
-    assert spark.read.parquet(hist).count() == added == Q.keyword_snapshots(spark, data).count()
+    assert read_current(spark, hist).count() == added == Q.keyword_snapshots(spark, data).count()
 
 
 def test_payout_posting_restart_posts_nothing_twice(spark, data_root, tmp_path):
@@ -53,7 +52,7 @@ def test_period_history_never_adds_a_week_twice(spark, data_root, tmp_path):
     hist = str(tmp_path / "periods")
     jobs.period_performance_run(spark, data, hist)
     jobs.period_performance_run(spark, data, hist)
-    stored = spark.read.parquet(hist)
+    stored = read_current(spark, hist)
     assert stored.count() == stored.select("seller_id", "week_start").distinct().count()
     seqs = stored.groupBy("seller_id").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"))
     assert seqs.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
@@ -78,19 +77,19 @@ def test_ledger_ingest_rerun_adds_nothing(spark, data_root, tmp_path):
     first = jobs.ledger_ingest(spark, data, out)
     second = jobs.ledger_ingest(spark, data, out)
     assert second["added"] == 0
-    assert spark.read.parquet(first["ledger"]).count() == first["added"]
+    assert read_current(spark, first["ledger"]).count() == first["added"]
 
 
 def test_daily_profit_month_rerun_replaces_only_that_month(spark, data_root, tmp_path):
     data = str(data_root / "sf0.001")
-    out = str(tmp_path / "profit")
-    info = jobs.daily_profit_run(spark, data, out)
-    total = spark.read.parquet(info["daily_profit"]).count()
-    month = spark.read.parquet(info["daily_profit"]).select("month").orderBy("month").first()[0]
-    again = jobs.daily_profit_run(spark, data, out, month=month)
-    assert again["daily_profit"] != info["daily_profit"]
-    assert spark.read.parquet(again["daily_profit"]).count() == total
-    assert spark.read.parquet(info["daily_profit"]).count() == total
+    info = jobs.daily_profit_run(spark, data, str(tmp_path))
+    before = read_current(spark, info["daily_profit"])
+    month = before.agg(F.min("month")).first()[0]
+    # A seller that has no rows in the month any more, made up for the test.
+    append(before.where(F.col("month") == month).withColumn("seller_id", F.lit("gone")), info["daily_profit"])
+    again = jobs.daily_profit_run(spark, data, str(tmp_path), month=month)
+    assert _rows(read_current(spark, info["daily_profit"]).select(before.columns)) == _rows(before)
+    assert {r[0] for r in read_write(spark, again["written"]).select("month").distinct().collect()} == {month}
 
 
 def test_remove_transactions_writes_new_ledger(spark, data_root, tmp_path):
@@ -98,13 +97,11 @@ def test_remove_transactions_writes_new_ledger(spark, data_root, tmp_path):
 
     data = str(data_root / "sf0.001")
     raw = Tables(spark, data).ledger_entries
-    src = str(tmp_path / "stored")
-    raw.write.parquet(src)
-    info = jobs.remove_transactions(spark, src, LG.unknown_type_ids(raw), str(tmp_path / "new"))
-    new = spark.read.parquet(info["ledger"])
+    info = jobs.remove_transactions(spark, raw, LG.unknown_type_ids(raw), str(tmp_path / "new"))
+    new = read_write(spark, info["ledger"])
     expected = Q.remove_transactions(spark, data).agg(F.sum("copies")).first()[0]
     assert new.count() == expected
-    assert [r[0] for r in spark.read.parquet(info["unknown_ids"]).collect()] == [LG.MISSING_ID]
+    assert [r[0] for r in read_write(spark, info["unknown_ids"]).collect()] == [LG.MISSING_ID]
 
 
 def test_add_transactions_rerun_appends_nothing(spark, data_root, tmp_path):
@@ -113,18 +110,20 @@ def test_add_transactions_rerun_appends_nothing(spark, data_root, tmp_path):
     path = str(tmp_path / "ledger")
     first = jobs.add_transactions(spark, raw, path).count()
     assert jobs.add_transactions(spark, raw, path).count() == 0
-    assert spark.read.parquet(path).count() == first
+    assert read_current(spark, path).count() == first
 
 
 def test_other_jobs_write_their_tables(spark, data_root, tmp_path):
     data = str(data_root / "sf0.001")
     info = jobs.product_economics_run(spark, data, str(tmp_path / "p"))
-    assert spark.read.parquet(info["products"]).count() == Q.product_economics(spark, data).count()
+    assert read_write(spark, info["products"]).count() == Q.product_economics(spark, data).count()
     info = jobs.purchase_order_costing_run(spark, data, str(tmp_path / "po"))
-    assert spark.read.parquet(info["costs"]).count() == Q.purchase_order_costs(spark, data).count()
+    assert read_write(spark, info["costs"]).count() == Q.purchase_order_costs(spark, data).count()
     info = jobs.shipped_orders_by_state_run(spark, data, str(tmp_path / "geo"))
-    assert info["unresolved_shipped_lines"] >= 0
-    assert spark.read.parquet(info["shipped_by_state"]).count() == Q.shipped_orders_by_state(spark, data).count()
+    lines = Q.G.order_line_rows(Tables(spark, data).order_report_lines).where(F.col("order_status") == "Shipped").count()
+    resolved = read_write(spark, info["shipped_by_state"]).agg(F.sum("shipped_lines")).first()[0]
+    assert read_write(spark, info["unresolved_lines"]).first()[0] == lines - resolved
+    assert read_write(spark, info["shipped_by_state"]).count() == Q.shipped_orders_by_state(spark, data).count()
 
 
 def test_product_upsert_keeps_newest_version(spark, data_root, tmp_path):
@@ -143,10 +142,10 @@ def test_product_upsert_keeps_newest_version(spark, data_root, tmp_path):
 def test_batch_campaign_table_and_flattened_orders(spark, data_root, tmp_path):
     data = str(data_root / "sf0.001")
     info = jobs.campaign_daily_table(spark, data, str(tmp_path / "c"))
-    assert spark.read.parquet(info["campaign_daily"]).count() == Q.campaign_report_clean(spark, data).count()
+    assert read_write(spark, info["campaign_daily"]).count() == Q.campaign_report_clean(spark, data).count()
     info = jobs.flatten_purchase_orders(spark, data, str(tmp_path / "po"))
-    assert spark.read.parquet(info["lines"]).count() == Q.flatten_purchase_orders(spark, data).count()
-    assert spark.read.parquet(info["charges"]).where("shipping_cost IS NULL").count() == 0
+    assert read_write(spark, info["lines"]).count() == Q.flatten_purchase_orders(spark, data).count()
+    assert read_write(spark, info["charges"]).where("shipping_cost IS NULL").count() == 0
 
 
 def test_command_line_lists_and_runs_reports(spark, data_root, tmp_path, capsys):
@@ -185,3 +184,50 @@ def test_job_runs_return_what_the_reports_compute(spark, data_root):
         direct = getattr(Q, report_name)(spark, data)
         assert written.schema.simpleString() == direct.schema.simpleString(), run_name
         assert_same_rows(written, direct.columns, direct.collect())
+
+
+def _half_write(spark, path):
+    """What a write leaves that stops before it is complete."""
+    last = max((int(p.name[2:]) for p in path.glob("v=*")), default=0)
+    spark.createDataFrame([(-1, "half")], "k long, v string").write.parquet(str(path / f"v={last + 1:06d}"))
+
+
+def test_writes_survive_a_stop(spark, tmp_path):
+    rows = lambda *ks: spark.createDataFrame([(k, "v") for k in ks], "k long, v string")
+    keys = lambda: sorted(r.k for r in read_current(spark, str(tmp_path)).collect())
+    _half_write(spark, tmp_path)
+    assert read_current(spark, str(tmp_path)) is None
+    append_new(rows(1, 2), str(tmp_path), ["k"])
+    _half_write(spark, tmp_path)
+    assert [r.k for r in append_new(rows(1, 2, 3), str(tmp_path), ["k"]).collect()] == [3]
+    _half_write(spark, tmp_path)
+    assert keys() == [1, 2, 3]
+    replace_values(rows(3, 3), str(tmp_path), "k", [3, 1])
+    assert keys() == [2, 3, 3]
+    append(rows(1), str(tmp_path), label="once")
+    assert append(rows(1), str(tmp_path), label="once") is None and keys() == [1, 2, 3, 3]
+    replace(rows().repartition(1), str(tmp_path))
+    assert keys() == []
+
+
+def test_a_narrower_range_gives_fewer_recommendations(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    info = jobs.bid_optimization_run(spark, data, str(tmp_path), "2026-01-01", "2026-01-31")
+    n = read_write(spark, info["recommendations"]).count()
+    assert 0 < n < Q.bid_optimization(spark, data).count()
+
+
+def test_a_payout_posts_once_its_cost_is_known(spark, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    ledger = "entry_id string, seller_id string, entry_type string, entry_date date, amount double, description string, receipts array<string>, recorded_at timestamp_ntz"
+    spark.createDataFrame([], ledger).write.parquet(str(data / "ledger_entries.parquet"))
+
+    def run(cost):
+        payouts = spark.createDataFrame([(1, "s", 100.0, 10, cost)], "payout_id long, seller_id string, amount double, number_units_sold long, cost_per_unit double")
+        payouts.selectExpr("*", "date'2026-01-02' as payout_date", "cast(null as array<string>) as receipt").write.mode("overwrite").parquet(str(data / "payout_requests.parquet"))
+        spark.catalog.clearCache()
+        jobs.payout_posting_run(spark, str(data), out)
+        stored = read_current(spark, f"{out}/ledger")
+        return 0 if stored is None else stored.count()
+
+    assert [run(None), run(4.0), run(4.0)] == [0, 4, 4]
