@@ -249,13 +249,3 @@ def search_term_cpc_quantiles(current: DataFrame, accuracy: int = 10000) -> Data
 
 
 PRODUCT_CODE = r"^[bB]0[0-9A-Za-z]{8}$"
-
-
-def competitor_products(raw: DataFrame) -> DataFrame:
-    """Competitor product lists: the product codes shoppers typed as search terms, one list per seller.
-
-    A search term that is itself a product code (``b0…``) names another
-    seller's product that shoppers compared with ours.
-    """
-    terms = raw.select("seller_id", F.trim("customer_search_term").alias("t")).where(F.col("t").rlike(PRODUCT_CODE))
-    return terms.select(F.col("seller_id").alias("list"), F.upper("t").alias("asin")).distinct()

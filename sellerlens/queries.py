@@ -668,10 +668,24 @@ def forecast_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of competitor products per list (one list per seller, from product-code searches)."""
-    from sellerlens.sources.files import list_sizes
+    """Number of products on each competitor list; the longest list is also written as a CSV file of its own."""
+    from sellerlens.session import scratch_path
+    from sellerlens.sources.files import competitor_lists_from_lines, export_list, list_sizes
+
+    lists = competitor_lists_from_lines(Tables(spark, data_dir).competitor_list_lines)
+    sizes = list_sizes(lists)
+    longest = sizes.orderBy(F.desc("products"), "list").first()
+    if longest:
+        export_list(lists, longest["list"], scratch_path(spark, "competitor-list"))
+    return sizes
+
+
+def scan_top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's weekly top search terms as the report files state them, with each file's metadata."""
+    from sellerlens.sources.files import parse_preamble_report
 
-    return list_sizes(S.competitor_products(Tables(spark, data_dir).search_term_report))
+    lines = Tables(spark, data_dir).top_search_term_lines
+    return parse_preamble_report(lines.select(F.col("file_name").alias("source_file"), F.col("line").alias("value")))
 
 
 def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -688,8 +702,10 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         D.display_rows(terms, "search_terms", F.col("seller_id"), F.col("asin"),
                        F.concat_ws(" | ", "campaign_name", "targeting", "customer_search_term")),
-        D.display_rows(tracked, "tracked_keywords", F.col("seller_id"), F.col("asin"), F.col("keyword")),
-        D.display_rows(weeks, "query_weeks", F.col("seller_id"), F.col("asin"), F.col("search_query")),
+        D.display_rows(tracked, "tracked_keywords", F.col("seller_id"), F.col("asin"),
+                       F.concat_ws(" | ", "snapshot_date", "keyword")),
+        D.display_rows(weeks, "query_weeks", F.col("seller_id"), F.col("asin"),
+                       F.concat_ws(" | ", "reporting_date", "search_query")),
         D.display_rows(matches, "keyword_matches", F.lit(None).cast("string"), F.col("asin"), F.col("term")),
         D.display_rows(research, "research_phrases", F.col("seller_id"), F.col("asin"), F.col("keyword_phrase")),
         D.display_rows(ledger, "ledger", F.col("seller_id"), F.lit(None).cast("string"), F.col("entry_id")),

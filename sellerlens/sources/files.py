@@ -12,12 +12,8 @@ them, exactly as in the stored tables.
 
 from __future__ import annotations
 
-import csv
-import io
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Daily campaign report: report header -> column.
 CAMPAIGN_REPORT_HEADERS = {
@@ -182,6 +178,7 @@ def _csv(spark: SparkSession, path: str | list[str], sep: str = ",", encoding: s
         .option("sep", sep)
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # reports double a quote inside a field
         .option("inferSchema", False)
         .option("multiLine", False)
         .csv(path)
@@ -212,13 +209,20 @@ def read_campaign_report_csv(spark: SparkSession, path: str | list[str], seller_
     return df.withColumn("seller_id", F.lit(seller_id).cast("string"))
 
 
-def read_business_report_csv(spark: SparkSession, path: str | list[str], seller_id: str | None = None) -> DataFrame:
-    """Daily business report CSV with stored-table column names; upload time from the file."""
+def read_business_report_csv(spark: SparkSession, path: str | list[str], seller_id: str | None = None, asin: str | None = None) -> DataFrame:
+    """Daily business report CSV with stored-table column names; upload time from the file.
+
+    A report of the whole account has no product column; its rows get ``asin``.
+    """
     base = _csv(spark, path)
     df = _rename(base.withColumn("_received_at", _received_at()), {**BUSINESS_HEADERS, "_received_at": "received_at"})
     for c in ("units_ordered", "total_order_items", "sessions_total"):
         if c in df.columns:
             df = df.withColumn(c, F.translate(c, ",", "").try_cast("bigint"))
+    if "asin" not in df.columns:
+        df = df.withColumn("asin", F.lit(asin).cast("string"))
+    missing = {"sessions_total": "bigint", "average_sales_per_order_item": "string", "average_selling_price": "string"}
+    df = df.withColumns({c: F.lit(None).cast(kind) for c, kind in missing.items() if c not in df.columns})
     return df.withColumn("seller_id", F.lit(seller_id).cast("string"))
 
 
@@ -301,42 +305,33 @@ def read_keyword_tracker_csv(spark: SparkSession, path: str | list[str], seller_
     ).drop("source_file")
 
 
-def _header_line(spark: SparkSession, path: str) -> str:
-    """The header line (second line) of a report with one metadata line above it."""
-    head = spark.read.text(path).limit(2).collect()
-    return head[1][0]
+#: More fields than any report line has.
+_FIELDS = 48
 
 
-def read_preamble_report(spark: SparkSession, path: str, names: dict[str, str] | None = None) -> DataFrame:
-    """CSV report with a metadata line above the header; rows pass through as text.
+def parse_preamble_report(lines: DataFrame, names: dict[str, str] | None = None, marker: str = "Reporting Date") -> DataFrame:
+    """Rows of reports with a metadata line above the header, from ``lines(source_file, value)`` in any order.
 
-    Lines are read as text, the metadata and header lines are dropped by
-    pattern, data lines are parsed with ``from_csv``, and the metadata
-    fields of each file (``key=["value"]``) are attached as a map column.
+    A file's header is the line that has the field ``marker``, so files may
+    have their columns in different orders.  Fields pass through as text,
+    renamed by ``names``; the metadata (``key=["value"]``) becomes a map.
     """
-    header_text = _header_line(spark, path)
-    header = next(csv.reader(io.StringIO(header_text)))
-    columns = [(names or {}).get(h.strip(), h.strip()) for h in header]
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
-    lines = spark.read.text(path).select(
-        F.regexp_replace("value", "^" + BOM, "").alias("value"), F.col("_metadata.file_path").alias("source_file")
-    )
+    lines = lines.withColumn("value", F.regexp_replace("value", "^" + BOM, ""))
     is_meta = F.col("value").rlike(r'^[^,"]+=\[')
-    meta = lines.where(is_meta).select(
-        "source_file",
-        F.map_from_entries(
-            F.transform(
-                F.regexp_extract_all("value", F.lit(r'([^,=\[\]"]+)=\["([^"]*)"\]'), 0),
-                lambda kv: F.struct(
-                    F.regexp_extract(kv, r'^([^=]+)=', 1).alias("k"), F.regexp_extract(kv, r'\["([^"]*)"\]', 1).alias("v")
-                ),
-            )
-        ).alias("metadata"),
-    )
-    data = lines.where(~is_meta & (F.col("value") != F.lit(header_text)) & (F.trim("value") != ""))
-    parsed = data.select("source_file", F.from_csv("value", schema.simpleString()).alias("r"))
-    out = parsed.select("source_file", *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(columns)])
-    return out.join(meta, "source_file", "left")
+    pair = r'([^,=\[\]"]+)=\["([^"]*)"\]'
+    metadata = F.map_from_arrays(F.regexp_extract_all("value", F.lit(pair), F.lit(1)), F.regexp_extract_all("value", F.lit(pair), F.lit(2)))
+    parsed = F.from_csv("value", ", ".join(f"c{i} string" for i in range(_FIELDS)), {"escape": '"'})
+    cells = lines.where(~is_meta & (F.trim("value") != "")).select("source_file", parsed.alias("r")).select("source_file", F.array(*(F.col(f"r.c{i}") for i in range(_FIELDS))).alias("cells"))
+    is_header = F.exists("cells", lambda c: F.coalesce(F.trim(c) == marker, F.lit(False)))
+    headers = cells.where(is_header).select("source_file", F.transform("cells", lambda c: F.trim(c)).alias("header")).dropDuplicates(["source_file"])
+    columns = [r[0] for r in headers.select(F.explode("header").alias("h")).where("h <> ''").groupBy("h").count().orderBy("h").collect()]
+    rows = cells.where(~is_header).join(headers, "source_file").join(lines.where(is_meta).select("source_file", metadata.alias("metadata")), "source_file", "left")
+    return rows.select("source_file", *(F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1).alias((names or {}).get(c, c)) for c in columns), "metadata")
+
+
+def read_preamble_report(spark: SparkSession, path: str, names: dict[str, str] | None = None) -> DataFrame:
+    """The rows of report files with a metadata line above the header; see ``parse_preamble_report``."""
+    return parse_preamble_report(spark.read.text(path).select("value", F.col("_metadata.file_path").alias("source_file")), names)
 
 
 def read_query_performance_csv(spark: SparkSession, path: str, seller_id: str | None = None) -> DataFrame:
@@ -418,6 +413,17 @@ def competitor_lists(spark: SparkSession, paths: list[str], asin_column: str = "
     return df.select(name.alias("list"), F.col(f"`{asin_column}`").alias("asin"))
 
 
+def competitor_lists_from_lines(lines: DataFrame) -> DataFrame:
+    """``list, asin`` from stored list files (``seller_id, file_name, line_number, line``), each product once a list.
+
+    A list is named ``seller/file``; codes are compared in upper case without spaces.
+    """
+    record = F.from_csv("line", "asin string, title string, price string, rating string", {"escape": '"'})
+    name = F.concat_ws("/", "seller_id", F.regexp_replace("file_name", r"\.csv$", ""))
+    codes = lines.where("line_number > 1").select(name.alias("list"), F.upper(F.trim(record["asin"])).alias("asin"))
+    return codes.where("asin <> ''").distinct()
+
+
 def list_sizes(lists: DataFrame) -> DataFrame:
     return lists.groupBy("list").agg(F.count(F.lit(1)).alias("products"))
 

@@ -1,8 +1,7 @@
 """JSON record files kept by sellers: products, period history, keyword
-snapshots and the cash ledger; read with declared schemas and written back.
+snapshots and the cash ledger; read and written back whole.
 
-Each reader declares its schema (no inference), so a missing optional
-field is NULL instead of changing the table's shape.
+A missing optional field is NULL instead of changing the table's shape.
 """
 
 from __future__ import annotations
@@ -42,9 +41,20 @@ PRODUCT_FILE = T.StructType(
 )
 
 
+def _read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Records of JSON files that hold one array each, or one record a line."""
+    first = spark.read.text(path).where("trim(value) <> ''").first()
+    one_a_line = first is not None and first[0].strip().startswith("{") and first[0].strip().endswith("}")
+    reader = spark.read.option("multiLine", not one_a_line)
+    return (reader.schema(schema) if schema else reader).json(path)
+
+
 def read_products_json(spark: SparkSession, path: str) -> DataFrame:
-    """Product records (a JSON array or JSON lines); ``lenght`` is accepted for ``length``."""
-    raw = spark.read.schema(PRODUCT_FILE).option("multiLine", True).json(path)
+    """Product records (a JSON array or JSON lines); ``lenght`` is accepted for ``length``.
+
+    A product without ASIN is known by its name.
+    """
+    raw = _read_json(spark, path, PRODUCT_FILE)
     pkg = F.col("package")
     fixed = F.struct(
         pkg["width"].alias("width"),
@@ -53,7 +63,7 @@ def read_products_json(spark: SparkSession, path: str) -> DataFrame:
         pkg["weight"].alias("weight"),
         pkg["cost"].alias("cost"),
     )
-    return raw.withColumns({"package": fixed, "rebate": F.coalesce("rebate", F.lit(0.6))})
+    return raw.withColumns({"asin": F.coalesce("asin", "name"), "package": fixed, "rebate": F.coalesce("rebate", F.lit(0.6))})
 
 
 def write_products_json(products: DataFrame, path: str) -> None:
@@ -76,7 +86,7 @@ LEDGER_FILE = T.StructType(
 
 def read_ledger_json(spark: SparkSession, path: str, seller_id: str | None = None) -> DataFrame:
     """Ledger transactions with optional ``file`` and ``id``; ids are kept as text."""
-    raw = spark.read.schema(LEDGER_FILE).option("multiLine", True).json(path)
+    raw = _read_json(spark, path, LEDGER_FILE)
     return raw.select(
         F.col("id").alias("entry_id"),
         F.lit(seller_id).cast("string").alias("seller_id"),
@@ -113,11 +123,27 @@ SNAPSHOT_FIELDS = {
     "Organic Rank Classification": "rank_class",
     "Campaign Structure": "recommended_structure",
     "Campaign Objective": "recommended_objective",
+    "Competing Products": "competing_products",
+    "Average Rank": "average_rank",
+    "Search Query": "search_query",
+    "Search Query Score": "search_query_score",
     "Search Query Volume": "search_query_volume",
+    "Impressions: Total Count": "impressions_total",
+    "Impressions: ASIN Count": "impressions_asin",
+    "Clicks: Total Count": "clicks_total",
+    "Clicks: ASIN Count": "clicks_asin",
+    "Cart Adds: Total Count": "cart_adds_total",
+    "Cart Adds: ASIN Count": "cart_adds_asin",
+    "Purchases: Total Count": "purchases_total",
+    "Purchases: ASIN Count": "purchases_asin",
     "Search Query CVR (%)": "market_cvr_pct",
     "ASIN CVR (%)": "asin_cvr_pct",
 }
-_LONGS = {"search_volume", "cpr", "organic_rank", "sponsored_position", "position", "ranking_competitors", "search_query_volume"}
+_LONGS = {
+    "search_volume", "cpr", "organic_rank", "sponsored_position", "position", "ranking_competitors", "average_rank",
+    "search_query_score", "search_query_volume", "impressions_total", "impressions_asin", "clicks_total", "clicks_asin",
+    "cart_adds_total", "cart_adds_asin", "purchases_total", "purchases_asin",
+}
 _DOUBLES = {"market_cvr_pct", "asin_cvr_pct"}
 
 
@@ -126,7 +152,7 @@ def read_snapshots_json(spark: SparkSession, path: str) -> DataFrame:
 
     Every field may hold ``-``; values are read as text and cast leniently.
     """
-    raw = spark.read.schema(SNAPSHOT_FILE).option("multiLine", True).json(path)
+    raw = _read_json(spark, path, SNAPSHOT_FILE)
     rows = raw.select(F.try_to_date("tracking_date").alias("snapshot_date"), F.explode("keywords").alias("k"))
     cols = [F.col("snapshot_date")]
     for field, col in SNAPSHOT_FIELDS.items():
@@ -144,26 +170,25 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     snapshots.write.mode("append").partitionBy("snapshot_date").parquet(path)
 
 
-PERIOD_FILE = T.StructType(
-    [
-        T.StructField("date", T.StringType()),
-        T.StructField("impressions", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-        T.StructField("CPC", D),
-        T.StructField("ppc_spend", D),
-        T.StructField("ppc_orders", T.LongType()),
-        T.StructField("ppc_sales", D),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("total_sales", D),
-        T.StructField("sessions", T.LongType()),
-        T.StructField("current_units", T.LongType()),
-    ]
-)
+def write_snapshots_json(snapshots: DataFrame, path: str) -> None:
+    """The record form that ``read_snapshots_json`` reads: one record per product and date, ``-`` for no value."""
+    fields = [(field, col) for field, col in SNAPSHOT_FIELDS.items() if col in snapshots.columns]
+    keyword = F.struct(*(F.coalesce(F.col(col).cast("string"), F.lit("-")).alias(field) for field, col in fields))
+    records = snapshots.groupBy("asin", "snapshot_date").agg(F.collect_list(keyword).alias("keywords"))
+    records.select(F.date_format("snapshot_date", "yyyy-MM-dd").alias("tracking_date"), "keywords").write.json(path)
+
+
+#: Fields that every period record has; others are kept as they come.
+PERIOD_FIELDS = {
+    "date": "string", "impressions": "bigint", "clicks": "bigint", "CPC": "double", "ppc_spend": "double", "ppc_orders": "bigint",
+    "ppc_sales": "double", "total_orders": "bigint", "total_sales": "double", "sessions": "bigint", "current_units": "bigint",
+}
 
 
 def read_periods_json(spark: SparkSession, path: str) -> DataFrame:
     """Saved period records; ``date`` is ``yyyy-MM-dd__yyyy-MM-dd``, split into two dates."""
-    raw = spark.read.schema(PERIOD_FILE).option("multiLine", True).json(path)
+    raw = _read_json(spark, path)
+    raw = raw.withColumns({c: F.col(c).cast(kind) if c in raw.columns else F.lit(None).cast(kind) for c, kind in PERIOD_FIELDS.items()})
     parts = F.split("date", "__")
     return raw.withColumns(
         {

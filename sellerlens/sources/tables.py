@@ -23,6 +23,8 @@ SELLER_TABLES = (
     "purchase_orders",
     "ledger_entries",
     "payout_requests",
+    "top_search_term_lines",
+    "competitor_list_lines",
 )
 
 

@@ -101,7 +101,7 @@ def test_daily_profit_example(spark):
 
 def test_period_example(spark):
     periods = spark.createDataFrame(
-        [("S", dt.date(2023, 9, 4), "both", 156128, 403, 16, 358.27, 640.83, 66, 2431.35, 1848)],
+        [("S", dt.date(2026, 1, 5), "both", 9400, 310, 16, 358.27, 640.83, 66, 2431.35, 1848)],
         "seller_id string, week_start date, side string, impressions long, clicks long, ad_orders long, "
         "ad_spend double, ad_sales double, orders long, sales double, sessions long",
     )
