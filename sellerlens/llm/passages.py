@@ -30,8 +30,10 @@ PACKED = "chunk long, bucket long, hits binary, keys binary, ids binary"
 
 
 def number_of_chunks(documents: DataFrame, text: str, chunk_bytes: int) -> int:
+    """Enough chunks for two a shuffle partition, but none under 1 MB for that; more if they would exceed chunk_bytes."""
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(size // chunk_bytes + 1, 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    wanted = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // chunk_bytes, min(wanted, size >> 20)) + 1
 
 
 class Chunk:
@@ -122,6 +124,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, chunk_bytes: int = CH
     def send_blocks(key, table):
         _, codes, index = Chunk(table, window, n).blocks()
         codes = np.sort(codes << np.uint64(1) | index)
+        if not len(codes):
+            return packed([])
         value = codes >> np.uint64(1)
         start = np.flatnonzero(np.diff(value, prepend=~value[:1]))
         end = np.append(start[1:], len(value)).astype(np.int64)
