@@ -184,3 +184,17 @@ def campaign_kpi_series(clean: DataFrame) -> DataFrame:
         ratio("orders_7d", "clicks").alias("cr"),
         ratio("spend", "sales_7d").alias("acos"),
     ).orderBy("seller_id", "campaign_name", "date")
+
+
+def budget_utilisation(daily: DataFrame) -> DataFrame:
+    """Per seller and day, spend as a percent of all budgets, and the campaigns that spent theirs."""
+    budget, spend = F.coalesce("budget", F.lit(0)), F.coalesce("spend", F.lit(0))
+    capped = (budget > 0) & (spend >= budget)
+    totals = daily.groupBy("seller_id", "date").agg(
+        F.count("*").alias("campaigns"),
+        F.sum(budget).cast("decimal(18,2)").alias("budget"),
+        F.sum(spend).cast("decimal(18,2)").alias("spend"),
+        F.sort_array(F.collect_list(F.when(capped, F.col("campaign_name")))).alias("capped_names"),
+    )
+    share = F.try_divide(F.col("spend").cast("double") * 100.0, F.col("budget").cast("double"))
+    return totals.select("seller_id", "date", "campaigns", "budget", "spend", share.alias("utilisation_pct"), F.size("capped_names").cast("bigint").alias("capped_campaigns"), "capped_names")

@@ -324,3 +324,26 @@ def keyword_snapshots(classes: DataFrame, cvr: DataFrame) -> DataFrame:
         "recommended_structure", "recommended_objective", "search_query_volume", "market_cvr_pct",
         "asin_cvr_pct",
     )
+
+
+def rank_changes(clean: DataFrame) -> DataFrame:
+    """Keywords whose rank class differs between a product's two latest snapshots, or that only one of them has."""
+    dates = clean.groupBy("asin").agg(F.slice(F.sort_array(F.collect_set("snapshot_date"), asc=False), 1, 2).alias("dates")).where(F.size("dates") == 2)
+    dates = dates.select("asin", F.col("dates")[1].alias("previous_date"), F.col("dates")[0].alias("latest_date"))
+    rows = clean.withColumn("class", L.rank_class("organic_rank")).join(dates, "asin").where(F.col("snapshot_date").isin(F.col("previous_date"), F.col("latest_date")))
+    of = lambda date, c: F.max(F.when(F.col("snapshot_date") == F.col(date), F.col(c)))
+    both = rows.groupBy("asin", "keyword", "previous_date", "latest_date").agg(
+        F.max("seller_id").alias("seller_id"),
+        F.coalesce(of("latest_date", "search_volume"), of("previous_date", "search_volume")).alias("search_volume"),
+        of("previous_date", "organic_rank").alias("previous_rank"),
+        of("latest_date", "organic_rank").alias("organic_rank"),
+        of("previous_date", "class").alias("previous_class"),
+        of("latest_date", "class").alias("rank_class"),
+    )
+    order = F.array(*map(F.lit, (L.PREMIUM, L.STRIKEZONE, L.LOW, L.INEXISTENT)))
+    better = F.array_position(order, F.col("rank_class")) < F.array_position(order, F.col("previous_class"))
+    change = F.when(F.col("previous_class").isNull(), "new").when(F.col("rank_class").isNull(), "dropped").when(better, "up").otherwise("down")
+    return both.where(~F.col("previous_class").eqNullSafe(F.col("rank_class"))).select(
+        "seller_id", "asin", "keyword", "previous_date", F.col("latest_date").alias("snapshot_date"), "search_volume", "previous_rank", "organic_rank",
+        "previous_class", "rank_class", change.alias("change"),
+    )

@@ -241,6 +241,39 @@ def period_profit(periods: DataFrame, unit_cost: Column | float = 13.62, unit_fe
     )
 
 
+def product_weeks(ads: DataFrame, business: DataFrame, units: DataFrame) -> DataFrame:
+    """Weekly records of products with rows in both reports.
+
+    ``ads`` has a row per seller, product and ``week_start``; ``business`` is
+    daily; ``units`` has a product's figures per unit and its stock.  Without
+    a row in ``units`` everything that needs one is NULL.
+    """
+    key = ["seller_id", "asin", "week_start"]
+    days = ads.select(*key, F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("date"))
+    traffic = days.join(business, ["seller_id", "asin", "date"]).groupBy(*key).agg(
+        F.sum("total_order_items").alias("orders"),
+        F.sum("sales").cast(MONEY).alias("sales"),
+        F.sum(F.coalesce("sessions", F.lit(0))).alias("sessions"),
+    )
+    weeks = ads.join(traffic, key).join(units, "asin", "left")
+    by_date = Window.partitionBy("seller_id", "asin").orderBy("week_start")
+    known = lambda c: F.when(F.col("unit_cost").isNotNull(), F.col(c)).alias(c)
+    profit = ["payout", "payout_after_ads", "profit", "profit_after_ads", "unit_profit", "unit_profit_after_ads", "margin", "margin_after_ads"]
+    weeks = period_profit(weeks, F.col("unit_cost"), F.col("unit_fees"))
+    return weeks.select(
+        *(c for c in weeks.columns if c not in profit),
+        *map(known, profit),
+        F.date_add("week_start", 6).alias("week_end"),
+        F.row_number().over(by_date).cast("bigint").alias("seq"),
+        (F.col("current_stock") - F.sum("orders").over(by_date)).alias("current_units"),
+        *ad_kpi_columns(),
+        ratio("ad_spend", "clicks").alias("cpc"),
+        ratio("ad_sales", "sales").alias("ad_sales_share"),
+        _cost_of_conversion().alias("cost_of_conversion"),
+        ratio("ad_spend", "sales").alias("tacos"),
+    )
+
+
 def weekly_chunks(perf: DataFrame, days: int = 7) -> DataFrame:
     """Consecutive blocks of ``days`` daily rows per seller (not calendar weeks), summarised.
 
@@ -280,7 +313,7 @@ def running_stock(business: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
-def numbered_after(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id",), order: str = "week_start") -> DataFrame:
+def numbered_after(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id", "asin"), order: str = "week_start") -> DataFrame:
     """``records`` with ``seq`` numbers that continue each key's history."""
     fresh = records.withColumn("seq", F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("bigint"))
     if history is None:
@@ -289,16 +322,6 @@ def numbered_after(history: DataFrame | None, records: DataFrame, keys: tuple[st
     return fresh.join(last, list(keys), "left").withColumn("seq", F.col("seq") + F.coalesce("_last", F.lit(0))).drop("_last").select(fresh.columns)
 
 
-def append_period(history: DataFrame | None, records: DataFrame, keys: tuple[str, ...] = ("seller_id",), order: str = "week_start") -> DataFrame:
-    """Append period records to a saved history, numbered after each key's last ``seq``.
-
-    There is no duplicate check: appending the same records twice keeps both
-    copies, as a manual "save this period" does.
-    """
-    fresh = numbered_after(history, records, keys, order)
-    return fresh if history is None else history.unionByName(fresh, allowMissingColumns=True)
-
-
 def daily_units_forecast(
     business: DataFrame,
     products: DataFrame,

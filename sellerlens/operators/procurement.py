@@ -178,3 +178,19 @@ def order_costs(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
         "landed_unit_cost",
         F.coalesce("shortage", F.lit(False)).alias("shortage"),
     )
+
+
+def supplier_comparison(orders: DataFrame) -> DataFrame:
+    """Each supplier's price of a component, and what its units would have cost at the seller's cheapest supplier."""
+    lines = orders.select("seller_id", "supplier", "order_name", "ordered_on", F.inline("units")).where("number_units <> 0 and exw_cost is not null")
+    bought = lines.groupBy("seller_id", "component", "supplier").agg(
+        F.count_distinct("order_name").alias("orders"),
+        F.sum("number_units").alias("units"),
+        F.sum(F.col("number_units") * F.col("exw_cost")).alias("cost"),
+        F.max("ordered_on").alias("last_ordered_on"),
+    ).withColumn("unit_cost", F.col("cost") / F.col("units"))
+    best = bought.groupBy("seller_id", "component").agg(F.count("*").alias("suppliers"), F.min("unit_cost").alias("cheapest_unit_cost"))
+    return bought.join(best, ["seller_id", "component"]).select(
+        "seller_id", "component", "supplier", "orders", "units", "cost", "unit_cost", "last_ordered_on", "suppliers", "cheapest_unit_cost",
+        (F.col("units") * F.col("cheapest_unit_cost")).alias("cost_at_cheapest"),
+    )

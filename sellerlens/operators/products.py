@@ -55,6 +55,16 @@ def unit_economics(products: DataFrame) -> DataFrame:
     return products.select("asin", "seller_id", *[c.alias(n) for n, c in economics_columns().items()])
 
 
+def unit_figures(products: DataFrame) -> DataFrame:
+    """A product's figures per unit and its stock, named for use beside weekly records."""
+    c = economics_columns()
+    return products.select(
+        "asin", "current_stock", c["price"].alias("unit_price"), F.col("exw_cost").alias("unit_exw_cost"),
+        F.coalesce("package.cost", F.lit(0.0)).alias("unit_package_cost"), F.col("shipment_cost").alias("unit_shipment_cost"),
+        c["cost"].alias("unit_cost"), c["fees"].alias("unit_fees"), c["profit"].alias("theoretical_unit_profit"), c["margin"].alias("theoretical_margin"),
+    )
+
+
 def cubic_feet(width, length, height):
     return width * length * height * (CM_TO_FEET ** 3)
 

@@ -249,3 +249,28 @@ def search_term_cpc_quantiles(current: DataFrame, accuracy: int = 10000) -> Data
 
 
 PRODUCT_CODE = r"^[bB]0[0-9A-Za-z]{8}$"
+
+
+def weekly_product_ads(current: DataFrame) -> DataFrame:
+    """Ad totals per seller, product and report week, from current search-term rows."""
+    return current.groupBy("seller_id", "asin", F.col("report_start").alias("week_start")).agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("spend").alias("ad_spend"),
+        F.sum("units_7d").alias("ad_orders"),
+        F.sum("sales_7d").alias("ad_sales"),
+    )
+
+
+def word_results(current: DataFrame) -> DataFrame:
+    """Ad results per seller and word of the customers' search terms; a row counts in full for each of its words."""
+    words = F.array_distinct(F.filter(F.split(F.lower("customer_search_term"), " "), lambda w: w != ""))
+    rows = current.select("seller_id", F.explode(words).alias("word"), "clicks", "spend", "orders_7d", "sales_7d")
+    return rows.groupBy("seller_id", "word").agg(
+        F.count("*").alias("rows"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("spend").alias("spend"),
+        F.sum("orders_7d").alias("orders"),
+        F.sum("sales_7d").alias("sales"),
+        F.sum(F.when(F.col("sales_7d") == 0, F.col("spend")).otherwise(0.0)).alias("zero_sales_spend"),
+    ).withColumn("acos", F.try_divide("spend", "sales"))

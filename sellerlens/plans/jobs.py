@@ -128,17 +128,19 @@ def purchase_order_costing_run(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 def period_performance_run(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
-    """Append weeks not yet in the period history, each with the next sequence number per seller."""
+    """Append weeks not yet in the period history, each with its product's next sequence number."""
     weeks = Q.period_performance(spark, data_dir)
+    stored = read_current(spark, history_dir)
+    if stored is not None:
+        key = ["seller_id", "asin", "week_start"]
+        weeks = weeks.join(stored.select(*key), key, "left_anti")
     return append_periods(spark, weeks, history_dir)
 
 
 def append_periods(spark: SparkSession, records: DataFrame, history_dir: str) -> DataFrame:
-    """Append period records with ``seq`` continuing each seller's history; known weeks are skipped."""
-    stored = read_current(spark, history_dir)
-    if stored is not None:
-        records = records.join(stored.select("seller_id", "week_start"), ["seller_id", "week_start"], "left_anti").select(records.columns)
-    return read_write(spark, append(P.numbered_after(stored, records), history_dir))
+    """Append period records with ``seq`` continuing each product's history, whether or not it has their weeks."""
+    numbered = P.numbered_after(read_current(spark, history_dir), records.drop("seq"))
+    return read_write(spark, append(numbered.select(*Q.PERIOD_COLUMNS), history_dir))
 
 
 def search_term_report_upsert(spark: SparkSession, uploads: DataFrame, table_dir: str) -> DataFrame:

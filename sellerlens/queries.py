@@ -154,37 +154,18 @@ def period_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PERIOD_COLUMNS = [
+    "seller_id", "asin", "week_start", "week_end", "seq", "impressions", "clicks", "ad_orders", "ad_spend", "ad_sales", "orders", "sales", "sessions",
+    "ctr", "cpc", "cr", "acos", "ad_sales_share", "cost_of_conversion", "tacos", "current_units", "unit_price", "unit_exw_cost", "unit_package_cost",
+    "unit_shipment_cost", "unit_cost", "unit_fees", "theoretical_unit_profit", "theoretical_margin", "payout", "payout_after_ads", "profit",
+    "profit_after_ads", "unit_profit", "unit_profit_after_ads", "margin", "margin_after_ads",
+]
+
+
 def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly records on days present in both reports, with seller-average unit cost and fees."""
-    perf = P.daily_performance(_business(spark, data_dir), _campaigns(spark, data_dir))
-    weekly = (
-        perf.withColumn("week_start", F.date_trunc("week", "date").cast("date"))
-        .groupBy("seller_id", "week_start")
-        .agg(
-            F.sum("ad_impressions").alias("impressions"),
-            F.sum("ad_clicks").alias("clicks"),
-            F.sum("ad_orders").alias("ad_orders"),
-            F.sum("ad_spend").cast("decimal(18,2)").alias("ad_spend"),
-            F.sum("ad_sales").cast("decimal(18,2)").alias("ad_sales"),
-            F.sum("order_items").alias("orders"),
-            F.sum("sales").cast("decimal(18,2)").alias("sales"),
-            F.sum("sessions").alias("sessions"),
-        )
-    )
-    products = PR.current_products(Tables(spark, data_dir).product_catalog)
-    unit = products.groupBy("seller_id").agg(
-        F.avg(F.col("exw_cost") + F.coalesce("package.cost", F.lit(0.0)) + F.col("shipment_cost")).alias("unit_cost"),
-        F.avg(F.col("fees.amazon_fee") + F.col("fees.fulfillment_fee")).alias("unit_fees"),
-    )
-    w = weekly.join(unit, "seller_id", "left").select(
-        "*", *P.ad_kpi_columns(), ratio("ad_spend", "sales").alias("tacos")
-    )
-    out = P.period_profit(w, F.col("unit_cost"), F.col("unit_fees"))
-    return out.select(
-        "seller_id", "week_start", F.date_add("week_start", 6).alias("week_end"), "impressions",
-        "clicks", "ad_orders", "ad_spend", "ad_sales", "orders", "sales", "sessions", "ctr", "cr",
-        "acos", "tacos", "payout", "profit", "payout_after_ads", "profit_after_ads",
-    )
+    """Weekly record of each product: ads, traffic, unit economics, profit and stock."""
+    ads = S.weekly_product_ads(_current_terms(spark, data_dir))
+    return P.product_weeks(ads, _business(spark, data_dir), PR.unit_figures(_products(spark, data_dir))).select(*PERIOD_COLUMNS)
 
 
 def weekly_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -716,6 +697,28 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy("report", F.col("sort_key").asc_nulls_last(), "seller_id", "asin", "item")
 
 
+# ---------------------------------------------------------------- budgets, words, suppliers, rank moves
+
+def campaign_budget_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the day's ad budgets each seller spent, and which campaigns ran into theirs."""
+    return C.budget_utilisation(_campaigns(spark, data_dir))
+
+
+def search_term_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad results per word that customers search with, to find words that cost money without selling."""
+    return S.word_results(_current_terms(spark, data_dir))
+
+
+def supplier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers' prices per component beside the cheapest one's."""
+    return PO.supplier_comparison(PO.order_rows(Tables(spark, data_dir).purchase_orders))
+
+
+def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked keywords that moved to another organic rank class since the snapshot before."""
+    return K.rank_changes(K.clean_tracker(Tables(spark, data_dir).keyword_tracker_rows, search_volume_min=-1))
+
+
 # ---------------------------------------------------------------- stream ingest over the stored tables
 
 def _streamed(spark: SparkSession, data_dir: str, table: str, columns: list[str]) -> DataFrame:

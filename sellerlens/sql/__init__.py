@@ -97,6 +97,10 @@ REPORTS = {
     "bom_shortages": "bom_shortages",
     "ledger_view": "ledger_view",
     "payout_entries": "payout_entries",
+    "campaign_budget_utilisation": "campaign_budget_utilisation",
+    "search_term_words": "search_term_words",
+    "supplier_comparison": "supplier_comparison",
+    "rank_changes": "rank_changes",
 }
 
 

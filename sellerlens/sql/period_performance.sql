@@ -1,85 +1,52 @@
-WITH c AS (
-  WITH parsed AS (
-    SELECT seller_id, campaign_name,
-           try_strptime(report_date, '%b %d, %Y')::DATE AS date,
-           try_strptime(campaign_start_date, '%b %d, %Y')::DATE AS start_date,
-           try_strptime(campaign_end_date, '%b %d, %Y')::DATE AS end_date,
-           portfolio_name, campaign_status, targeting_type,
-           TRY_CAST(replace(replace(trim(budget), '$', ''), ',', '') AS DECIMAL(18,2)) AS budget,
-           impressions, clicks,
-           TRY_CAST(replace(replace(trim(spend), '$', ''), ',', '') AS DECIMAL(18,2)) AS spend,
-           TRY_CAST(replace(replace(trim(cpc), '$', ''), ',', '') AS DECIMAL(18,2)) AS cpc,
-           orders_7d,
-           TRY_CAST(replace(replace(trim(sales_7d), '$', ''), ',', '') AS DECIMAL(18,2)) AS sales_7d,
-           TRY_CAST(replace(trim(ctr), '%', '') AS DOUBLE) AS ctr_pct,
-           TRY_CAST(replace(trim(acos), '%', '') AS DOUBLE) AS acos_pct,
-           gross_impressions, invalid_impressions, gross_clicks, invalid_clicks,
-           cpc AS cpc_text
-    FROM campaign_report_days
-  )
-  SELECT DISTINCT seller_id, campaign_name, date, start_date, end_date, portfolio_name, campaign_status,
-         targeting_type, budget, impressions, clicks, spend, cpc, orders_7d, sales_7d, ctr_pct, acos_pct,
-         gross_impressions, invalid_impressions, gross_clicks, invalid_clicks
-  FROM parsed
-  WHERE date IS NOT NULL AND budget IS NOT NULL AND spend IS NOT NULL AND sales_7d IS NOT NULL
-    AND (cpc_text IS NULL OR cpc IS NOT NULL)
-),
-b AS (
-  SELECT DISTINCT seller_id, asin, date, sales, units_ordered, total_order_items, sessions,
-         average_sales_per_order_item, average_selling_price, conversion_pct
-  FROM (
-    SELECT seller_id, asin,
-           try_strptime(report_date, '%m/%d/%Y')::DATE AS date,
-           TRY_CAST(replace(replace(trim(ordered_product_sales), '$', ''), ',', '') AS DECIMAL(18,2)) AS sales,
-           units_ordered, total_order_items, sessions_total AS sessions,
-           TRY_CAST(replace(replace(trim(average_sales_per_order_item), '$', ''), ',', '') AS DECIMAL(18,2)) AS average_sales_per_order_item,
-           TRY_CAST(replace(replace(trim(average_selling_price), '$', ''), ',', '') AS DECIMAL(18,2)) AS average_selling_price,
-           total_order_items * 100.0 / nullif(sessions_total, 0) AS conversion_pct
-    FROM business_report_days
-  )
-  WHERE date IS NOT NULL AND sales IS NOT NULL AND average_sales_per_order_item IS NOT NULL
-    AND average_selling_price IS NOT NULL
+WITH cur AS (
+  SELECT * FROM search_term_report
+  QUALIFY row_number() OVER (
+    PARTITION BY seller_id, report_start, campaign_name, targeting, customer_search_term
+    ORDER BY received_at DESC, clicks DESC, spend DESC, sales_7d DESC, impressions DESC,
+             orders_7d DESC, units_7d DESC, asin DESC, report_end DESC, match_type DESC, ad_group_name DESC, cpc DESC) = 1
 ),
 ads AS (
-  SELECT seller_id, date, sum(impressions)::BIGINT AS ad_impressions, sum(clicks)::BIGINT AS ad_clicks,
-         CAST(sum(spend) AS DECIMAL(18,2)) AS ad_spend, sum(orders_7d)::BIGINT AS ad_orders,
-         CAST(sum(sales_7d) AS DECIMAL(18,2)) AS ad_sales
-  FROM c GROUP BY seller_id, date
-),
-biz AS (
-  SELECT seller_id, date, CAST(sum(sales) AS DECIMAL(18,2)) AS sales, sum(units_ordered)::BIGINT AS units,
-         sum(total_order_items)::BIGINT AS order_items, sum(sessions)::BIGINT AS sessions
-  FROM b GROUP BY seller_id, date
-),
-perf AS (
-  SELECT biz.seller_id, biz.date, sales, units, order_items, sessions, ad_impressions, ad_clicks,
-         ad_spend, ad_orders, ad_sales
-  FROM biz JOIN ads ON biz.seller_id = ads.seller_id AND biz.date = ads.date
+  SELECT seller_id, asin, report_start AS week_start, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+         sum(units_7d)::BIGINT AS ad_orders, sum(spend) AS ad_spend, sum(sales_7d) AS ad_sales
+  FROM cur GROUP BY ALL
 ),
-w AS (
-  SELECT seller_id, date_trunc('week', date)::DATE AS week_start,
-         sum(ad_impressions)::BIGINT AS impressions, sum(ad_clicks)::BIGINT AS clicks,
-         sum(ad_orders)::BIGINT AS ad_orders, CAST(sum(ad_spend) AS DECIMAL(18,2)) AS ad_spend,
-         CAST(sum(ad_sales) AS DECIMAL(18,2)) AS ad_sales, sum(order_items)::BIGINT AS orders,
-         CAST(sum(sales) AS DECIMAL(18,2)) AS sales, sum(sessions)::BIGINT AS sessions
-  FROM perf GROUP BY 1, 2
+days AS (
+  SELECT DISTINCT seller_id, asin, try_strptime(report_date, '%m/%d/%Y')::DATE AS date,
+         TRY_CAST(replace(replace(trim(ordered_product_sales), '$', ''), ',', '') AS DECIMAL(18,2)) AS sales,
+         total_order_items, sessions_total
+  FROM business_report_days
 ),
-pr AS (
-  SELECT * FROM product_catalog QUALIFY row_number() OVER (PARTITION BY asin ORDER BY updated_at DESC) = 1
+weeks AS (
+  SELECT a.*, sum(total_order_items)::BIGINT AS orders, CAST(sum(sales) AS DECIMAL(18,2)) AS sales,
+         sum(coalesce(sessions_total, 0))::BIGINT AS sessions
+  FROM ads a JOIN days d ON a.seller_id = d.seller_id AND a.asin = d.asin AND d.date BETWEEN week_start AND week_start + 6
+  WHERE d.sales IS NOT NULL
+  GROUP BY ALL
 ),
 unit AS (
-  SELECT seller_id, avg(exw_cost + coalesce(package.cost, 0.0) + shipment_cost) AS unit_cost,
-         avg(fees.amazon_fee + fees.fulfillment_fee) AS unit_fees
-  FROM pr GROUP BY seller_id
+  SELECT *, unit_price - unit_fees - unit_cost AS theoretical_unit_profit
+  FROM (
+    SELECT asin, current_stock, price_before_discount * (1 - discount) - coalesce(rebate, 0.6) AS unit_price,
+           exw_cost AS unit_exw_cost, coalesce(package.cost, 0.0) AS unit_package_cost, shipment_cost AS unit_shipment_cost,
+           exw_cost + coalesce(package.cost, 0.0) + shipment_cost AS unit_cost, fees.amazon_fee + fees.fulfillment_fee AS unit_fees
+    FROM product_catalog QUALIFY row_number() OVER (PARTITION BY asin ORDER BY updated_at DESC) = 1)
+),
+w AS (
+  SELECT weeks.*, unit.* EXCLUDE (asin),
+         row_number() OVER p AS seq, (current_stock - sum(orders) OVER p)::BIGINT AS current_units,
+         sales::DOUBLE - orders * unit_fees AS payout, sales::DOUBLE - orders * (unit_fees + unit_cost) AS profit,
+         CASE WHEN orders = 0 THEN 0 * ad_spend / nullif(sessions, 0) ELSE ad_spend / nullif(sessions, 0) * sessions / orders END AS cost_of_conversion
+  FROM weeks LEFT JOIN unit ON weeks.asin = unit.asin
+  WINDOW p AS (PARTITION BY seller_id, weeks.asin ORDER BY week_start)
 )
-SELECT w.seller_id, week_start, week_start + 6 AS week_end, impressions, clicks, ad_orders, ad_spend, ad_sales,
-       orders, sales, sessions,
-       clicks::DOUBLE / nullif(impressions, 0) AS ctr,
-       ad_orders::DOUBLE / nullif(clicks, 0) AS cr,
-       ad_spend::DOUBLE / nullif(ad_sales::DOUBLE, 0) AS acos,
-       ad_spend::DOUBLE / nullif(sales::DOUBLE, 0) AS tacos,
-       sales::DOUBLE - orders * unit_fees AS payout,
-       sales::DOUBLE - orders * unit_fees - orders * unit_cost AS profit,
-       sales::DOUBLE - orders * unit_fees - ad_spend::DOUBLE AS payout_after_ads,
-       sales::DOUBLE - orders * unit_fees - orders * unit_cost - ad_spend::DOUBLE AS profit_after_ads
-FROM w LEFT JOIN unit ON w.seller_id = unit.seller_id
+SELECT seller_id, asin, week_start, week_start + 6 AS week_end, seq, impressions, clicks, ad_orders, ad_spend, ad_sales, orders, sales, sessions,
+       clicks / nullif(impressions, 0) AS ctr, ad_spend / nullif(clicks, 0) AS cpc, ad_orders / nullif(clicks, 0) AS cr,
+       ad_spend / nullif(ad_sales, 0) AS acos, ad_sales / nullif(sales::DOUBLE, 0) AS ad_sales_share, cost_of_conversion,
+       ad_spend / nullif(sales::DOUBLE, 0) AS tacos, current_units, unit_price, unit_exw_cost, unit_package_cost, unit_shipment_cost,
+       unit_cost, unit_fees, theoretical_unit_profit, theoretical_unit_profit / nullif(unit_price, 0) AS theoretical_margin,
+       payout, payout - ad_spend AS payout_after_ads, profit, profit - ad_spend AS profit_after_ads,
+       CASE WHEN orders = 0 THEN 0 * unit_cost ELSE profit / orders END AS unit_profit,
+       CASE WHEN orders = 0 THEN 0 * unit_cost ELSE profit / orders END - cost_of_conversion AS unit_profit_after_ads,
+       CASE WHEN sales = 0 THEN 0 * unit_cost ELSE profit / sales::DOUBLE END AS margin,
+       CASE WHEN sales = 0 THEN 0 * unit_cost ELSE (profit - ad_spend) / sales::DOUBLE END AS margin_after_ads
+FROM w

@@ -53,8 +53,8 @@ def test_period_history_never_adds_a_week_twice(spark, data_root, tmp_path):
     jobs.period_performance_run(spark, data, hist)
     jobs.period_performance_run(spark, data, hist)
     stored = read_current(spark, hist)
-    assert stored.count() == stored.select("seller_id", "week_start").distinct().count()
-    seqs = stored.groupBy("seller_id").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"))
+    assert stored.count() == stored.select("seller_id", "asin", "week_start").distinct().count()
+    seqs = stored.groupBy("seller_id", "asin").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n"))
     assert seqs.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
 
 

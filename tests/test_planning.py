@@ -1,6 +1,7 @@
 """Forecast, period history, competitor lists and display order checked
 against brute-force versions computed with pandas on the same rows."""
 
+import csv
 import datetime as dt
 
 import pandas as pd
@@ -54,28 +55,30 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, data_root):
     assert err["m"] < err["z"]
 
 
-def test_append_period_numbers_after_history(spark):
-    recs = spark.createDataFrame(
-        [("S", dt.date(2025, 7, 7), 1.0), ("S", dt.date(2025, 7, 14), 2.0), ("T", dt.date(2025, 7, 7), 3.0)],
-        "seller_id string, week_start date, profit double",
-    )
-    first = P.append_period(None, recs)
-    again = P.append_period(first, recs)
-    got = sorted((r["seller_id"], r["seq"], r["week_start"]) for r in again.collect())
-    assert [g[:2] for g in got] == [("S", 1), ("S", 2), ("S", 3), ("S", 4), ("T", 1), ("T", 2)]
+def test_period_records_are_numbered_after_their_history(spark):
+    rows = [("S", "A", dt.date(2025, 7, 7)), ("S", "A", dt.date(2025, 7, 14)), ("S", "B", dt.date(2025, 7, 7))]
+    records = spark.createDataFrame(rows, "seller_id string, asin string, week_start date")
+    first = P.numbered_after(None, records)
+    again = P.numbered_after(first, records)
+    assert sorted((r.asin, r.seq) for r in first.collect()) == [("A", 1), ("A", 2), ("B", 1)]
+    assert sorted((r.asin, r.seq) for r in again.collect()) == [("A", 3), ("A", 4), ("B", 2)]
 
 
-def test_competitor_lists_count_product_codes(spark, sf001):
+def test_competitor_lists_count_their_products(spark, sf001):
     got = {r["list"]: r["products"] for r in Q.competitor_lists(spark, sf001).collect()}
-    raw = spark.read.parquet(f"{sf001}/search_term_report.parquet").toPandas()
-    t = raw.customer_search_term.str.strip()
-    codes = raw[t.str.fullmatch(r"[bB]0[0-9A-Za-z]{8}")].assign(code=t.str.upper())
-    want = codes.groupby("seller_id").code.nunique().to_dict()
-    assert got == want
+    raw = spark.read.parquet(f"{sf001}/competitor_list_lines.parquet").toPandas()
+    raw = raw[raw.line_number > 1].drop_duplicates()
+    codes = raw.assign(code=raw.line.map(lambda line: next(csv.reader([line]))[0].strip().upper()))
+    want = codes[codes.code != ""].groupby(["seller_id", "file_name"]).code.nunique()
+    assert got == {f"{seller}/{name.removesuffix('.csv')}": n for (seller, name), n in want.items()}
 
 
-def test_ranked_report_is_in_display_order(spark, sf001):
-    rows = Q.ranked_report(spark, sf001).collect()
-    assert {r["report"] for r in rows} == set(D.ORDERINGS)
-    keys = [(r["report"], float("inf") if r["sort_key"] is None else r["sort_key"]) for r in rows]
-    assert keys == sorted(keys)
+def test_top_search_terms_keep_every_record(spark, sf001):
+    got = Q.scan_top_search_terms(spark, sf001).collect()
+    raw = spark.read.parquet(f"{sf001}/top_search_term_lines.parquet").toPandas().drop_duplicates()
+    want = []
+    for name, lines in raw.sort_values("line_number").groupby("file_name"):
+        header, *rows = csv.reader(lines.line[1:])
+        want += [(name, row[header.index("Search Term")], row[header.index("Search Frequency Rank")]) for row in rows]
+    assert sorted((r.source_file, r["Search Term"] or "", r["Search Frequency Rank"]) for r in got) == sorted(want)
+    assert all(r.metadata["Reporting Range"] == "Weekly" for r in got)

@@ -32,7 +32,7 @@ KEYS = {
     "landed_unit_cost": ["order_name"],
     "flatten_purchase_orders": ["order_name", "supplier", "component"],
     "period_inputs": ["seller_id", "week_start"],
-    "period_performance": ["seller_id", "week_start"],
+    "period_performance": ["seller_id", "asin", "week_start"],
     "weekly_chunks": ["seller_id", "chunk"],
     "rank_keyword_ideas": ["seller_id", "export_date", "rank"],
     "margin_scenarios": ["asin", "daily", "tacos"],
