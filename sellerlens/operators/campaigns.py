@@ -8,6 +8,8 @@ works on the parsed, deduplicated table from ``clean_campaign_report``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,13 @@ def parse_campaign_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_campaign_report(raw: DataFrame) -> DataFrame:
-    """Parsed rows that parse, one per seller, campaign and day (re-uploads are copies)."""
-    parsed = parse_campaign_report(raw).where("parse_ok").select(*CLEAN_CAMPAIGN_COLUMNS)
+def clean_campaign_report(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Parsed rows that parse, one per seller, campaign and day (re-uploads are copies).
+
+    With ``columns`` only these and the key are kept, and only they are shuffled.
+    """
+    kept = CLEAN_CAMPAIGN_COLUMNS if columns is None else list(dict.fromkeys([*CAMPAIGN_KEY, *columns]))
+    parsed = parse_campaign_report(raw).where("parse_ok").select(*kept)
     return one_per_key(parsed, CAMPAIGN_KEY)
 
 

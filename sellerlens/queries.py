@@ -34,8 +34,11 @@ QUERY_EXAMPLE = "Magnetic Soap Dispenser"
 
 # ---------------------------------------------------------------- campaigns
 
-def _campaigns(spark, data_dir):
-    return C.clean_campaign_report(Tables(spark, data_dir).campaign_report_days)
+AD_TOTALS = ["budget", "impressions", "clicks", "spend", "orders_7d", "sales_7d"]
+
+
+def _campaigns(spark, data_dir, columns=AD_TOTALS):
+    return C.clean_campaign_report(Tables(spark, data_dir).campaign_report_days, columns)
 
 
 def _business(spark, data_dir):
@@ -44,7 +47,7 @@ def _business(spark, data_dir):
 
 def campaign_report_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, deduplicated daily campaign rows (the batch form of the streaming ingest)."""
-    return _campaigns(spark, data_dir)
+    return _campaigns(spark, data_dir, None)
 
 
 def daily_ad_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +55,19 @@ def daily_ad_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.traffic_validity(_campaigns(spark, data_dir))
+    return C.traffic_validity(_campaigns(spark, data_dir, ["impressions", "clicks", "gross_impressions", "invalid_impressions", "gross_clicks", "invalid_clicks"]))
 
 
 def campaign_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.campaign_daily_rollup(_campaigns(spark, data_dir))
+    return C.campaign_daily_rollup(_campaigns(spark, data_dir, ["portfolio_name", "impressions", "clicks", "cpc"]))
 
 
 def portfolio_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.portfolio_daily_rollup(_campaigns(spark, data_dir))
+    return C.portfolio_daily_rollup(_campaigns(spark, data_dir, ["portfolio_name", "cpc", *AD_TOTALS]))
 
 
 def active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.active_campaigns(_campaigns(spark, data_dir))
+    return C.active_campaigns(_campaigns(spark, data_dir, ["campaign_status"]))
 
 
 def campaign_kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("units_ordered").alias("units"),
         F.sum("sessions").alias("sessions"),
     ).withColumn("report", F.lit("business"))
-    ads = _campaigns(spark, data_dir).groupBy("seller_id").agg(
+    ads = _campaigns(spark, data_dir, ["sales_7d"]).groupBy("seller_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum("sales_7d").cast("decimal(18,2)").alias("sales"),
@@ -94,7 +97,7 @@ def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: distinct portfolios, report dates, report rows, keywords, snapshot dates, snapshots."""
     t = Tables(spark, data_dir)
-    camp = _campaigns(spark, data_dir).groupBy("seller_id").agg(
+    camp = _campaigns(spark, data_dir, ["portfolio_name"]).groupBy("seller_id").agg(
         F.count_distinct("portfolio_name").alias("portfolios"),
         F.count_distinct("date").alias("report_dates"),
         F.count(F.lit(1)).alias("report_rows"),
@@ -701,7 +704,7 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_budget_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the day's ad budgets each seller spent, and which campaigns ran into theirs."""
-    return C.budget_utilisation(_campaigns(spark, data_dir))
+    return C.budget_utilisation(_campaigns(spark, data_dir, ["budget", "spend"]))
 
 
 def search_term_words(spark: SparkSession, data_dir: str) -> DataFrame:

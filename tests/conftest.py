@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", checkpoints)
         s.sparkContext.setCheckpointDir(checkpoints)
     yield s
     s.stop()

@@ -10,7 +10,7 @@ from sellerlens import queries as Q
 
 REPORTS = sorted(
     n for n, f in inspect.getmembers(Q, inspect.isfunction)
-    if not n.startswith("_") and list(inspect.signature(f).parameters) == ["spark", "data_dir"]
+    if not n.startswith("_") and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
 )
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "SinglePartition", "FlatMapGroupsInPandas", "MapInPandas")
@@ -31,6 +31,12 @@ def test_search_term_scan_reads_only_needed_columns(spark, data_root):
     assert scans and all("portfolio_name" not in s and "conversion_rate_7d" not in s for s in scans)
 
 
+def test_campaign_reports_shuffle_only_their_columns(spark, data_root):
+    plan = Q.traffic_validity(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
+    assert "gross_clicks" in keys and "portfolio_name" not in keys and "sales_7d" not in keys
+
+
 def test_range_filter_reaches_the_scan(spark, data_root):
     df = Q.bid_optimization(spark, str(data_root / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
