@@ -15,19 +15,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 SPACE = "▁"
+#: A text is cut before its spaces; no piece goes on after them.
+RUN = re.compile(" +[^ ]*")
 #: Longer words are encoded where they stand, by the model's own code: a word's borders must fit one long.
 LONGEST = 60
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 
 
 class Vocabulary:
@@ -45,6 +46,7 @@ class Vocabulary:
         self.merges = all(score == round(score) for _, _, score in self.rows)
         mixed = "".join({c for piece, _, _ in self.rows if re.search(r"\w[^\w▁]|[^\w▁]\w", piece) for c in piece if re.match(r"\w", c)})
         word = f"[^\\W{re.escape(mixed)}]"
+        self.plain = not any(c.isalpha() for c in mixed)
         self.word = re.compile(f"{SPACE}*{word}+|{SPACE}*(?:(?!{word})[^{SPACE}])+|{SPACE}+")
         if crossing := [piece for piece, _, _ in self.rows if not self.word.fullmatch(piece)]:
             raise ValueError(f"pieces of this model span words: {crossing[:5]}")
@@ -52,20 +54,27 @@ class Vocabulary:
     def model(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.proto)
 
-    def words(self, text: str) -> list[str]:
-        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    def words(self, run: str) -> list[str]:
+        if self.plain and run[1:].isalpha():
+            return [SPACE + run[1:]]
+        return self.word.findall(run.replace(" ", SPACE))
+
+
+def runs(text: str | None) -> list[str]:
+    return RUN.findall(" " + text) if text else []
 
 
 def pack(documents: DataFrame) -> DataFrame:
     """``pack, rows``: the documents as compressed Arrow tables of about PACK_BYTES."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             size = max(1, batch.num_rows * PACK_BYTES // max(1, batch.nbytes))
             for first in range(0, batch.num_rows, size):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
                     out.write_batch(batch.slice(first, size))
                 yield pa.record_batch([pa.array([number], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["pack", "rows"])
                 number += 1
@@ -73,14 +82,26 @@ def pack(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(compress, "pack long, rows binary")
 
 
+def int_lists(column: pa.ChunkedArray) -> Iterator[bytes]:
+    """Each list of integers as its bytes."""
+    for lists in column.chunks:
+        values, ends = lists.values.to_numpy(zero_copy_only=False).astype(np.int32).tobytes(), (4 * lists.offsets.to_numpy()).tolist()
+        yield from (values[i:j] for i, j in zip(ends, ends[1:]))
+
+
 def unpacked(packs: pa.Table) -> Iterator[pa.Table]:
     for rows in packs["rows"]:
         yield pa.ipc.open_stream(rows.as_buffer()).read_all()
 
 
 def lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word, edges``: the pieces in each word, and its characters that are none, with score, place and id."""
+    """``word, edges``: the pieces in each word, and its characters that are none.
+
+    An edge has its cost, start, size and id; ``ends`` and ``inner`` are bit
+    masks of the borders at its ends and within it.
+    """
     pieces = words.sparkSession.createDataFrame(vocabulary.rows, "piece string, id int, score double")
+    edge = "struct(-coalesce(score, -1e9D) as cost, start, size, id, shiftleft(1L, start) | shiftleft(1L, start + size) as ends, shiftleft(1L, start + size) - shiftleft(1L, start + 1) as inner)"
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(vocabulary.longest), F.char_length("word") - F.col("start")))))
@@ -88,40 +109,40 @@ def lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .join(F.broadcast(pieces), "piece", "left")
         .where("id is not null or size = 1")
         .groupBy("word")
-        .agg(F.collect_list(F.struct((-F.coalesce("score", F.lit(-1e9))).alias("cost"), "start", "size", "id")).alias("edges"))
+        .agg(F.sort_array(F.collect_list(F.expr(edge))).alias("edges"))
     )
 
 
-def merged_path(edges: Column, size: Column) -> Column:
-    """The word's pieces after all merges; borders that still stand are the bits of a long."""
-    bit = lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n)
-    ends = lambda e: bit(e["start"]).bitwiseOR(bit(e["start"] + e["size"]))
-    inner = lambda e: bit(e["start"] + e["size"]) - bit(e["start"] + 1)
-    merge = lambda open_, e: F.when((open_.bitwiseAND(ends(e)) == ends(e)) & (F.bit_count(open_.bitwiseAND(inner(e))) == 1), open_.bitwiseAND(F.bitwise_not(inner(e)))).otherwise(open_)
-    borders = F.aggregate(F.filter(F.array_sort(edges), lambda e: e["size"] > 1), bit(size + 1) - 1, merge)
-    stands = lambda open_: F.filter(edges, lambda e: (open_.bitwiseAND(ends(e)) == ends(e)) & (open_.bitwiseAND(inner(e)) == 0))
-    return F.element_at(F.transform(F.array(borders), stands), 1)
+def merged_path(edges: Column) -> Column:
+    """The word's pieces after all merges; borders that still stand are the bits of a long.
+
+    An edge is a merge if both its ends and just one border within it stand.
+    """
+    stands = lambda borders, e: borders.bitwiseAND(e["ends"]) == e["ends"]
+    merge = lambda borders, e: F.when((F.bit_count(borders.bitwiseAND(e["inner"])) == 1) & stands(borders, e), borders.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(borders)
+    borders = F.aggregate(edges, F.expr("shiftleft(1L, char_length(word) + 1) - 1"), merge)
+    path = lambda borders: F.filter(edges, lambda e: (borders.bitwiseAND(e["inner"]) == 0) & stands(borders, e))
+    return F.element_at(F.transform(F.array(borders), path), 1)
 
 
-def viterbi_path(edges: Column, size: Column) -> Column:
+def viterbi_path(edges: Column) -> Column:
     """The word's pieces on the path of least cost; of equal paths the one found first."""
-    kind = "array<struct<cost: double, path: array<struct<cost: double, start: int, size: int, id: int>>>>"
-    start = F.transform(F.sequence(F.lit(0), size), lambda i: F.struct(F.when(i == 0, 0.0).otherwise(float("inf")).alias("cost"), F.array().alias("path"))).cast(kind)
+    kind = "array<struct<cost: double, path: array<struct<cost: double, start: int, size: int, id: int, ends: long, inner: long>>>>"
+    start = F.transform(F.sequence(F.lit(0), F.char_length("word")), lambda i: F.struct(F.when(i == 0, 0.0).otherwise(float("inf")).alias("cost"), F.array().alias("path"))).cast(kind)
 
     def step(best: Column, e: Column) -> Column:
         cost = F.get(best, e["start"])["cost"] + e["cost"]
         longer = F.struct(cost.alias("cost"), F.array_append(F.get(best, e["start"])["path"], e).alias("path"))
         return F.transform(best, lambda old, i: F.when((i == e["start"] + e["size"]) & (cost < old["cost"]), longer).otherwise(old))
 
-    by_start = F.transform(F.array_sort(F.transform(edges, lambda e: F.struct(e["start"], e["size"], e.alias("edge")))), lambda x: x["edge"])
+    by_start = F.transform(F.sort_array(F.transform(edges, lambda e: F.struct(e["start"], e["size"], e.alias("edge")))), lambda x: x["edge"])
     return F.aggregate(by_start, start, step, lambda best: F.element_at(best, -1)["path"])
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``word, ids`` for each distinct ``word``; characters without a piece become their bytes' pieces."""
-    size = F.char_length("word")
-    path = (merged_path if vocabulary.merges else viterbi_path)(F.col("edges"), size)
-    ordered = F.array_sort(F.transform(path, lambda e: F.struct(e["start"], e["id"])))
+    path = (merged_path if vocabulary.merges else viterbi_path)(F.col("edges"))
+    ordered = F.sort_array(F.transform(path, lambda e: F.struct(e["start"], e["id"])))
 
     def ids(e: Column) -> Column:
         if vocabulary.first_byte is None:
@@ -144,46 +165,54 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     vocabulary = Vocabulary(model_file)
     packs = pack(documents).repartition("pack")
 
-    def ask(key: tuple, table: pa.Table) -> pa.Table:
+    def distinct(packs: pa.Table) -> tuple[set[str], list[str]]:
+        """The distinct runs of a pack, and their distinct words to ask for, in order."""
         found: set[str] = set()
-        for rows in unpacked(table):
-            for text in rows["text"].to_pylist():
-                found.update(vocabulary.words(text))
-        words = sorted(w for w in found if len(w) <= LONGEST)
-        return pa.table({"pack": pa.array([key[0].as_py()] * len(words), pa.int64()), "word": pa.array(words, pa.string())})
+        for rows in unpacked(packs):
+            for text in rows["text"]:
+                found.update(runs(text.as_py()))
+        return found, sorted({w for run in found for w in vocabulary.words(run) if len(w) <= LONGEST})
+
+    def ask(key: tuple, packs: pa.Table) -> pa.Table:
+        _, asked = distinct(packs)
+        return pa.table({"pack": pa.array([key[0].as_py()] * len(asked), pa.int64()), "n": pa.array(range(len(asked)), pa.int32()), "word": pa.array(asked, pa.string())})
 
     def answer(packs: pa.Table, answers: pa.Table) -> pa.Table:
-        known = dict(zip(answers["word"].to_pylist(), answers["ids"].to_pylist()))
+        found, asked = distinct(packs)
         model = vocabulary.model()
         before = len(model.encode("\n"))
-
-        def look_up(text: str) -> list[int]:
-            words = vocabulary.words(text)
-            for word in words:
-                if word not in known:
-                    known[word] = model.encode("\n" + word)[before:]
-            return list(chain.from_iterable(map(known.__getitem__, words)))
-
-        done = [rows.append_column("pieces", pa.array([look_up(text or "") for text in rows["text"].to_pylist()], pa.list_(pa.int32()))) for rows in unpacked(packs)]
+        known = {asked[n]: ids for n, ids in zip(answers["n"].to_pylist(), int_lists(answers["ids"]))}
+        del asked, answers
+
+        def ids_of(word: str) -> bytes:
+            return known[word] if word in known else np.array(model.encode("\n" + word)[before:], np.int32).tobytes()
+
+        encoded = {run: b"".join([ids_of(w) for w in vocabulary.words(run)]) for run in found}
+        del found, known
+        done = []
+        for rows in unpacked(packs):
+            ids = [b"".join([encoded[run] for run in runs(text.as_py())]) for text in rows["text"]]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            done.append(rows.append_column("pieces", lists))
         return pa.concat_tables(done)
 
-    asked = packs.groupBy("pack").applyInArrow(ask, "pack long, word string").repartition("word")
-    encoded = encode_words(asked.select("word").distinct(), vocabulary)
-    answers = asked.join(encoded, "word").select("pack", "word", "ids")
+    asked = packs.groupBy("pack").applyInArrow(ask, "pack long, n int, word string").repartition("word")
+    words = asked.groupBy("word").agg(F.min("pack").alias("first_pack"), F.min("n").alias("first_n"))  # all columns, so that both uses share one shuffle
+    encoded = encode_words(words.where("first_pack is not null and first_n is not null").select("word"), vocabulary)
+    answers = asked.join(encoded, "word").select("pack", "n", "ids")
     schema = StructType([*documents.schema.fields, StructField("pieces", ArrayType(IntegerType()))])
     return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(answer, schema)
 
 
 def decode(documents: DataFrame, model_file: str, column: str = "decoded") -> DataFrame:
-    """``documents`` with the text of ``pieces``, in a column of the given name (replaced if there)."""
-    documents = documents.drop(column)
-    vocabulary = Vocabulary(model_file)
-    parts = {i: piece.replace(SPACE, " ").encode() for piece, i, _ in vocabulary.rows}
-    parts |= {vocabulary.first_byte + b: bytes([b]) for b in range(256)} if vocabulary.first_byte is not None else {}
+    """``documents`` with the text of ``pieces``, in a column of the given name (replaced if there).
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b"".join([parts.get(i, b"") for i in ids or []])[1:].decode(errors="replace") for ids in batch.column("pieces").to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, column])
-
-    return documents.mapInArrow(join, StructType([*documents.schema.fields, StructField(column, StringType())]))
+    Pieces are put together as hexadecimal bytes, since a character can be spread over several of them.
+    """
+    vocabulary = Vocabulary(model_file)
+    codes = {i: piece.replace(SPACE, " ").encode().hex() for piece, i, _ in vocabulary.rows}
+    codes |= {vocabulary.first_byte + b: f"{b:02x}" for b in range(256)} if vocabulary.first_byte is not None else {}
+    table = F.split(F.lit(",".join(codes.get(i, "") for i in range(max(codes) + 1))), ",")
+    joined = F.array_join(F.transform(F.coalesce("pieces", F.array().cast("array<int>")), lambda i: F.get(table, i)), "")
+    return documents.withColumn(column, F.decode(F.unhex(F.substring(joined, F.lit(3), F.length(joined))), "UTF-8"))
