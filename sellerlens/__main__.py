@@ -19,7 +19,7 @@ def _reports() -> dict:
     return {
         name: fn
         for name, fn in inspect.getmembers(queries, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
