@@ -5,6 +5,9 @@ addresses and dates are found by patterns and validated.  Each is replaced by
 another value of the same format: a keyed Feistel network permutes all values
 of a format among themselves.  Equal values get equal pseudonyms in every
 document, different values different ones, and the key takes them back.
+
+Not found are phone numbers without plus sign, brackets or separators, and
+dates with one-digit or written-out months or days.
 """
 
 from __future__ import annotations
@@ -15,18 +18,21 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Formats in the order in which they are tried.
 FORMATS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"[._%+-]*+[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)",
-    "date": r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[./](?:0[1-9]|1[0-2])[./]\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\d{3}[.-]\d{3}[.-]\d{4}",
+    "date": r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:(?:0[1-9]|[12]\d|3[01])[./-](?:0[1-9]|1[0-2])|(?:0[1-9]|1[0-2])[./-](?:1[3-9]|2\d|3[01]))[./-]\d{4}",
+    "phone": r"(?:(?:\+\d{1,3}|1)[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "card": r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,16}",
+    "card": r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|\d{13,16}",
 }
-#: Every format at once, apart from letters, digits and numbers that go on.
-ANY = r"(?<![\w.+-])(?:" + "|".join(FORMATS.values()) + r")(?![\w@]|[-./]\d)"
+NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
+#: Every format at once, apart from letters, digits and numbers that go on.  An e-mail address takes the marks before it along, or follows another one.
+ANY = rf"(?:\G|(?<![\w.%+-])){FORMATS['email']}(?![A-Za-z0-9@])|(?<![\w.+-])(?:{NUMBERS})(?![\w@]|[-./]\d)"
 ROUNDS = 8
 #: Days in 400 years, after which the calendar repeats, as a product of two halves.
 HIGH, LOW = 189, 773
+#: Steps to a day past the 12th; two of five days are none, so the chance to need more is below 1e-25.
+STEPS = 64
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -112,28 +118,52 @@ def address(number: Column, key: str, back: bool) -> Column:
     return let(permute_number(value, 1 << 16, 1 << 16, key + "ip", back), lambda v: F.concat_ws(".", *(F.shiftright(v, s).bitwiseAND(F.lit(255)).cast("string") for s in (24, 16, 8, 0))))
 
 
+def past_the_12th(number: Column, step: Callable[[Column], Column]) -> Column:
+    """The first day after ``number`` in the order of ``step`` that is past the 12th of its month."""
+    late = lambda n: F.dayofmonth(F.date_add(F.lit("1600-01-01").cast("date"), n.cast("int"))) > 12
+    return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), step(number), lambda n, _: F.when(late(n), n).otherwise(step(n)))
+
+
 def date(text: Column, key: str, back: bool) -> Column:
-    """Another day of the same 400 years in the same notation; null if the calendar has no such day."""
+    """Another day of the same 400 years in the same notation; null if the calendar has no such day.
+
+    Dates are read day first where that is possible.  Month-first ones become
+    others that can only be read month first, so that the key takes them back.
+    """
     iso = char_at(text, F.lit(5)) == "-"
-    day = F.when(iso, F.try_to_date(text, "yyyy-MM-dd")).otherwise(F.try_to_date(F.translate(text, "./", "--"), "dd-MM-yyyy"))
+    month_first = F.substring(text, F.lit(4), F.lit(2)) > "12"
+    dashed = F.translate(text, "./", "--")
+    day = F.when(iso, F.try_to_date(text, "yyyy-MM-dd")).when(month_first, F.try_to_date(dashed, "MM-dd-yyyy")).otherwise(F.try_to_date(dashed, "dd-MM-yyyy"))
     number = F.datediff(day, F.lit("1600-01-01").cast("date"))
     cycle = F.floor(number / (HIGH * LOW)) * HIGH * LOW
-    moved = let(permute_number(F.pmod(number, F.lit(HIGH * LOW)), HIGH, LOW, key + "date", back), lambda n: F.date_add(F.lit("1600-01-01").cast("date"), (n + cycle).cast("int")))
-    mark = char_at(text, F.lit(3))
-    return F.when(day.isNotNull(), let(moved, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(F.replace(F.date_format(d, "dd-MM-yyyy"), F.lit("-"), mark))))
+    step = lambda n: permute_number(n, HIGH, LOW, key + "date", back)
+    within = F.pmod(number, F.lit(HIGH * LOW))
+    moved = let(F.when(~iso & month_first, past_the_12th(within, step)).otherwise(step(within)), lambda n: F.date_add(F.lit("1600-01-01").cast("date"), (n + cycle).cast("int")))
+
+    def written(d: Column) -> Column:
+        first, second = (F.when(month_first, F.date_format(d, a)).otherwise(F.date_format(d, b)) for a, b in (("MM", "dd"), ("dd", "MM")))
+        return F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(F.concat(first, char_at(text, F.lit(3)), second, char_at(text, F.lit(6)), F.date_format(d, "yyyy")))
+
+    return F.when(day.isNotNull(), let(moved, written))
+
+
+def phone(number: Column, key: str, back: bool) -> Column:
+    """Another number with the same marks; a 1 dialled before the area code stays."""
+    dialled = F.regexp_extract(number, r"^1(?:[ .-]|(?=\())", 0)
+    return F.concat(dialled, permute_text(F.substring(number, F.length(dialled) + 1, F.length(number)), key + "phone", back))
 
 
 def email(text: Column, key: str, back: bool) -> Column:
-    """Another name at the same domain."""
-    at = F.instr(text, "@")
-    return F.concat(permute_text(F.substring(text, F.lit(1), at - 1), key + "email", back), F.substring(text, at, F.length(text)))
+    """Another name at the same domain; marks before the name stay."""
+    marks = F.regexp_extract(text, "^[._%+-]*", 0)
+    start, at = F.length(marks) + 1, F.instr(text, "@")
+    return F.concat(marks, permute_text(F.substring(text, start, at - start), key + "email", back), F.substring(text, at, F.length(text)))
 
 
 def pseudonym(found: Column, key: str, back: bool) -> Column:
     is_a = lambda kind: found.rlike(f"^(?:{FORMATS[kind]})$")
-    plain = lambda kind: permute_text(found, key + kind, back)
     new = F.when(is_a("email"), email(found, key, back)).when(is_a("ip"), address(found, key, back)).when(is_a("date"), date(found, key, back))
-    return F.coalesce(new.when(is_a("phone"), plain("phone")).when(is_a("ssn"), plain("ssn")).when(is_a("card"), card(found, key, back)), found)
+    return F.coalesce(new.when(is_a("phone"), phone(found, key, back)).when(is_a("ssn"), permute_text(found, key + "ssn", back)).when(is_a("card"), card(found, key, back)), found)
 
 
 def replace_personal_data(documents: DataFrame, key: str, back: bool = False) -> DataFrame:

@@ -47,6 +47,45 @@ def test_the_key_takes_pseudonyms_back(replaced):
     assert {r.doc_id: r.text for r in replace_personal_data(replaced, "other", back=True).collect()} != TEXTS
 
 
+# Made up for the test, like the texts above.
+FORMS = {
+    "555 123 4567": r"\d{3} \d{3} \d{4}",
+    "1-555-123-4567": r"1-\d{3}-\d{3}-\d{4}",
+    "1 (555) 123-4567": r"1 \(\d{3}\) \d{3}-\d{4}",
+    "1(555) 123-4567": r"1\(\d{3}\) \d{3}-\d{4}",
+    "3782 822463 10005": r"\d{4} \d{6} \d{5}",
+    "3782-822463-10005": r"\d{4}-\d{6}-\d{5}",
+    "03/25/2021": r"(0\d|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}",
+    "12.31.1999": r"(0\d|1[0-2])\.(1[3-9]|2\d|3[01])\.\d{4}",
+    "25-03-2021": r"\d\d-(0\d|1[0-2])-\d{4}",
+    "_jo@mail.example_": r"_[a-z]{2}@mail\.example_",
+    "-jo@mail.example": r"-[a-z]{2}@mail\.example",
+    "...jo@mail.example": r"\.\.\.[a-z]{2}@mail\.example",
+    "jo@mail.example/2": r"[a-z]{2}@mail\.example/2",
+}
+
+
+def test_other_common_forms(spark):
+    texts = dict(enumerate([f"see {form}, or" for form in FORMS]))
+    texts |= {20: "02/30/2021 and 3782 822463 10006", 21: "jo@mail.example_jo@mail.example-jo@mail.example", 22: "_" * 50_000 + "a-" * 50_000}
+    new = replace_personal_data(documents(spark, texts), "key").checkpoint()
+    got = {r.doc_id: r for r in new.collect()}
+    for i, (form, pattern) in enumerate(FORMS.items()):
+        assert got[i].n_replaced == 1 and form not in got[i].text and re.fullmatch(f"see {pattern}, or", got[i].text), form
+    assert luhn(got[4].text) and luhn(got[5].text)
+    names = {got[i].text.split("@")[0][-2:] for i in (9, 10, 11, 12)} | set(re.findall(r"([a-z]{2})@", got[21].text))
+    assert len(names) == 1 and got[21].n_replaced == 3
+    assert got[20].text == texts[20] and got[22].text == texts[22]
+    assert {r.doc_id: r.text for r in replace_personal_data(new, "key", back=True).collect()} == texts
+
+
+def test_month_first_dates_are_permuted(spark):
+    days = [f"{m:02}/{d:02}/{y}" for y in range(1990, 2030) for m in range(1, 13) for d in range(13, 29)]
+    new = replace_personal_data(documents(spark, dict(enumerate(days))), "key").checkpoint()
+    assert len({r.text for r in new.collect()}) == len(days)
+    assert {r.doc_id: r.text for r in replace_personal_data(new, "key", back=True).collect()} == dict(enumerate(days))
+
+
 def test_numbers_are_permuted(spark):
     from pyspark.sql import functions as F
 
