@@ -1,9 +1,10 @@
 """URL filters: rules for hosts and paths, and a host's standing in the link graph.
 
 A rule decides the pages it fits.  For other pages the host decides: trust
-spreads from hosts with allowed pages along links, distrust from hosts with
-blocked pages against the direction of links (who links to them?), both as a
-personalised PageRank.
+spreads from hosts with allowed pages along links, as a personalised PageRank.
+Distrust spreads from hosts with blocked pages against the direction of links:
+a host takes on the distrust of those it links to, weighed by its own links, so
+it doesn't matter how many others link there.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ def fitting_rule(host: Column, path: Column, rules: Rules) -> Column:
 def spread(edges: DataFrame, seeds: DataFrame, restart: float, rounds: int, tolerance: float) -> DataFrame:
     """``host, rank`` of a PageRank that starts again at ``seeds(host, seed)`` with chance ``restart``.
 
-    ``edges(host, target, share)`` say what share of its rank a host passes
-    on.  Ranks are not scaled to a sum of 1: a host with seed 1 and no links
+    ``edges(host, target, share)`` say what share of a host's rank the target
+    gets.  Ranks are not scaled to a sum of 1: a host with seed 1 and no links
     has rank ``restart``, however many hosts there are.
     """
     start = seeds.select("host", (F.col("seed") * restart).alias("rank"))
@@ -58,10 +59,10 @@ def spread(edges: DataFrame, seeds: DataFrame, restart: float, rounds: int, tole
     return ranks
 
 
-def shares(links: DataFrame, source: str, target: str) -> DataFrame:
-    """Each host's links in one direction, as shares of its rank."""
-    totals = links.groupBy(F.col(source).alias("host")).agg(F.sum("n").alias("all"))
-    return links.select(F.col(source).alias("host"), F.col(target).alias("target"), "n").join(totals, "host").select("host", "target", (F.col("n") / F.col("all")).alias("share"))
+def shares(links: DataFrame) -> DataFrame:
+    """``host, target, share``: each host's links as shares of all its links."""
+    totals = links.groupBy("host").agg(F.sum("n").alias("all"))
+    return links.join(totals, "host").select("host", "target", (F.col("n") / F.col("all")).alias("share"))
 
 
 def judge_urls(pages: DataFrame, rules: Rules, restart: float = 0.15, threshold: float = 0.5, rounds: int = 30, tolerance: float = 1e-4) -> DataFrame:
@@ -90,8 +91,10 @@ def judge_urls(pages: DataFrame, rules: Rules, restart: float = 0.15, threshold:
         .agg(F.count("*").alias("n"))
         .checkpoint()
     )
-    trust = spread(shares(links, "host", "target"), seeds.select("host", F.col("allow").alias("seed")), restart, rounds, tolerance)
-    distrust = spread(shares(links, "target", "host"), seeds.select("host", F.col("block").alias("seed")), restart, rounds, tolerance)
+    forward = shares(links)
+    back = forward.select(F.col("target").alias("host"), F.col("host").alias("target"), "share")
+    trust = spread(forward, seeds.select("host", F.col("allow").alias("seed")), restart, rounds, tolerance)
+    distrust = spread(back, seeds.select("host", F.col("block").alias("seed")), restart, rounds, tolerance)
     standing = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full").fillna(0.0)
     blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= threshold * restart)
     return judged.join(standing, "host", "left").select(

@@ -34,6 +34,14 @@ def test_links_carry_trust_forward_and_distrust_back(spark):
     assert [got[i].verdict for i in range(6)] == ["allow", "allow", "block", "block", "block", "allow"]
 
 
+def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
+    farm = [(f"http://farm{i}.com/", "<a href=http://bad.net/>") for i in range(1000)]
+    mostly_good = "<a href=http://bad.net/>" + "".join(f"<a href=http://fine{i}.com/>" for i in range(9))
+    got = judged(spark, [*farm, ("http://bad.net/", None), ("http://blog.com/", mostly_good)])
+    assert {got[i].verdict for i in range(1000)} == {"block"}
+    assert got[1001].verdict == "allow"
+
+
 def test_ranks_solve_their_equation(spark):
     draw = np.random.default_rng(5)
     share = draw.random((6, 6)) * (draw.random((6, 6)) < 0.5)
