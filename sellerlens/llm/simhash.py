@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sellerlens.llm.components import connected_components
 
@@ -45,15 +46,15 @@ def fingerprint(text: str | None, words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id, fingerprint`` of every row."""
+def fingerprints(rows: DataFrame, words: int) -> DataFrame:
+    """``rows`` with ``fingerprint`` in place of their last column, ``text``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(t.as_py(), words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])
+            values = [fingerprint(t.as_py(), words) for t in batch.column(batch.num_columns - 1)]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(values, pa.int64())], names=[*batch.schema.names[:-1], "fingerprint"])
 
-    return documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, fingerprint long")
+    return rows.mapInArrow(scan, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def gray_rank(x: np.ndarray) -> np.ndarray:
@@ -109,11 +110,11 @@ def link_within_nodes(node: np.ndarray, codes: np.ndarray, max_bits: int) -> np.
 
 
 def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a, b`` that join all ``codes(fingerprint, node)`` within max_bits of each other; no pair lists."""
+    """Links ``a, b`` that join all distinct ``codes(fingerprint)`` within max_bits of each other; no pair lists."""
     edges = np.linspace(0, 64, max_bits + 3).round().astype(int)
     fields = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
     masks = [int(np.array(x | y, np.uint64).view(np.int64)) for x, y in combinations(fields, 2)]
-    nodes = codes.select("fingerprint", "node", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("mask", "pattern"))
+    nodes = codes.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("mask", "pattern"))
     sizes = nodes.groupBy("mask", "pattern").agg(F.count("*").alias("size")).where("size > 1")
     tiles = F.ceil(F.col("size") / TILE).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
@@ -122,18 +123,17 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
         .withColumn("tiles", tiles)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(F.xxhash64("mask", "pattern", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "fingerprint", "node")
+        .select(F.xxhash64("mask", "pattern", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "fingerprint")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_tiles(batches):
-            tile, code, node = (table[c].to_numpy() for c in ("tile", "fingerprint", "node"))
-            code = code.view(np.uint64)
-            order = np.lexsort((gray_rank(code), tile))
-            tile, code, node = tile[order], code[order], node[order]
-            root = link_within_nodes(tile, code, max_bits)
+            tile, code = (table[c].to_numpy() for c in ("tile", "fingerprint"))
+            order = np.lexsort((gray_rank(code.view(np.uint64)), tile))
+            tile, code = tile[order], code[order]
+            root = link_within_nodes(tile, code.view(np.uint64), max_bits)
             linked = root != np.arange(len(root))
-            yield pa.record_batch([pa.array(node[linked]), pa.array(node[root[linked]])], names=["a", "b"])
+            yield pa.record_batch([pa.array(code[linked]), pa.array(code[root[linked]])], names=["a", "b"])
 
     return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "a long, b long")
 
@@ -153,6 +153,15 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
+def near_groups(codes: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, group, component_id`` of all ``codes(doc_id, fingerprint)``; a group is named by its smallest fingerprint."""
+    distinct = codes.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    groups = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(groups, "fingerprint", "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
+    ids = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return grouped.join(ids, "group").select("fingerprint", "group", "component_id")
+
+
 def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, fingerprint long, component_id`` for every row of ``documents(doc_id, text, ...)``.
 
@@ -164,14 +173,21 @@ def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) ->
     Rows with a null doc_id get their group's component_id, null if nobody in
     it has an id.  Other columns are ignored.
     """
-    codes = fingerprints(documents, words).checkpoint()
-    distinct = codes.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null").checkpoint()
-    groups = connected_components(near_links(distinct, max_bits))
-    labelled = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return codes.join(labelled, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    codes = fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), words).checkpoint()
+    return codes.join(near_groups(codes, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``documents`` that have their group's smallest doc_id, or no id at all."""
-    leaders = near_duplicates(documents, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(leaders, "doc_id", "left_semi").unionByName(documents.where("doc_id is null"))
+    """One row of ``documents`` for each group: one with the smallest doc_id, or any if nobody in it has an id."""
+    codes = fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), words).checkpoint()
+    groups = near_groups(codes, max_bits).checkpoint()
+    # An id of one row names that row; other rows are told apart by their fingerprints.
+    shared = codes.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select("doc_id").checkpoint()
+    leaders = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    if shared.isEmpty():
+        return documents.join(leaders, "doc_id", "left_semi")
+    kept = documents.join(leaders.join(shared, "doc_id", "left_anti"), "doc_id", "left_semi")
+    rest = documents.where("doc_id is null").unionByName(documents.join(shared, "doc_id", "left_semi"))
+    rest = fingerprints(rest.select(F.struct(*documents.columns).alias("whole"), F.col("doc_id").cast("long"), "text"), words)
+    first = rest.join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group").agg(F.any_value("whole").alias("whole"))
+    return kept.unionByName(first.select("whole.*"))

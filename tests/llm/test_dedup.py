@@ -1,6 +1,7 @@
 """Passages, lines and near copies against plain Python over the same rows."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -105,6 +106,26 @@ def test_one_document_of_each_group_stays(spark):
     assert -5 in ids and not ids & {61, 62, 63, 64}
 
 
+def chain():
+    """Three invented texts, the second within 4 bits of both others, which are further apart."""
+    draw = random.Random(1)
+    apart = lambda a, b: (fingerprint(a, 4) ^ fingerprint(b, 4)).bit_count()
+    while True:
+        words = [str(draw.random()) for _ in range(200)]
+        a, b, c = (" ".join(words[: 200 - n]) for n in (0, 3, 6))
+        if 0 < apart(a, b) <= 4 and 0 < apart(b, c) <= 4 < apart(a, c):
+            return a, b, c
+
+
+def test_rows_without_id_and_repeated_rows_link_like_others(spark):
+    a, b, c = chain()
+    x, y, z = (" ".join(f"{name}{i}" for i in range(50)) for name in "xyz")
+    docs = spark.createDataFrame([(5, a), (None, b), (7, c), (9, x), (9, x), (9, y), (None, z), (None, z)], "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert got == {(5, 5): 1, (None, 5): 1, (7, 5): 1, (9, 9): 3, (None, None): 2}
+    assert Counter(map(tuple, keep_one_of_each(docs).collect())) == {(5, a): 1, (9, x): 1, (9, y): 1, (None, z): 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(empty).count() == drop_shared_lines(empty).count() == near_duplicates(empty).count() == 0
