@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellerlens.llm import classifier, hosts, lines, mixing, passages, pieces, pseudonyms, rules, search, simhash
+from sellerlens.llm import classifier, clusters, hosts, lines, mixing, passages, pieces, pseudonyms, rules, search, secrets, simhash
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,22 @@ def encoded_documents(spark: SparkSession, sf_dir: str, model_file: str | None =
     encoded = pieces.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), model_file)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return pieces.decode(encoded, model_file).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("restored"))
+
+
+def found_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many credentials its text holds and where."""
+    found = secrets.find_secrets(table(spark, sf_dir, "documents"))
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != secrets.LEARNED)
+    return found.select(
+        "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector, its cluster of eight, its squared distance, and the clusters' inertia and centroid."""
+    found = clusters.cluster(table(spark, sf_dir, "embeddings"), k=8, rounds=10, dims=64, scale=1024)
+    centroid = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
