@@ -58,6 +58,6 @@ def test_no_rows(spark):
 def test_grammar_keeps_the_format():
     draw = random.Random(1)
     grammar = secrets.Grammar([made_up(draw, "ABCDEF", 4) + "-" + made_up(draw, "0123456789", 6) for _ in range(500)])
-    assert grammar.log_likelihood(secrets.classes("ABCD-123456")) > -8
+    assert grammar.log_likelihood(secrets.classes("ABCD-123456")) > -4
     for other in ("ABCD", "123456-ABCD", "ABCD-12-3456", "abcd-123456"):
-        assert grammar.log_likelihood(secrets.classes(other)) < -12
+        assert grammar.log_likelihood(secrets.classes(other)) < -6
