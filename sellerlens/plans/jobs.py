@@ -2,15 +2,16 @@
 
 Each job takes the input folder and an output folder and returns a small
 dict of what it wrote (folders, and counts where a job reports them).
-Every job can be rerun after a stop: each write is a folder of its own that
-counts once it is complete, and replaces the table, some of its rows or
-nothing; nothing is deleted (see ``sellerlens.plans.tables``).
+Every job can be rerun after a stop: rows are appended by key, and other
+results are runs that count once they are complete; nothing is deleted (see
+``sellerlens.plans.tables``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sellerlens import queries as Q
 from sellerlens.operators import (
@@ -22,7 +23,7 @@ from sellerlens.operators import (
     products as PR,
     search_terms as S,
 )
-from sellerlens.plans.tables import append, append_new, join_path, read_current, read_write, replace, replace_values
+from sellerlens.plans.tables import append_new, history, join_path, newest, newest_parts, stored, touched, write_run
 from sellerlens.sources.tables import Tables
 
 
@@ -41,8 +42,8 @@ def bid_optimization_run(
     """
     raw = Tables(spark, data_dir).search_term_report
     audit = S.report_range_audit(raw, range_start, range_end)
-    failures = replace(audit.where("rejected"), join_path(out_dir, "range_failures"))
-    recs = replace(Q.bid_optimization(spark, data_dir, range_start, range_end), join_path(out_dir, "recommendations"), ["seller_id"])
+    failures = write_run(audit.where("rejected"), join_path(out_dir, "range_failures"))
+    recs = write_run(Q.bid_optimization(spark, data_dir, range_start, range_end), join_path(out_dir, "recommendations"), ["seller_id"])
     lists = keyword_opportunity_run(spark, data_dir, join_path(out_dir, "opportunities"))
     return {"range_failures": failures, "recommendations": recs, **lists}
 
@@ -52,40 +53,60 @@ def keyword_opportunity_run(spark: SparkSession, data_dir: str, out_dir: str) ->
     opp = Q.keyword_opportunities(spark, data_dir).checkpoint(eager=True)
     out = {}
     for name in ("premium", "strikezone", "high_volume"):
-        out[name] = replace(opp.where(F.col("list") == name), join_path(out_dir, name))
+        out[name] = write_run(opp.where(F.col("list") == name), join_path(out_dir, name))
     return out
 
 
 def daily_profit_run(spark: SparkSession, data_dir: str, out_dir: str, month: str | None = None) -> dict:
-    """Daily profit per seller, partitioned by seller and month; rows that fail to parse go to quarantine.
+    """Daily profit per seller, partitioned by month and seller; rows that fail to parse go to quarantine.
 
     With ``month`` (``yyyy-MM``) only that month is computed and replaced,
-    also for sellers that have no rows in it any more.
+    also for sellers that have no rows in it any more.  A month without any
+    rows stays as stored.
     """
     t = Tables(spark, data_dir)
-    replace(C.campaign_quarantine(t.campaign_report_days), join_path(out_dir, "quarantine", "campaign_report_days"))
-    replace(P.business_quarantine(t.business_report_days), join_path(out_dir, "quarantine", "business_report_days"))
+    write_run(C.campaign_quarantine(t.campaign_report_days), join_path(out_dir, "quarantine", "campaign_report_days"))
+    write_run(P.business_quarantine(t.business_report_days), join_path(out_dir, "quarantine", "business_report_days"))
     daily = Q.daily_profit(spark, data_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
-    table, parts = join_path(out_dir, "daily_profit"), ["seller_id", "month"]
-    if month is None:
-        written = replace(daily, table, parts)
-    else:
-        written = replace_values(daily.where(F.col("month") == month), table, "month", [month], parts)
+    table = join_path(out_dir, "daily_profit")
+    written = write_run(daily if month is None else daily.where(F.col("month") == month), table, ["month", "seller_id"])
     return {"daily_profit": table, "written": written}
 
 
+def stored_daily_profit(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """Each month as its newest run has it."""
+    return newest_parts(spark, table, "month", schema)
+
+
 def keyword_snapshot_ingest(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
-    """Append dated snapshots whose (asin, snapshot_date) is not in the history yet; first write wins."""
-    return append_new(Q.keyword_snapshots(spark, data_dir), history_dir, ["asin", "snapshot_date"], ["snapshot_date"])
+    """Append dated snapshots whose (asin, snapshot_date) is not in the history yet; returns the whole history."""
+    return add_snapshots(spark, Q.keyword_snapshots(spark, data_dir), history_dir)
+
+
+def add_snapshots(spark: SparkSession, snapshots: DataFrame, history_dir: str) -> DataFrame:
+    """Append each product's snapshot as a whole, unless the history has one of its date; the first one stays."""
+    key = ["asin", "snapshot_date"]
+    known = history(spark, history_dir, snapshots.schema)
+    new = snapshots if known is None else snapshots.join(known.select(*key).distinct(), key, "left_anti").select(snapshots.columns)
+    write_run(new, history_dir, ["snapshot_date"])
+    return history(spark, history_dir, snapshots.schema).select(snapshots.columns)
+
+
+def keyword_history(spark: SparkSession, history_dir: str, asin: str | None = None) -> DataFrame:
+    """Every stored keyword in the order of its snapshot's date, of one product or all."""
+    rows = history(spark, history_dir)
+    return (rows if asin is None else rows.where(F.col("asin") == asin)).orderBy("snapshot_date", "asin", "keyword")
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = Q.AS_OF) -> dict:
     """Clean entries appended to the ledger table once per id; entries with issues to quarantine."""
     rows = LG.ledger_ingest(Tables(spark, data_dir).ledger_entries, as_of).checkpoint(eager=True)
     ledger = join_path(out_dir, "ledger")
-    added = append_new(rows.where(F.size("issues") == 0).drop("issues"), ledger, ["entry_id"])
-    quarantine = replace(rows.where(F.size("issues") > 0), join_path(out_dir, "quarantine"))
-    return {"ledger": ledger, "quarantine": quarantine, "added": added.count()}
+    before = stored(spark, ledger)
+    append_new(rows.where(F.size("issues") == 0).drop("issues"), ledger, ["entry_id"])
+    added = stored(spark, ledger).count() - (before.count() if before is not None else 0)
+    quarantine = write_run(rows.where(F.size("issues") > 0), join_path(out_dir, "quarantine"))
+    return {"ledger": ledger, "quarantine": quarantine, "added": added}
 
 
 def payout_posting_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -102,14 +123,14 @@ def payout_posting_run(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         LG.has_receipt().alias("has_receipt"), "receipts",
     )
     append_new(entries, ledger, ["entry_id"])
-    return LG.account_balances(read_current(spark, ledger))
+    return LG.account_balances(stored(spark, ledger))
 
 
 def product_economics_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the product table and the list of products failing the fee or carton audit."""
     table = Q.product_economics(spark, data_dir).checkpoint(eager=True)
-    path = replace(table, join_path(out_dir, "products"))
-    failing = replace(table.where(~F.col("fee_ok") | ~F.coalesce("carton_ok", F.lit(True))), join_path(out_dir, "audit_failures"))
+    path = write_run(table, join_path(out_dir, "products"))
+    failing = write_run(table.where(~F.col("fee_ok") | ~F.coalesce("carton_ok", F.lit(True))), join_path(out_dir, "audit_failures"))
     return {"products": path, "audit_failures": failing}
 
 
@@ -118,29 +139,29 @@ def purchase_order_costing_run(spark: SparkSession, data_dir: str, out_dir: str)
     orders = PO.order_rows(Tables(spark, data_dir).purchase_orders)
     lines = PO.flatten_purchase_orders(orders)
     out = {
-        "lines": replace(lines, join_path(out_dir, "order_lines")),
-        "charges": replace(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges")),
+        "lines": write_run(lines, join_path(out_dir, "order_lines")),
+        "charges": write_run(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges")),
     }
     products = PR.current_products(Tables(spark, data_dir).product_catalog)
-    stored_lines = read_write(spark, out["lines"])
-    out["costs"] = replace(PO.order_costs(orders, stored_lines, products), join_path(out_dir, "order_costs"))
+    stored_lines = spark.read.parquet(out["lines"])
+    out["costs"] = write_run(PO.order_costs(orders, stored_lines, products), join_path(out_dir, "order_costs"))
     return out
 
 
 def period_performance_run(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
     """Append weeks not yet in the period history, each with its product's next sequence number."""
     weeks = Q.period_performance(spark, data_dir)
-    stored = read_current(spark, history_dir)
-    if stored is not None:
+    known = history(spark, history_dir)
+    if known is not None:
         key = ["seller_id", "asin", "week_start"]
-        weeks = weeks.join(stored.select(*key), key, "left_anti")
+        weeks = weeks.join(known.select(*key), key, "left_anti")
     return append_periods(spark, weeks, history_dir)
 
 
 def append_periods(spark: SparkSession, records: DataFrame, history_dir: str) -> DataFrame:
     """Append period records with ``seq`` continuing each product's history, whether or not it has their weeks."""
-    numbered = P.numbered_after(read_current(spark, history_dir), records.drop("seq"))
-    return read_write(spark, append(numbered.select(*Q.PERIOD_COLUMNS), history_dir))
+    numbered = P.numbered_after(history(spark, history_dir), records.drop("seq"))
+    return spark.read.parquet(write_run(numbered.select(*Q.PERIOD_COLUMNS), history_dir))
 
 
 def search_term_report_upsert(spark: SparkSession, uploads: DataFrame, table_dir: str) -> DataFrame:
@@ -151,42 +172,39 @@ def search_term_report_upsert(spark: SparkSession, uploads: DataFrame, table_dir
     report week, so only the weeks in the uploads are read and written.
     """
     rows = uploads.select(*S.UPSERT_COLUMNS)
-    current = read_current(spark, table_dir)
-    if current is None:
-        replace(S.current_search_terms(rows).select(*S.UPSERT_COLUMNS), table_dir)
-    else:
-        weeks = [r[0] for r in rows.select("report_start").distinct().collect()]
-        known = current.where(F.col("report_start").isin([w for w in weeks if w is not None]) | (F.col("report_start").isNull() & F.lit(None in weeks)))
-        merged = S.current_search_terms(known.select(*S.UPSERT_COLUMNS).unionByName(rows)).select(*S.UPSERT_COLUMNS)
-        replace_values(merged, table_dir, "report_start", weeks)
-    return read_current(spark, table_dir)
+    known = newest_parts(spark, table_dir, "report_start", rows.schema)
+    if known is not None:
+        rows = rows.unionByName(touched(known, rows, "report_start"))
+    write_run(S.current_search_terms(rows).select(*S.UPSERT_COLUMNS), table_dir, ["report_start"])
+    return newest_parts(spark, table_dir, "report_start", rows.schema).select(*S.UPSERT_COLUMNS)
 
 
 def upsert_products(spark: SparkSession, versions: DataFrame, table_dir: str) -> DataFrame:
     """Merge product versions into the current product table (newest ``updated_at`` wins)."""
-    current = read_current(spark, table_dir)
+    current = newest(spark, table_dir)
     merged_input = versions
     if current is not None:
         merged_input = current.unionByName(versions, allowMissingColumns=True)
     merged = PR.current_products(merged_input)
-    return read_write(spark, replace(merged, table_dir))
+    return spark.read.parquet(write_run(merged, table_dir))
 
 
 def shipped_orders_by_state_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write shipped lines per state, and the number of shipped lines whose state is not known."""
     t = Tables(spark, data_dir)
     lines = G.order_line_rows(t.order_report_lines)
-    path = replace(G.shipped_orders_by_state(lines, t.state_counties), join_path(out_dir, "shipped_by_state"))
+    path = write_run(G.shipped_orders_by_state(lines, t.state_counties), join_path(out_dir, "shipped_by_state"))
     shipped = lines.where(F.col("order_status") == G.SHIPPED)
     unresolved = G.unresolved_lines(shipped, t.state_counties).agg(F.count("*").alias("lines"))
-    return {"shipped_by_state": path, "unresolved_lines": replace(unresolved, join_path(out_dir, "unresolved_lines"))}
+    return {"shipped_by_state": path, "unresolved_lines": write_run(unresolved, join_path(out_dir, "unresolved_lines"))}
 
 
 def add_transactions(spark: SparkSession, entries: DataFrame, ledger_dir: str) -> DataFrame:
-    """Append entries whose content hash is not stored yet; a rerun appends nothing."""
+    """Append entries whose content hash is not stored yet; a rerun appends nothing.  Returns the ledger."""
     ids = LG.content_ids(LG.ledger_rows(entries))
     rows = LG.ledger_rows(entries).join(ids, "entry_id").dropDuplicates(["content_id"])
-    return append_new(rows, ledger_dir, ["content_id"])
+    append_new(rows, ledger_dir, ["content_id"])
+    return stored(spark, ledger_dir)
 
 
 def remove_transactions(spark: SparkSession, stored: DataFrame, requested_ids: DataFrame, out_dir: str) -> dict:
@@ -194,22 +212,22 @@ def remove_transactions(spark: SparkSession, stored: DataFrame, requested_ids: D
     remaining, missing = LG.remove_transactions(stored, requested_ids)
     keep = stored.dropDuplicates(["entry_id"]).join(remaining, "entry_id")
     kept = keep.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy", "copies")
-    path = replace(kept, join_path(out_dir, "ledger"))
-    missing_path = replace(missing, join_path(out_dir, "unknown_ids"))
+    path = write_run(kept, join_path(out_dir, "ledger"))
+    missing_path = write_run(missing, join_path(out_dir, "unknown_ids"))
     return {"ledger": path, "unknown_ids": missing_path}
 
 
 def flatten_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write one row per order, supplier and component, and the suppliers' charges."""
     orders = PO.order_rows(Tables(spark, data_dir).purchase_orders)
-    lines = replace(PO.flatten_purchase_orders(orders), join_path(out_dir, "order_lines"))
-    charges = replace(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges"))
+    lines = write_run(PO.flatten_purchase_orders(orders), join_path(out_dir, "order_lines"))
+    charges = write_run(PO.supplier_charges(orders), join_path(out_dir, "supplier_charges"))
     return {"lines": lines, "charges": charges}
 
 
 def campaign_daily_table(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Batch form of the campaign ingest: clean daily table partitioned by date, plus quarantine."""
     raw = Tables(spark, data_dir).campaign_report_days
-    path = replace(C.clean_campaign_report(raw), join_path(out_dir, "campaign_daily"), ["date"])
-    quarantine = replace(C.campaign_quarantine(raw), join_path(out_dir, "quarantine"))
+    path = write_run(C.clean_campaign_report(raw), join_path(out_dir, "campaign_daily"), ["date"])
+    quarantine = write_run(C.campaign_quarantine(raw), join_path(out_dir, "quarantine"))
     return {"campaign_daily": path, "quarantine": quarantine}

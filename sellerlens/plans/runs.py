@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sellerlens import queries as Q
 from sellerlens.operators import ledger as LG
 from sellerlens.plans import jobs
-from sellerlens.plans.tables import read_current, read_write
+from sellerlens.plans.tables import history, stored
 from sellerlens.session import scratch_path
 from sellerlens.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def bid_optimization_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations as written by the bid job (by seller), with range audit and opportunity lists."""
     return _run(
         spark, data_dir, "bid-optimization", Q.bid_optimization,
-        lambda out: read_write(spark, jobs.bid_optimization_run(spark, data_dir, out)["recommendations"]),
+        lambda out: spark.read.schema(Q.bid_optimization(spark, data_dir).schema).parquet(jobs.bid_optimization_run(spark, data_dir, out)["recommendations"]),
     )
 
 
@@ -48,7 +48,7 @@ def keyword_opportunity_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three opportunity lists as written, one folder each, read back together."""
     def write(out: str) -> DataFrame:
         info = jobs.keyword_opportunity_run(spark, data_dir, out)
-        lists = [read_write(spark, info[n]) for n in ("premium", "strikezone", "high_volume")]
+        lists = [spark.read.parquet(info[n]) for n in ("premium", "strikezone", "high_volume")]
         return lists[0].unionByName(lists[1]).unionByName(lists[2])
 
     return _run(spark, data_dir, "keyword-opportunities", Q.keyword_opportunities, write)
@@ -58,25 +58,21 @@ def daily_profit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profit as written by the job, partitioned by seller and month."""
     return _run(
         spark, data_dir, "daily-profit", Q.daily_profit,
-        lambda out: read_current(spark, jobs.daily_profit_run(spark, data_dir, out)["daily_profit"]),
+        lambda out: jobs.stored_daily_profit(spark, jobs.daily_profit_run(spark, data_dir, out)["daily_profit"], Q.daily_profit(spark, data_dir).schema),
     )
 
 
 def keyword_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot history after ingesting every snapshot (first write wins)."""
-    def write(out: str) -> DataFrame:
-        jobs.keyword_snapshot_ingest(spark, data_dir, out)
-        return read_current(spark, out)
-
-    return _run(spark, data_dir, "keyword-history", Q.keyword_snapshots, write)
+    return _run(spark, data_dir, "keyword-history", Q.keyword_snapshots, lambda out: jobs.keyword_snapshot_ingest(spark, data_dir, out))
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ledger table and quarantine as written, read back as one listing with issues."""
     def write(out: str) -> DataFrame:
         info = jobs.ledger_ingest(spark, data_dir, out)
-        clean = read_current(spark, info["ledger"]).withColumn("issues", F.array().cast("array<string>"))
-        return clean.unionByName(read_write(spark, info["quarantine"]), allowMissingColumns=True)
+        clean = stored(spark, info["ledger"]).withColumn("issues", F.array().cast("array<string>"))
+        return clean.unionByName(spark.read.parquet(info["quarantine"]), allowMissingColumns=True)
 
     return _run(spark, data_dir, "ledger", Q.ledger_ingest, write)
 
@@ -89,21 +85,21 @@ def payout_posting_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipped_orders_by_state_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(
         spark, data_dir, "shipped-by-state", Q.shipped_orders_by_state,
-        lambda out: read_write(spark, jobs.shipped_orders_by_state_run(spark, data_dir, out)["shipped_by_state"]),
+        lambda out: spark.read.parquet(jobs.shipped_orders_by_state_run(spark, data_dir, out)["shipped_by_state"]),
     )
 
 
 def product_economics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(
         spark, data_dir, "products", Q.product_economics,
-        lambda out: read_write(spark, jobs.product_economics_run(spark, data_dir, out)["products"]),
+        lambda out: spark.read.parquet(jobs.product_economics_run(spark, data_dir, out)["products"]),
     )
 
 
 def purchase_order_costing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(
         spark, data_dir, "purchase-orders", Q.purchase_order_costs,
-        lambda out: read_write(spark, jobs.purchase_order_costing_run(spark, data_dir, out)["costs"]),
+        lambda out: spark.read.parquet(jobs.purchase_order_costing_run(spark, data_dir, out)["costs"]),
     )
 
 
@@ -111,7 +107,7 @@ def period_performance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period history after appending every week once."""
     def write(out: str) -> DataFrame:
         jobs.period_performance_run(spark, data_dir, out)
-        return read_current(spark, out)
+        return history(spark, out)
 
     return _run(spark, data_dir, "periods", Q.period_performance, write)
 
@@ -135,31 +131,31 @@ def append_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved history of all but the last four weeks, after the later weeks were appended to it."""
     weeks = Q.period_performance(spark, data_dir)
     last = weeks.agg(F.date_sub(F.max("week_start"), 28).alias("day")).first().day
-    history = scratch_path(spark, "period-history")
-    jobs.append_periods(spark, weeks.where(F.col("week_start") <= last), history)
-    jobs.append_periods(spark, weeks.where(F.col("week_start") > last), history)
-    return read_current(spark, history)
+    path = scratch_path(spark, "period-history")
+    jobs.append_periods(spark, weeks.where(F.col("week_start") <= last), path)
+    jobs.append_periods(spark, weeks.where(F.col("week_start") > last), path)
+    return history(spark, path)
 
 
 def add_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's content id, after the entries were added to a ledger that has half of them."""
     entries, ledger = Tables(spark, data_dir).ledger_entries, scratch_path(spark, "transactions")
     jobs.add_transactions(spark, entries.where(F.crc32("entry_id") % 2 == 0), ledger)
-    jobs.add_transactions(spark, entries, ledger)
+    added = jobs.add_transactions(spark, entries, ledger)
     ids = Q.add_transactions(spark, data_dir)
-    return ids.join(read_current(spark, ledger).select("content_id"), "content_id", "left_semi").select(ids.columns)
+    return ids.join(added.select("content_id"), "content_id", "left_semi").select(ids.columns)
 
 
 def remove_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies left per entry id in the new ledger that the removal wrote."""
     stored = Tables(spark, data_dir).ledger_entries
     info = jobs.remove_transactions(spark, stored, LG.unknown_type_ids(stored), scratch_path(spark, "removal"))
-    return read_write(spark, info["ledger"]).groupBy("entry_id").agg(F.count("*").alias("copies"))
+    return spark.read.parquet(info["ledger"]).groupBy("entry_id").agg(F.count("*").alias("copies"))
 
 
 def flatten_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines as written beside the suppliers' charges."""
     return _run(
         spark, data_dir, "order-lines", Q.flatten_purchase_orders,
-        lambda out: read_write(spark, jobs.flatten_purchase_orders(spark, data_dir, out)["lines"]),
+        lambda out: spark.read.parquet(jobs.flatten_purchase_orders(spark, data_dir, out)["lines"]),
     )

@@ -1,120 +1,102 @@
-"""Tables that survive a stop at any point.
+"""Two ways to write result tables so that a stopped job can simply run again.
 
-A table is a folder of writes.  Each write is a new folder ``v=NNNNNN`` of
-Parquet files that counts only once its commit note exists, so a stopped
-write leaves nothing that a reader sees or a rerun meets.  The note says
-what the write replaces: the whole table, the rows with certain values of
-one column, or nothing.  Nothing is ever deleted.
+``append_new`` adds rows to an ordinary Parquet table with Spark's own append,
+leaving out keys that are stored: a rerun adds what a stopped write left out.
+
+``write_run`` writes each run into a fresh folder ``run=000001`` of the table.
+A run counts once Spark has marked it with ``_SUCCESS``.  Depending on the
+table, a reader takes the newest run (``newest``), all of them (``history``),
+or for each month or week the newest that has it (``newest_parts``).
+
+Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from itertools import groupby
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_NOTE = "_commit.json"
 
+def _list(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders below ``path`` whose names start with ``prefix``, in order."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [join_path(path, n) for n in sorted(names) if n.startswith(prefix)]
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+def join_path(base: str, *parts: str) -> str:
+    return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
-def _folders(spark: SparkSession, path: str) -> list[str]:
-    """Every write's folder in order, complete or not."""
-    fs, hpath = _hadoop(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return [f"{path.rstrip('/')}/{n}" for n in sorted(names) if re.fullmatch(r"v=\d{6,}", n)]
+
+def _writer(df: DataFrame, partition_by: Sequence[str]):
+    # Few files per output partition; adaptive execution splits a skewed partition.
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
 
 
-def _note(spark: SparkSession, folder: str) -> dict | None:
-    fs, hpath = _hadoop(spark, f"{folder}/{_NOTE}")
-    if not fs.exists(hpath):
+def _read(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | None) -> DataFrame | None:
+    if not folders:
         return None
-    stream = fs.open(hpath)
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    reader = spark.read.option("basePath", table)
+    return (reader.schema(schema) if schema else reader).parquet(*folders).drop("run")
 
 
-def commits(spark: SparkSession, path: str) -> list[tuple[str, dict]]:
-    """Folder and note of every complete write, oldest first."""
-    return [(f, note) for f in _folders(spark, path) if (note := _note(spark, f)) is not None]
+def runs(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the complete runs, oldest first."""
+    return [f for f in _list(spark, table, "run=") if _list(spark, f, "_SUCCESS")]
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str], **note) -> str:
-    spark = df.sparkSession
-    last = _folders(spark, path)[-1:]
-    folder = f"{path.rstrip('/')}/v={int(last[0].rpartition('=')[2]) + 1 if last else 1:06d}"
-    # Few files per output partition; adaptive execution splits a skewed partition.
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
-    fs, draft = _hadoop(spark, f"{folder}/{_NOTE}.draft")
-    stream = fs.create(draft)
-    stream.write(bytearray(json.dumps({**note, "schema": df.schema.jsonValue()}).encode()))
-    stream.close()
-    fs.rename(draft, _hadoop(spark, f"{folder}/{_NOTE}")[1])
+def write_run(df: DataFrame, table: str, partition_by: Sequence[str] = (), once: str | None = None) -> str | None:
+    """Write ``df`` as a run and return its folder; a run named ``once`` is only written if none has that name yet."""
+    spark, name = df.sparkSession, f"-{once}" if once else ""
+    if once and any(f.endswith(name) for f in runs(spark, table)):
+        return None
+    last = _list(spark, table, "run=")[-1:]
+    number = int(last[0].rpartition("run=")[2][:6]) + 1 if last else 1
+    folder = join_path(table, f"run={number:06d}{name}")
+    _writer(df, partition_by).mode("errorifexists").parquet(folder)
     return folder
 
 
-def replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the whole table; returns the folder written."""
-    return _write(df, path, partition_by, replaces="all")
+def newest(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows of the newest complete run; None before the first."""
+    return _read(spark, table, runs(spark, table)[-1:], schema)
 
 
-def replace_values(df: DataFrame, path: str, column: str, values: Iterable, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` in place of all rows whose ``column`` has one of ``values``; other rows aren't touched."""
-    texts = [None if v is None else str(v) for v in values]
-    return _write(df, path, partition_by, replaces=texts, column=column)
+def history(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows of all complete runs; None before the first."""
+    return _read(spark, table, runs(spark, table), schema)
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), label: str | None = None) -> str | None:
-    """Add the rows of ``df``; with a ``label`` only if no complete write has it yet."""
-    if label is not None and any(note.get("label") == label for _, note in commits(df.sparkSession, path)):
-        return None
-    return _write(df, path, partition_by, replaces=None, label=label)
+def newest_parts(spark: SparkSession, table: str, column: str, schema: StructType | None = None) -> DataFrame | None:
+    """For each value of the first partition column, the rows of the newest complete run that has it."""
+    parts = {f.rpartition("/")[2]: f for run in runs(spark, table) for f in _list(spark, run, f"{column}=")}
+    return _read(spark, table, list(parts.values()), schema)
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add the rows of ``df`` whose ``keys`` are not in the table yet; returns them."""
-    stored = read_current(df.sparkSession, path)
-    new = df if stored is None else df.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(df.columns)
-    return read_write(df.sparkSession, append(new, path, partition_by))
+def stored(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows of a table that ``append_new`` writes; None before its first write."""
+    return _read(spark, table, [table] if _list(spark, table, "_SUCCESS") else [], schema)
 
 
-def read_write(spark: SparkSession, *folders: str) -> DataFrame:
-    """The rows of single writes."""
-    return spark.read.schema(StructType.fromJson(_note(spark, folders[0])["schema"])).parquet(*folders)
+def touched(known: DataFrame, df: DataFrame, column: str) -> DataFrame:
+    """The rows of ``known`` in those partitions by ``column`` (a day, week or month) that ``df`` has rows for."""
+    values = [r[0] for r in df.select(column).distinct().collect()]
+    null = F.col(column).isNull() & F.lit(None in values)
+    return known.where(F.col(column).isin([v for v in values if v is not None]) | null)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table as it is now, or None before its first complete write."""
-    visible, hidden = [], {}
-    for folder, note in reversed(commits(spark, path)):
-        visible.append((folder, json.dumps([note["schema"], hidden])))
-        if note["replaces"] == "all":
-            break
-        if note["replaces"]:
-            column = note["column"]
-            hidden = {**hidden, column: sorted({*hidden.get(column, []), *note["replaces"]}, key=str)}
-    parts = []
-    for key, group in groupby(visible, key=lambda x: x[1]):  # writes with the same rows hidden are one scan
-        rows = read_write(spark, *(folder for folder, _ in group))
-        for column, values in json.loads(key)[1].items():
-            gone = F.col(column).cast("string").isin([v for v in values if v is not None])
-            rows = rows.where(~F.coalesce(gone, F.lit(None in values)))
-        parts.append(rows)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+def append_new(df: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Add the rows of ``df``, which holds each key once, whose ``keys`` are not in the table yet.
 
-
-def join_path(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
+    Only the partitions that ``df`` touches are read.
+    """
+    new = df
+    if _list(df.sparkSession, table, ""):
+        known = _read(df.sparkSession, table, [table], df.schema)
+        known = touched(known, df, partition_by[0]) if partition_by else known
+        new = df.join(known.select(*keys), list(keys), "left_anti").select(df.columns)
+    _writer(new, partition_by).mode("append").parquet(table)

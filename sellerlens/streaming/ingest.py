@@ -6,19 +6,19 @@ new files, and each micro-batch is merged into a partitioned table with
 
 1. rows that do not parse go to a quarantine folder,
 2. the batch is deduplicated on the table key,
-3. keys already stored are removed by an anti-join that reads only the
-   partitions the batch touches (partition pruning), and
+3. keys already stored are removed by an anti-join, and
 4. the remaining rows are appended.
 
 Every batch is idempotent: if an executor or the driver is lost and Spark
-replays a batch from the checkpoint, rows that its first attempt wrote
-completely are recognised, and what it left incomplete never counts.  Late re-uploads (rows whose
+replays a batch from the checkpoint, only rows that its first attempt did
+not write are added.  Late re-uploads (rows whose
 ``received_at`` is weeks old) are handled the same way, so no watermark is
 needed and no per-key state grows in the stream.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens.functions.parse import parse_offset_ts
 from sellerlens.operators import campaigns as C
 from sellerlens.operators import performance as P
-from sellerlens.plans.tables import append, read_current
+from sellerlens.plans.tables import append_new, stored, write_run
 
 
 #: Files in a micro-batch, so that a first load of a large folder runs in many of them.
@@ -42,17 +42,6 @@ def _source_schema(spark: SparkSession, source_dir: str, file_glob: str | None):
     return reader.parquet(source_dir).schema
 
 
-def merge_new_rows(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Append rows whose key is not stored, reading only the batch's partitions."""
-    fresh = batch.dropDuplicates(list(keys))
-    stored = read_current(batch.sparkSession, table_path)
-    if stored is not None:
-        parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        same = F.col(partition_col).isin([x for x in parts if x is not None]) | (F.col(partition_col).isNull() & F.lit(None in parts))
-        fresh = fresh.join(stored.where(same).select(*keys), list(keys), "left_anti")
-    append(fresh.select(batch.columns), table_path, [partition_col])
-
-
 def _stream(
     spark: SparkSession,
     source_dir: str,
@@ -78,8 +67,8 @@ def _stream(
             good, bad = transform(batch)
             if quarantine_path is not None and bad is not None and not bad.isEmpty():
                 stream = spark.read.text(f"{checkpoint_dir}/metadata").first()[0]  # the query's id, the same after a restart
-                append(bad, quarantine_path, label=f"{stream} {batch_id}")
-            merge_new_rows(good, table_path, keys, partition_col)
+                write_run(bad, quarantine_path, once=f"{json.loads(stream)['id']}-{batch_id}")
+            append_new(good.dropDuplicates(list(keys)), table_path, keys, [partition_col])
         finally:
             batch.unpersist()
 
@@ -187,4 +176,4 @@ def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -
     else:
         raise ValueError(f"no stream ingest for {table}")
     q.awaitTermination()
-    return read_current(spark, table_path)
+    return stored(spark, table_path)

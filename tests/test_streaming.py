@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sellerlens import queries as Q
-from sellerlens.plans.tables import read_current
+from sellerlens.plans.tables import append_new, stored
 from sellerlens.streaming import ingest
 from sellerlens.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def test_campaign_stream_matches_batch_and_restarts(spark, data_root, tmp_path):
     raw.coalesce(1).write.mode("append").parquet(src)
     ingest.campaign_report_stream(spark, src, table, ckpt, str(tmp_path / "q")).awaitTermination()
     want = Q.campaign_report_clean(spark, data)
-    got = read_current(spark, table)
+    got = stored(spark, table)
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
@@ -40,7 +40,7 @@ def test_business_stream_matches_batch(spark, data_root, tmp_path):
     raw.coalesce(1).write.mode("append").parquet(src)
     ingest.business_report_stream(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
     want = Q.business_report_clean(spark, data)
-    assert _rows(read_current(spark, table), want.columns) == _rows(want, want.columns)
+    assert _rows(stored(spark, table), want.columns) == _rows(want, want.columns)
 
 
 def test_order_lines_stream_matches_batch(spark, data_root, tmp_path):
@@ -52,7 +52,7 @@ def test_order_lines_stream_matches_batch(spark, data_root, tmp_path):
     raw.coalesce(1).write.mode("append").parquet(src)
     ingest.order_lines_stream(spark, src, table, ckpt).awaitTermination()
     want = Q.order_lines_clean(spark, data)
-    assert _rows(read_current(spark, table), want.columns) == _rows(want, want.columns)
+    assert _rows(stored(spark, table), want.columns) == _rows(want, want.columns)
 
 
 def test_replayed_batch_writes_nothing_twice(spark, data_root, tmp_path):
@@ -60,9 +60,9 @@ def test_replayed_batch_writes_nothing_twice(spark, data_root, tmp_path):
     data = str(data_root / "sf0.001")
     batch = Q.campaign_report_clean(spark, data)
     table = str(tmp_path / "table")
-    ingest.merge_new_rows(batch, table, ["seller_id", "campaign_name", "date"], "date")
-    ingest.merge_new_rows(batch, table, ["seller_id", "campaign_name", "date"], "date")
-    assert read_current(spark, table).count() == batch.count()
+    append_new(batch, table, ["seller_id", "campaign_name", "date"], ["date"])
+    append_new(batch, table, ["seller_id", "campaign_name", "date"], ["date"])
+    assert stored(spark, table).count() == batch.count()
 
 
 def test_registered_stream_reports_equal_batch(spark, data_root):
