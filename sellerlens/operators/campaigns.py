@@ -204,3 +204,21 @@ def budget_utilisation(daily: DataFrame) -> DataFrame:
     )
     share = F.try_divide(F.col("spend").cast("double") * 100.0, F.col("budget").cast("double"))
     return totals.select("seller_id", "date", "campaigns", "budget", "spend", share.alias("utilisation_pct"), F.size("capped_names").cast("bigint").alias("capped_campaigns"), "capped_names")
+
+
+def report_levels(rows: DataFrame) -> DataFrame:
+    """Ad totals per seller, portfolio, campaign and day, all from one pass over the rows.
+
+    Columns by which a level does not group are null; a missing portfolio is a
+    group of its own at the levels that group by it.
+    """
+    sets = [["seller_id"], ["seller_id", "portfolio_name"], ["seller_id", "portfolio_name", "campaign_name"], ["seller_id", "date"]]
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c.removesuffix("_7d"))
+    sums = rows.groupingSets(sets, "seller_id", "portfolio_name", "campaign_name", "date").agg(
+        F.grouping_id().alias("missing"), total("impressions", "bigint"), total("clicks", "bigint"), total("spend", MONEY), total("orders_7d", "bigint"), total("sales_7d", MONEY)
+    )
+    level = F.when(F.col("missing") == 0b0111, "seller").when(F.col("missing") == 0b0011, "portfolio").when(F.col("missing") == 0b0001, "campaign").otherwise("day")
+    return sums.select(
+        level.alias("level"), "seller_id", "portfolio_name", "campaign_name", "date", "impressions", "clicks", "spend", "orders", "sales",
+        ratio("spend", "clicks").alias("cpc"), pct("spend", "sales").alias("acos_pct"),
+    )

@@ -7,7 +7,9 @@ term's cost per click, ACOS and traffic into a recommended new bid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.arith import pct, ratio
@@ -274,3 +276,23 @@ def word_results(current: DataFrame) -> DataFrame:
         F.sum("sales_7d").alias("sales"),
         F.sum(F.when(F.col("sales_7d") == 0, F.col("spend")).otherwise(0.0)).alias("zero_sales_spend"),
     ).withColumn("acos", F.try_divide("spend", "sales"))
+
+
+def weekly_term_sketches(rows: DataFrame, lg_size: int = 16) -> DataFrame:
+    """One sketch of the different search terms per seller and report week."""
+    return rows.groupBy("seller_id", "report_start").agg(F.hll_sketch_agg("customer_search_term", F.lit(lg_size)).alias("terms"))
+
+
+def distinct_terms_any_range(sketches: DataFrame, weeks: Sequence[int] = (4, 13, 52)) -> DataFrame:
+    """Per seller, the different search terms of the last so many weeks up to each of its weeks.
+
+    Works from the weekly sketches alone; a term of several weeks counts once.
+    """
+    day = F.datediff("report_start", F.lit("1970-01-01").cast("date"))
+    rows = sketches.withColumn("day", day)
+    span = lambda n: Window.partitionBy("seller_id").orderBy("day").rangeBetween(1 - 7 * n, 0)
+    ranges = [
+        F.struct(F.lit(n).alias("weeks"), F.hll_sketch_estimate(F.hll_union_agg("terms").over(span(n))).cast("double").alias("distinct_terms"), F.count("*").over(span(n)).alias("weeks_with_data"))
+        for n in weeks
+    ]
+    return rows.select("seller_id", F.col("report_start").alias("range_end"), F.array(*ranges).alias("ranges")).select("seller_id", "range_end", F.inline("ranges"))

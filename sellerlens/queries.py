@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlens.functions.arith import ratio
+from sellerlens.functions.parse import BUSINESS_DATE_FORMAT, CAMPAIGN_DATE_FORMAT, parse_date
 from sellerlens.operators import (
+    baskets as BK,
+    budgets as B,
     campaigns as C,
+    coverage as CV,
     geography as G,
     keywords as K,
     ledger as LG,
@@ -22,6 +26,9 @@ from sellerlens.operators import (
     products as PR,
     research as R,
     search_terms as S,
+    spelling as SP,
+    stock as ST,
+    trends as TR,
 )
 from sellerlens.sources.tables import Tables
 
@@ -722,6 +729,82 @@ def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.rank_changes(K.clean_tracker(Tables(spark, data_dir).keyword_tracker_rows, search_volume_min=-1))
 
 
+# ---------------------------------------------------------------- planning and trends
+
+def budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's ad budget, cut by a fifth, spread over its search terms so that expected sales are greatest."""
+    terms = _current_terms(spark, data_dir).groupBy(*S.TERM_KEY).agg(F.sum("spend").alias("spend"), F.sum("sales_7d").alias("sales"))
+    return B.allocate_budget(terms, share=0.8).select(*S.TERM_KEY, "spend", "sales", "new_spend", "expected_sales")
+
+
+def fifo_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of each day's units sold, taken from the product's purchase orders, oldest first."""
+    ordered_on = _orders(spark, data_dir).groupBy("order_name").agg(F.max("ordered_on").alias("ordered_on"))
+    lots = landed_unit_cost(spark, data_dir).join(ordered_on, "order_name")
+    lots = lots.select("asin", "order_name", "ordered_on", F.col("number_products").alias("units"), F.col("landed_unit_cost").alias("unit_cost"))
+    return ST.fifo_unit_cost(lots, _business(spark, data_dir).select("asin", "date", F.col("units_ordered").alias("units")))
+
+
+def misspelt_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' search terms one typing error away from a keyword the seller tracks, with their results."""
+    terms = _current_terms(spark, data_dir).groupBy("seller_id", SP.plain(F.col("customer_search_term")).alias("term")).agg(
+        F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"), F.sum("orders_7d").alias("orders"), F.sum("sales_7d").alias("sales")
+    )
+    keywords = _clean_tracker(spark, data_dir).select("seller_id", SP.plain(F.col("keyword")).alias("keyword")).distinct()
+    return SP.misspelt_terms(terms, keywords).select("seller_id", "term", "keyword", "clicks", "spend", "orders", "sales")
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that a seller's customers buy in one order, and how much oftener than by chance."""
+    lines = Tables(spark, data_dir).order_report_lines.where("order_status is null or order_status <> 'Cancelled'")
+    return BK.bought_together(lines.select("seller_id", F.col("amazon_order_id").alias("order_id"), "asin"), min_orders=3)
+
+
+def stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day on which a product's stock reached its reorder level or ran out, as the alert stream finds it."""
+    from sellerlens.session import scratch_path
+    from sellerlens.streaming.alerts import alerts_of_table
+
+    return alerts_of_table(spark, data_dir, _products(spark, data_dir), scratch_path(spark, "stock-alerts"))
+
+
+def distinct_terms_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different search terms per seller over the last 4, 13 and 52 weeks, from stored weekly summaries."""
+    from sellerlens.session import scratch_path
+
+    path = scratch_path(spark, "term-sketches")
+    S.weekly_term_sketches(Tables(spark, data_dir).search_term_report).write.parquet(path)
+    return S.distinct_terms_any_range(spark.read.parquet(path), weeks=(4, 13, 52))
+
+
+def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and kind of report, the days within the audited range that no upload covers."""
+    t = Tables(spark, data_dir)
+    one_day = lambda rows, kind, fmt: rows.select("seller_id", F.lit(kind).alias("report"), parse_date("report_date", fmt).alias("start")).withColumn("end", F.col("start"))
+    spans = t.search_term_report.select("seller_id", F.lit("search_terms").alias("report"), F.col("report_start").alias("start"), F.col("report_end").alias("end"))
+    spans = spans.unionByName(one_day(t.campaign_report_days, "ads", CAMPAIGN_DATE_FORMAT)).unionByName(one_day(t.business_report_days, "business", BUSINESS_DATE_FORMAT))
+    spans = spans.distinct()
+    kinds = F.explode(F.array(*[F.lit(k) for k in ("search_terms", "ads", "business")])).alias("report")
+    return CV.report_gaps(spans, spans.select("seller_id").distinct().select("seller_id", kinds), *AUDIT_RANGE)
+
+
+def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates at which a product's daily unit sales moved to another level and stayed there."""
+    return TR.sales_level_shifts(_business(spark, data_dir).select("asin", "date", F.col("units_ordered").alias("units")))
+
+
+def report_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad totals of each seller at the levels of seller, portfolio, campaign and day."""
+    parsed = C.parse_campaign_report(Tables(spark, data_dir).campaign_report_days).where("date is not null")
+    columns = [*C.CAMPAIGN_KEY, "portfolio_name", "impressions", "clicks", "spend", "orders_7d", "sales_7d"]
+    return C.report_levels(parsed.select(*columns).distinct())
+
+
+def ad_spend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller, how strongly daily sales follow the ad spend of the same day or up to two weeks before."""
+    return TR.ad_spend_effect(P.daily_performance(_business(spark, data_dir), _campaigns(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- stream ingest over the stored tables
 
 def _streamed(spark: SparkSession, data_dir: str, table: str, columns: list[str]) -> DataFrame:
