@@ -1,6 +1,6 @@
 """Display orderings of the reports, each with a tie-break so the order is total.
 
-Reports are shown most important first: search terms by clicks, tracked
+Reports are shown most important first: campaigns and search terms by clicks, tracked
 keywords by organic rank (unranked, rank 0, first), query weeks by query
 score, keyword matches by market conversion, research phrases by search
 volume and ledger entries newest first.  The order is applied once, at the
@@ -14,31 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Report -> (sort column, descending?, tie-break columns).
-ORDERINGS: dict[str, tuple[str, bool, tuple[str, ...]]] = {
-    "search_terms": ("clicks", True, ("seller_id", "report_start", "campaign_name", "targeting", "customer_search_term")),
-    "tracked_keywords": ("organic_rank", False, ("asin", "snapshot_date", "keyword")),
-    "query_weeks": ("search_query_score", False, ("asin", "reporting_date", "search_query")),
-    "keyword_matches": ("market_cvr_pct", True, ("asin", "snapshot_date", "term")),
-    "research_phrases": ("search_volume", True, ("seller_id", "asin", "export_date", "keyword_phrase")),
-    "ledger": ("entry_date", True, ("entry_id",)),
+# Report -> (sort column, descending?).
+ORDERINGS: dict[str, tuple[str, bool]] = {
+    "campaigns": ("clicks", True),
+    "search_terms": ("clicks", True),
+    "tracked_keywords": ("organic_rank", False),
+    "query_weeks": ("search_query_score", False),
+    "keyword_matches": ("market_cvr_pct", True),
+    "research_phrases": ("search_volume", True),
+    "ledger": ("entry_date", True),
 }
 
 
-def order_columns(report: str) -> list[Column]:
-    col, desc, ties = ORDERINGS[report]
-    first = F.col(col).desc_nulls_last() if desc else F.col(col).asc_nulls_last()
-    return [first] + [F.col(t).asc_nulls_last() for t in ties]
-
-
-def ranked(df: DataFrame, report: str) -> DataFrame:
-    """``df`` in the display order of ``report``; nulls last."""
-    return df.orderBy(*order_columns(report))
-
-
 def display_rows(df: DataFrame, report: str, seller: Column, asin: Column, item: Column) -> DataFrame:
     """One report as uniform display rows: report, seller, asin, item, sort value and sort key."""
-    col, desc, _ = ORDERINGS[report]
+    col, desc = ORDERINGS[report]
     value = F.col(col)
     numeric = F.unix_date(value) if report == "ledger" else value.cast("double")
     return df.select(

@@ -2,8 +2,8 @@
 
 Order exports spell the ship state freely: abbreviations, full names in any
 case, trailing spaces, foreign regions.  The county lookup has one row per
-county and does not grow with the order data, so its per-spelling index
-(at most two rows per state) is broadcast to the order lines.
+county and does not grow with the order data, so Spark can broadcast its
+per-spelling index (at most two rows per state) to the order lines.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def order_line_rows(lines: DataFrame) -> DataFrame:
 
 def resolve_ship_state(lines: DataFrame, states: DataFrame) -> DataFrame:
     """Each line's state abbreviation and first county code; unmatched lines are dropped."""
-    idx = F.broadcast(state_index(states))
+    idx = state_index(states)
     keyed = lines.withColumn("spelling", F.lower(F.trim("ship_state")))
     return keyed.join(idx, "spelling", "inner").select(
         "amazon_order_id", "sku", "order_status", "ship_state", "state_abbr", "county_fips"
@@ -41,7 +41,7 @@ def resolve_ship_state(lines: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def unresolved_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
-    idx = F.broadcast(state_index(states).select("spelling"))
+    idx = state_index(states).select("spelling")
     keyed = lines.withColumn("spelling", F.lower(F.trim("ship_state")))
     return keyed.join(idx, "spelling", "left_anti").drop("spelling")
 
@@ -52,6 +52,6 @@ def shipped_orders_by_state(lines: DataFrame, states: DataFrame) -> DataFrame:
     resolved = resolve_ship_state(shipped, states)
     counts = resolved.groupBy("state_abbr").agg(F.count(F.lit(1)).alias("shipped_lines"))
     first_county = states.groupBy("state_abbr").agg(F.min("county_fips").alias("county_fips"))
-    return counts.join(F.broadcast(first_county), "state_abbr", "left").select(
+    return counts.join(first_county, "state_abbr", "left").select(
         "state_abbr", "county_fips", "shipped_lines"
     )

@@ -690,7 +690,11 @@ def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = tracker_with_queries(spark, data_dir)
     research = R.clean_competitor_keywords(t.keyword_research_rows)
     ledger = t.ledger_entries.dropDuplicates(["entry_id"])
+    enabled = C.active_campaigns(_campaigns(spark, data_dir, ["campaign_status"])).join(
+        _campaigns(spark, data_dir, ["clicks"]).groupBy("seller_id", "campaign_name").agg(F.sum("clicks").alias("clicks")), ["seller_id", "campaign_name"]
+    )
     parts = [
+        D.display_rows(enabled, "campaigns", F.col("seller_id"), F.lit(None).cast("string"), F.col("campaign_name")),
         D.display_rows(terms, "search_terms", F.col("seller_id"), F.col("asin"),
                        F.concat_ws(" | ", "campaign_name", "targeting", "customer_search_term")),
         D.display_rows(tracked, "tracked_keywords", F.col("seller_id"), F.col("asin"),

@@ -12,6 +12,9 @@ them, exactly as in the stored tables.
 
 from __future__ import annotations
 
+import csv
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,7 +207,7 @@ def read_campaign_report_csv(spark: SparkSession, path: str | list[str], seller_
     df = _rename(base.withColumn("_received_at", _received_at()), {**CAMPAIGN_REPORT_HEADERS, "_received_at": "received_at"})
     longs = ["impressions", "clicks", "orders_7d", "gross_impressions", "invalid_impressions", "gross_clicks", "invalid_clicks"]
     for c in longs:
-        df = df.withColumn(c, F.col(c).try_cast("bigint") if c in df.columns else F.lit(None).cast("bigint"))
+        df = df.withColumn(c, F.translate(c, ",", "").try_cast("bigint") if c in df.columns else F.lit(None).cast("bigint"))
     df = df.withColumn("roas", F.col("roas").try_cast("double") if "roas" in df.columns else F.lit(None).cast("double"))
     return df.withColumn("seller_id", F.lit(seller_id).cast("string"))
 
@@ -305,28 +308,34 @@ def read_keyword_tracker_csv(spark: SparkSession, path: str | list[str], seller_
     ).drop("source_file")
 
 
-#: More fields than any report line has.
-_FIELDS = 48
-
-
 def parse_preamble_report(lines: DataFrame, names: dict[str, str] | None = None, marker: str = "Reporting Date") -> DataFrame:
     """Rows of reports with a metadata line above the header, from ``lines(source_file, value)`` in any order.
 
     A file's header is the line that has the field ``marker``, so files may
     have their columns in different orders.  Fields pass through as text,
     renamed by ``names``; the metadata (``key=["value"]``) becomes a map.
+
+    The few different headers are read first.  They give the number of fields,
+    and each record is then parsed once.
     """
     lines = lines.withColumn("value", F.regexp_replace("value", "^" + BOM, ""))
     is_meta = F.col("value").rlike(r'^[^,"]+=\[')
+    is_header = ~is_meta & F.col("value").rlike(rf'(^|,)\s*"?\s*{re.escape(marker)}\s*"?\s*(,|$)')
+    headers = [(r.value, [c.strip() for c in next(csv.reader([r.value]))]) for r in lines.where(is_header).select("value").distinct().collect()]
+    columns = sorted({c for _, header in headers for c in header if c})
+    width = max((len(header) for _, header in headers), default=1)
+
+    known = lines.sparkSession.createDataFrame(headers, "value string, header array<string>")
+    files = lines.where(is_header).join(known, "value").select("source_file", "header").dropDuplicates(["source_file"])
     pair = r'([^,=\[\]"]+)=\["([^"]*)"\]'
     metadata = F.map_from_arrays(F.regexp_extract_all("value", F.lit(pair), F.lit(1)), F.regexp_extract_all("value", F.lit(pair), F.lit(2)))
-    parsed = F.from_csv("value", ", ".join(f"c{i} string" for i in range(_FIELDS)), {"escape": '"'})
-    cells = lines.where(~is_meta & (F.trim("value") != "")).select("source_file", parsed.alias("r")).select("source_file", F.array(*(F.col(f"r.c{i}") for i in range(_FIELDS))).alias("cells"))
-    is_header = F.exists("cells", lambda c: F.coalesce(F.trim(c) == marker, F.lit(False)))
-    headers = cells.where(is_header).select("source_file", F.transform("cells", lambda c: F.trim(c)).alias("header")).dropDuplicates(["source_file"])
-    columns = [r[0] for r in headers.select(F.explode("header").alias("h")).where("h <> ''").groupBy("h").count().orderBy("h").collect()]
-    rows = cells.where(~is_header).join(headers, "source_file").join(lines.where(is_meta).select("source_file", metadata.alias("metadata")), "source_file", "left")
-    return rows.select("source_file", *(F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1).alias((names or {}).get(c, c)) for c in columns), "metadata")
+    files = files.join(lines.where(is_meta).select("source_file", metadata.alias("metadata")), "source_file", "left")
+
+    record = F.from_csv("value", ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+    records = lines.where(~is_meta & ~is_header & (F.trim("value") != "")).select("source_file", record.alias("r"))
+    cells = records.select("source_file", F.array(*(F.col(f"r.c{i}") for i in range(width))).alias("cells")).join(files, "source_file")
+    field = lambda c: F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1)
+    return cells.select("source_file", *(field(c).alias((names or {}).get(c, c)) for c in columns), "metadata")
 
 
 def read_preamble_report(spark: SparkSession, path: str, names: dict[str, str] | None = None) -> DataFrame:

@@ -68,6 +68,12 @@ def test_tracker_csv_keeps_rows_with_trailing_field(spark, tmp_path):
     assert (clean[1]["search_volume"], clean[1]["organic_rank"], clean[1]["cpr"]) == (0, 0, None)
 
 
+def test_campaign_report_counts_with_commas(spark, tmp_path):
+    p = _write(tmp_path / "c.csv", 'Date,Campaign Name,Impressions,Clicks\n"Aug 1, 2025",Kites,"1,200",7\n')
+    row = files.read_campaign_report_csv(spark, p, seller_id="S1").first()
+    assert (row.impressions, row.clicks) == (1200, 7)
+
+
 def test_query_performance_files_with_columns_in_any_order(spark, tmp_path):
     meta = BOM + 'ASIN or Product=["B0TEST000{}"],Reporting Range=["Weekly"],Select week=["Week 3"]\n'
     folder = tmp_path / "weeks"
@@ -83,6 +89,15 @@ def test_query_performance_files_with_columns_in_any_order(spark, tmp_path):
     assert top.count() == 3 and top.where("`Search Query` = 'kite reel'").first()["Reporting Date"] == "2026-01-24"
 
 
+def test_wide_reports_keep_every_column_and_parse_each_line_once(spark, tmp_path):
+    names = [f"Field {i}" for i in range(70)] + ["Reporting Date"]
+    p = _write(tmp_path / "wide.csv", 'Department=["Toys"]\n' + ",".join(names) + "\n" + ",".join(f"v{i}" for i in range(70)) + ",2026-01-03\n")
+    report = files.read_top_search_terms_csv(spark, p)
+    row = report.first()
+    assert [row[f"Field {i}"] for i in range(70)] == [f"v{i}" for i in range(70)] and row.metadata == {"Department": "Toys"}
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
 def test_keyword_ideas_csv_with_dotted_headers(spark, tmp_path):
     p = _write(
         tmp_path / "magnet__2026-02-20.csv",
