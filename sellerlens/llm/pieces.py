@@ -7,28 +7,34 @@ the fold is Viterbi's.  For a byte-pair model, whose scores are merge ranks
 and not probabilities, the fold applies the edges as merges in the order of
 their scores, which is what such a model defines.
 
-Documents travel as compressed packs that keep their texts; a pack asks for
-its distinct words once and gets their piece ids back.
+Documents travel as compressed packs that keep their texts.  A pack sends its
+distinct words out in a few slots, each slot looks its words up in the encoded
+ones, and the pack gets their piece ids back.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from sellerlens.llm.text import span_hashes
+
 SPACE = "▁"
 #: A text is cut before its spaces; no piece goes on after them.
 RUN = re.compile(" +[^ ]*")
 #: Longer words are encoded where they stand, by the model's own code: a word's borders must fit one long.
 LONGEST = 60
-PACK_BYTES = 4 << 20
+PACK_BYTES = 16 << 20
 
 
 class Vocabulary:
@@ -42,7 +48,7 @@ class Vocabulary:
         self.rows = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in ids]
         self.longest = max(len(piece) for piece, _, _ in self.rows)
         self.first_byte = next((i for i in range(len(model)) if model.is_byte(i)), None)
-        self.unknown = model.unk_id()
+        self.unknown, self.size = model.unk_id(), len(model)
         self.merges = all(score == round(score) for _, _, score in self.rows)
         mixed = "".join({c for piece, _, _ in self.rows if re.search(r"\w[^\w▁]|[^\w▁]\w", piece) for c in piece if re.match(r"\w", c)})
         word = f"[^\\W{re.escape(mixed)}]"
@@ -55,13 +61,61 @@ class Vocabulary:
         return sentencepiece.SentencePieceProcessor(model_proto=self.proto)
 
     def words(self, run: str) -> list[str]:
-        if self.plain and run[1:].isalpha():
-            return [SPACE + run[1:]]
         return self.word.findall(run.replace(" ", SPACE))
 
 
-def runs(text: str | None) -> list[str]:
-    return RUN.findall(" " + text) if text else []
+class Parts(NamedTuple):
+    """Texts as runs, distinct runs as words, and the distinct words in order of their slots."""
+
+    text_runs: np.ndarray  # where each text's runs start
+    runs: np.ndarray  # each run's number
+    run_words: np.ndarray  # where each distinct run's words start
+    words: np.ndarray  # each word's number
+    distinct: pa.Array
+    slots: np.ndarray  # slot of each distinct word; those too long for the lattice come last, in none (-1)
+
+
+def take_apart(texts: pa.ChunkedArray, vocabulary: Vocabulary, slots: int) -> Parts:
+    texts = pc.fill_null(pa.concat_arrays(texts.chunks).cast(pa.large_string()), "")
+    unusual = pc.or_(pc.match_substring(texts, "  "), pc.or_(pc.starts_with(texts, " "), pc.equal(texts, "")))
+    split = pc.split_pattern(pc.if_else(unusual, "", texts), " ")
+    if pc.any(unusual).as_py():
+        found = pa.array([[run[1:] for run in RUN.findall(" " + text)] if text else [] for text in texts.filter(unusual).to_pylist()], split.type)
+        rank = np.cumsum(unusual.to_numpy(zero_copy_only=False)) - 1 + len(split)
+        split = pa.concat_arrays([split, found]).take(pa.array(np.where(unusual.to_numpy(zero_copy_only=False), rank, np.arange(len(split)))))
+    runs = split.flatten().dictionary_encode()
+
+    plain = pc.utf8_is_alpha(runs.dictionary).to_numpy(zero_copy_only=False) & vocabulary.plain
+    order = np.argsort(~plain, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    others = [vocabulary.words(" " + run) for run in runs.dictionary.filter(pa.array(~plain)).to_pylist()]
+    simple = pc.binary_join_element_wise(pa.scalar(SPACE, pa.large_string()), runs.dictionary.filter(pa.array(plain)), pa.scalar("", pa.large_string()))
+    words = pa.concat_arrays([simple, pa.array([w for run in others for w in run], pa.large_string())]).dictionary_encode()
+
+    distinct = words.dictionary
+    ends = np.frombuffer(distinct.buffers()[1], np.int64)[distinct.offset : distinct.offset + len(distinct) + 1] if len(distinct) else np.zeros(1, np.int64)
+    slot = (span_hashes(np.frombuffer(distinct.buffers()[2] or b"", np.uint8), ends[:-1], ends[1:]) % np.uint64(slots)).astype(np.int64)
+    slot[pc.greater(pc.utf8_length(distinct), LONGEST).to_numpy(zero_copy_only=False)] = slots
+    by_slot = np.argsort(slot, kind="stable")
+    place = np.empty(len(slot), np.int64)
+    place[by_slot] = np.arange(len(slot))
+    slot = slot[by_slot]
+    return Parts(
+        split.offsets.to_numpy(), rank[runs.indices.to_numpy()], np.cumsum([0, *[1] * int(plain.sum()), *map(len, others)]), place[words.indices.to_numpy()],
+        distinct.take(pa.array(by_slot)), np.where(slot == slots, -1, slot),
+    )
+
+
+def stamp(parts: Parts) -> int:
+    """Tells whether a pack still has the same words in the same order when their ids come back."""
+    return zlib.crc32(pc.binary_join(pa.ListArray.from_arrays([0, len(parts.distinct)], parts.distinct.cast(pa.string())), " ")[0].as_buffer())
+
+
+def joined(values: pa.Array, groups: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """For list array ``values``: the lists of each group's parts put together, as offsets and items."""
+    taken = values.take(pa.array(parts))
+    return taken.offsets.to_numpy()[groups], taken.flatten()
 
 
 def pack(documents: DataFrame) -> DataFrame:
@@ -82,20 +136,12 @@ def pack(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(compress, "pack long, rows binary")
 
 
-def int_lists(column: pa.ChunkedArray) -> Iterator[bytes]:
-    """Each list of integers as its bytes."""
-    for lists in column.chunks:
-        values, ends = lists.values.to_numpy(zero_copy_only=False).astype(np.int32).tobytes(), (4 * lists.offsets.to_numpy()).tolist()
-        yield from (values[i:j] for i, j in zip(ends, ends[1:]))
-
-
-def unpacked(packs: pa.Table) -> Iterator[pa.Table]:
-    for rows in packs["rows"]:
-        yield pa.ipc.open_stream(rows.as_buffer()).read_all()
+def unpacked(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
 
 
 def lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word, edges``: the pieces in each word, and its characters that are none.
+    """``words`` with ``edges``: the pieces in each word, and its characters that are none.
 
     An edge has its cost, start, size and id; ``ends`` and ``inner`` are bit
     masks of the borders at its ends and within it.
@@ -108,7 +154,7 @@ def lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .withColumn("piece", F.expr("substring(word, start + 1, size)"))
         .join(F.broadcast(pieces), "piece", "left")
         .where("id is not null or size = 1")
-        .groupBy("word")
+        .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(F.expr(edge))).alias("edges"))
     )
 
@@ -140,7 +186,7 @@ def viterbi_path(edges: Column) -> Column:
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word, ids`` for each distinct ``word``; characters without a piece become their bytes' pieces."""
+    """``words``, distinct rows with a ``word``, and its ``ids``; characters without a piece become their bytes' pieces."""
     path = (merged_path if vocabulary.merges else viterbi_path)(F.col("edges"))
     ordered = F.sort_array(F.transform(path, lambda e: F.struct(e["start"], e["id"])))
 
@@ -151,7 +197,7 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         octets = F.transform(F.sequence(F.lit(1), F.shiftright(F.length(code), 1)), lambda i: (F.conv(F.substring(code, 2 * i - 1, F.lit(2)), 16, 10) + vocabulary.first_byte).cast("int"))
         return F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(octets)
 
-    return lattice(words, vocabulary).select("word", F.flatten(F.transform(ordered, ids)).alias("ids"))
+    return lattice(words, vocabulary).select(*words.columns, F.flatten(F.transform(ordered, ids)).alias("ids"))
 
 
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
@@ -164,45 +210,60 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     documents = documents.drop("pieces")
     vocabulary = Vocabulary(model_file)
     packs = pack(documents).repartition("pack")
+    slots = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    id_type = np.uint16 if vocabulary.size <= 1 << 16 else np.uint32
 
-    def distinct(packs: pa.Table) -> tuple[set[str], list[str]]:
-        """The distinct runs of a pack, and their distinct words to ask for, in order."""
-        found: set[str] = set()
-        for rows in unpacked(packs):
-            for text in rows["text"]:
-                found.update(runs(text.as_py()))
-        return found, sorted({w for run in found for w in vocabulary.words(run) if len(w) <= LONGEST})
-
-    def ask(key: tuple, packs: pa.Table) -> pa.Table:
-        _, asked = distinct(packs)
-        return pa.table({"pack": pa.array([key[0].as_py()] * len(asked), pa.int64()), "n": pa.array(range(len(asked)), pa.int32()), "word": pa.array(asked, pa.string())})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A pack's distinct words, one row a slot."""
+        for batch in batches:
+            for number, rows in zip(batch.column("pack"), batch.column("rows")):
+                parts = take_apart(unpacked(rows)["text"], vocabulary, slots)
+                asked, start = np.unique(parts.slots[parts.slots >= 0], return_index=True)
+                ends = [*start, int((parts.slots >= 0).sum())]
+                words = pc.binary_join(pa.ListArray.from_arrays(ends, parts.distinct.cast(pa.string())), " ")
+                n = len(asked)
+                yield pa.record_batch(
+                    [pa.array(asked, pa.int32()), pa.array([number.as_py()] * n, pa.int64()), pa.array([stamp(parts)] * n, pa.int64()), words], names=["slot", "pack", "stamp", "words"]
+                )
+
+    def look_up(asked: pa.Table, encoded: pa.Table) -> pa.Table:
+        """The ids of all words of a slot that packs ask for, with the number of each word's ids."""
+        words = pc.split_pattern(asked["words"].combine_chunks(), " ")
+        at = pc.index_in(words.flatten(), value_set=encoded["word"].combine_chunks())
+        found = encoded["ids"].combine_chunks().take(at)
+        sizes, ids = found.value_lengths().to_numpy().astype(np.uint8), found.flatten().to_numpy().astype(id_type)
+        word_ends = words.offsets.to_numpy()
+        id_ends = found.offsets.to_numpy()[word_ends]
+        cut = lambda values, ends: pa.array([values[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
+        return pa.table({"pack": asked["pack"], "slot": asked["slot"], "stamp": asked["stamp"], "sizes": cut(sizes, word_ends), "ids": cut(ids, id_ends)})
 
     def answer(packs: pa.Table, answers: pa.Table) -> pa.Table:
-        found, asked = distinct(packs)
-        model = vocabulary.model()
-        before = len(model.encode("\n"))
-        known = {asked[n]: ids for n, ids in zip(answers["n"].to_pylist(), int_lists(answers["ids"]))}
-        del asked, answers
-
-        def ids_of(word: str) -> bytes:
-            return known[word] if word in known else np.array(model.encode("\n" + word)[before:], np.int32).tobytes()
-
-        encoded = {run: b"".join([ids_of(w) for w in vocabulary.words(run)]) for run in found}
-        del found, known
+        """The documents of a pack with their ids put together."""
+        answers = answers.sort_by("slot")
         done = []
-        for rows in unpacked(packs):
-            ids = [b"".join([encoded[run] for run in runs(text.as_py())]) for text in rows["text"]]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            done.append(rows.append_column("pieces", lists))
+        for rows in packs["rows"]:
+            rows = unpacked(rows)
+            parts = take_apart(rows["text"], vocabulary, slots)
+            if any(s != stamp(parts) for s in answers["stamp"].unique().to_pylist()):
+                raise RuntimeError("the documents changed their order while they were encoded; save them first")
+            model = vocabulary.model()
+            before = len(model.encode("\n"))
+            long_words = [model.encode("\n" + w)[before:] for w in parts.distinct.filter(pa.array(parts.slots < 0)).to_pylist()]
+            sizes = np.frombuffer(b"".join(answers["sizes"].to_pylist()), np.uint8).astype(np.int64)
+            ids = np.concatenate([np.frombuffer(b"".join(answers["ids"].to_pylist()), id_type), *long_words]).astype(np.int32)
+            ends = np.cumsum([0, *sizes, *map(len, long_words)])
+            word_ids = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids))
+            run_ids = pa.LargeListArray.from_arrays(*joined(word_ids, parts.run_words, parts.words))
+            ends, ids = joined(run_ids, parts.text_runs, parts.runs)
+            done.append(rows.append_column("pieces", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)))
         return pa.concat_tables(done)
 
-    asked = packs.groupBy("pack").applyInArrow(ask, "pack long, n int, word string").repartition("word")
-    words = asked.groupBy("word").agg(F.min("pack").alias("first_pack"), F.min("n").alias("first_n"))  # all columns, so that both uses share one shuffle
-    encoded = encode_words(words.where("first_pack is not null and first_n is not null").select("word"), vocabulary)
-    answers = asked.join(encoded, "word").select("pack", "n", "ids")
+    asked = packs.mapInArrow(ask, "slot int, pack long, stamp long, words string").repartition("slot")
+    words = asked.select("slot", F.explode(F.split("words", " ")).alias("word")).distinct()
+    encoded = encode_words(words, vocabulary).withColumnRenamed("slot", "word_slot")
+    found = asked.groupBy("slot").cogroup(encoded.groupBy("word_slot")).applyInArrow(look_up, "pack long, slot int, stamp long, sizes binary, ids binary")
     schema = StructType([*documents.schema.fields, StructField("pieces", ArrayType(IntegerType()))])
-    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(answer, schema)
+    return packs.groupBy("pack").cogroup(found.groupBy("pack")).applyInArrow(answer, schema)
 
 
 def decode(documents: DataFrame, model_file: str, column: str = "decoded") -> DataFrame:
