@@ -34,7 +34,7 @@ SPACE = "▁"
 RUN = re.compile(" +[^ ]*")
 #: Longer words are encoded where they stand, by the model's own code: a word's borders must fit one long.
 LONGEST = 60
-PACK_BYTES = 16 << 20
+PACK_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -221,9 +221,11 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
                 asked, start = np.unique(parts.slots[parts.slots >= 0], return_index=True)
                 ends = [*start, int((parts.slots >= 0).sum())]
                 words = pc.binary_join(pa.ListArray.from_arrays(ends, parts.distinct.cast(pa.string())), " ")
-                n = len(asked)
+                n, stamped = len(asked), stamp(parts)
+                del parts
+                pa.default_memory_pool().release_unused()
                 yield pa.record_batch(
-                    [pa.array(asked, pa.int32()), pa.array([number.as_py()] * n, pa.int64()), pa.array([stamp(parts)] * n, pa.int64()), words], names=["slot", "pack", "stamp", "words"]
+                    [pa.array(asked, pa.int32()), pa.array([number.as_py()] * n, pa.int64()), pa.array([stamped] * n, pa.int64()), words], names=["slot", "pack", "stamp", "words"]
                 )
 
     def look_up(asked: pa.Table, encoded: pa.Table) -> pa.Table:
@@ -256,10 +258,14 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
             run_ids = pa.LargeListArray.from_arrays(*joined(word_ids, parts.run_words, parts.words))
             ends, ids = joined(run_ids, parts.text_runs, parts.runs)
             done.append(rows.append_column("pieces", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)))
+            del parts, sizes, word_ids, run_ids, ends, ids
+            pa.default_memory_pool().release_unused()
         return pa.concat_tables(done)
 
     asked = packs.mapInArrow(ask, "slot int, pack long, stamp long, words string").repartition("slot")
-    words = asked.select("slot", F.explode(F.split("words", " ")).alias("word")).distinct()
+    words = asked.select("slot", "pack", "stamp", F.explode(F.split("words", " ")).alias("word")).groupBy("slot", "word")
+    words = words.agg(F.min("pack").alias("pack"), F.min("stamp").alias("stamp"))  # all columns, so that both uses share one shuffle
+    words = words.where("pack is not null and stamp is not null").select("slot", "word")
     encoded = encode_words(words, vocabulary).withColumnRenamed("slot", "word_slot")
     found = asked.groupBy("slot").cogroup(encoded.groupBy("word_slot")).applyInArrow(look_up, "pack long, slot int, stamp long, sizes binary, ids binary")
     schema = StructType([*documents.schema.fields, StructField("pieces", ArrayType(IntegerType()))])
