@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 #: Vectors of a block, and the most queries that one task runs against it.
 BLOCK, QUERIES = 1 << 15, 1 << 11
-#: Integer components are held within this size, so that scores fit 64 bits.
+#: Integer components must be within this size, so that scores fit 64 bits.
 LARGEST = 1 << 27
 
 
@@ -94,7 +94,8 @@ def best_rows(total: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarra
 
 def integers(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id, x`` with x = floor(scale * component); each distinct row once, without unusable ones."""
-    component = lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int")
+    too_large = F.raise_error(F.concat(F.lit("component too large for exact scores: "), F.col("vec_id").cast("string"))).cast("long")
+    component = lambda x: F.when(F.abs(x.cast("double") * scale) <= LARGEST, F.floor(x.cast("double") * scale)).otherwise(too_large).cast("int")
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & usable).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", component).alias("x")).distinct()
 
@@ -103,7 +104,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     """``query_id, rank, vec_id, score``: for each query the k other vectors of the largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``.  Components count as
-    floor(scale * component), at most 2**27 in size.  Equal scores rank by the
+    floor(scale * component); one beyond 2**27 raises an error, since its
+    scores might not fit 64 bits.  Equal scores rank by the
     smaller vec_id; a query's own vec_id is no match.  Vectors that are null
     or have a null or non-finite component take no part, nor do rows without
     vec_id; a repeated row counts once, and missing components are zeros.

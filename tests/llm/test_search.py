@@ -28,7 +28,10 @@ def test_top_matches(spark, k, n, monkeypatch):
 
 
 def test_short_large_and_no_vectors(spark):
-    table = spark.createDataFrame([(1, [1.0, 1.0]), (2, [2.0]), (3, []), (4, [1e30, 0.0])], "vec_id long, embedding array<float>")
+    table = spark.createDataFrame([(1, [1.0, 1.0]), (2, [2.0]), (3, []), (4, [500000.0, 0.0])], "vec_id long, embedding array<float>")
     got = search.top_matches(table, table.where("vec_id = 1"), k=9).collect()
-    assert [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(4, 256 * search.LARGEST), (2, 2 * 256 * 256), (3, 0)]
+    assert [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(4, 256 * 256 * 500000), (2, 2 * 256 * 256), (3, 0)]
     assert search.top_matches(table.limit(0), table).count() == search.top_matches(table, table.limit(0)).count() == 0
+    larger = spark.createDataFrame([(5, [600000.0]), (6, [700000.0])], table.schema)
+    with pytest.raises(Exception, match="component too large"):
+        search.top_matches(larger, table).collect()
