@@ -9,6 +9,8 @@ it doesn't matter how many others link there.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sellerlens.llm.lines import ascii_lower
@@ -38,25 +40,27 @@ def fitting_rule(host: Column, path: Column, rules: Rules) -> Column:
     return found
 
 
-def spread(edges: DataFrame, seeds: DataFrame, restart: float, rounds: int, tolerance: float) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, restart: float, tolerance: float) -> DataFrame:
     """``host, rank`` of a PageRank that starts again at ``seeds(host, seed)`` with chance ``restart``.
 
     ``edges(host, target, share)`` say what share of a host's rank the target
     gets.  Ranks are not scaled to a sum of 1: a host with seed 1 and no links
-    has rank ``restart``, however many hosts there are.
+    has rank ``restart``, however many hosts there are.  Rounds go on until no
+    rank changes by ``tolerance``; each takes a share ``restart`` off the last
+    one's changes, so an error is raised if that many rounds were not enough.
     """
     start = seeds.select("host", (F.col("seed") * restart).alias("rank"))
     ranks = start
     if edges.isEmpty():
         return ranks
-    for _ in range(rounds):
+    for _ in range(math.ceil(math.log(tolerance) / math.log1p(-restart)) + 10):
         passed = ranks.join(edges, "host").select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * (1 - restart)).alias("rank"))
         new = start.union(passed).groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
         change = new.join(ranks.withColumnRenamed("rank", "old"), "host", "left").agg(F.max(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0))))).first()[0]
         ranks = new
         if (change or 0.0) < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError("ranks don't settle; do a host's shares add up to more than 1?")
 
 
 def shares(links: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def shares(links: DataFrame) -> DataFrame:
     return links.join(totals, "host").select("host", "target", (F.col("n") / F.col("all")).alias("share"))
 
 
-def judge_urls(pages: DataFrame, rules: Rules, restart: float = 0.15, threshold: float = 0.5, rounds: int = 30, tolerance: float = 1e-4) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, restart: float = 0.15, threshold: float = 0.5, tolerance: float = 1e-5) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every row of ``pages(page_id, url, html)``.
 
     A host seeds trust with the share of its pages that a rule allows, and
@@ -93,8 +97,8 @@ def judge_urls(pages: DataFrame, rules: Rules, restart: float = 0.15, threshold:
     )
     forward = shares(links)
     back = forward.select(F.col("target").alias("host"), F.col("host").alias("target"), "share")
-    trust = spread(forward, seeds.select("host", F.col("allow").alias("seed")), restart, rounds, tolerance)
-    distrust = spread(back, seeds.select("host", F.col("block").alias("seed")), restart, rounds, tolerance)
+    trust = spread(forward, seeds.select("host", F.col("allow").alias("seed")), restart, tolerance)
+    distrust = spread(back, seeds.select("host", F.col("block").alias("seed")), restart, tolerance)
     standing = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full").fillna(0.0)
     blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= threshold * restart)
     return judged.join(standing, "host", "left").select(

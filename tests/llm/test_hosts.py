@@ -47,11 +47,17 @@ def test_ranks_solve_their_equation(spark):
     share = draw.random((6, 6)) * (draw.random((6, 6)) < 0.5)
     share /= np.maximum(share.sum(axis=1, keepdims=True), 1e-9)
     edges = spark.createDataFrame([(str(i), str(j), float(share[i, j])) for i, j in zip(*np.nonzero(share))], "host string, target string, share double")
-    ranks = spread(edges, spark.createDataFrame([("0", 1.0), ("3", 0.5)], "host string, seed double"), 0.3, 60, 1e-9)
+    ranks = spread(edges, spark.createDataFrame([("0", 1.0), ("3", 0.5)], "host string, seed double"), 0.3, 1e-9)
     want = np.linalg.solve(np.eye(6) - 0.7 * share.T, 0.3 * np.array([1, 0, 0, 0.5, 0, 0]))
     got = {r.host: r["rank"] for r in ranks.collect()}
     assert np.allclose([got.get(str(i), 0.0) for i in range(6)], want, atol=1e-6)
 
 
+def test_ranks_of_hosts_that_link_to_each_other_settle(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "host string, target string, share double")
+    ranks = spread(edges, spark.createDataFrame([("a", 1.0)], "host string, seed double"), 0.15, 1e-5)
+    assert {r.host: round(r["rank"], 3) for r in ranks.collect()} == {"a": 0.541, "b": 0.459}
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).count() == 0
