@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -68,8 +69,13 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pseudonymised(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents with pseudonyms for personal data, under a key for this report."""
-    return pseudonyms.replace_personal_data(table(spark, sf_dir, "documents"), key="documents report")
+    """The documents with pseudonyms for personal data.
+
+    The key is the session's ``spark.sellerlens.pseudonymKey``.  Without one a
+    key is drawn for this run alone, and nobody can take the pseudonyms back.
+    """
+    key = spark.conf.get("spark.sellerlens.pseudonymKey", None) or token_hex(32)
+    return pseudonyms.replace_personal_data(table(spark, sf_dir, "documents"), key)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:

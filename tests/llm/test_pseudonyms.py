@@ -97,3 +97,11 @@ def test_no_python_runs(spark):
     plan = replace_personal_data(documents(spark, TEXTS), "key")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "key").count() == 0
+
+
+def test_hosts_of_any_length(spark):
+    # A made-up address whose host has 100,000 parts.
+    text = "see x@" + "a." * 100_000 + "com or y@b.com..."
+    rows = spark.createDataFrame([(1, text), (2, text.replace("com", "1"))], "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(rows, "key").collect()}
+    assert got[1].n_replaced == 2 and len(got[1].text) == len(text) and got[2].text == text.replace("com", "1")
