@@ -6,6 +6,8 @@ import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sellerlens.llm.skew import attach
+
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = " \t\n\v\f\r"
 
@@ -37,9 +39,9 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 10, max_documents:
         .select("doc_id", "version", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
     )
     holders = F.count_distinct("doc_id") if max_documents > 1 else F.when(F.min("doc_id") < F.max("doc_id"), 2).otherwise(1)
-    shared = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), holders.alias("holders")).where(F.col("holders") > max_documents)
+    shared = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), holders.alias("holders"), F.count("*").alias("n")).where(F.col("holders") > max_documents)
     dropped = (
-        lines.join(shared.select("h1", "h2", "keeper"), ["h1", "h2"])
+        attach(lines, shared.drop("holders").checkpoint(), ["h1", "h2"])
         .where("doc_id > keeper")
         .groupBy(F.col("doc_id").alias("own_id"), F.col("version").alias("own_version"))
         .agg(F.collect_set("place").alias("own_places"))

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sellerlens.llm.skew import attach
 from sellerlens.llm.components import connected_components
 
 LEAF = 8
@@ -158,8 +159,8 @@ def near_groups(codes: DataFrame, max_bits: int) -> DataFrame:
     distinct = codes.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
     groups = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(groups, "fingerprint", "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
-    ids = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    return grouped.join(ids, "group").select("fingerprint", "group", "component_id")
+    ids = grouped.groupBy("group").agg(F.min("least").alias("component_id"), F.count("*").alias("n")).checkpoint()
+    return attach(grouped, ids, ["group"]).select("fingerprint", "group", "component_id")
 
 
 def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
