@@ -262,7 +262,8 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
             pa.default_memory_pool().release_unused()
         return pa.concat_tables(done)
 
-    asked = packs.mapInArrow(ask, "slot int, pack long, stamp long, words string").repartition("slot")
+    asked = packs.mapInArrow(ask, "slot int, pack long, stamp long, words string")
+    asked = asked.repartition(slots, "slot")  # a slot's words become some fifty times as many substrings
     words = asked.select("slot", "pack", "stamp", F.explode(F.split("words", " ")).alias("word")).groupBy("slot", "word")
     words = words.agg(F.min("pack").alias("pack"), F.min("stamp").alias("stamp"))  # all columns, so that both uses share one shuffle
     words = words.where("pack is not null and stamp is not null").select("slot", "word")
