@@ -2,38 +2,41 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def level_runs(values: np.ndarray, shortest: int = 7) -> list[int]:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def best_starts(sums: Column, squares: Column, penalty: Column, near: Column, shortest: int) -> Column:
     """First positions of the runs whose squared errors plus penalties are least.
 
-    Each run costs ``3 * ln(n) * v``, with v half the mean squared difference
-    between neighbours.  Of equal totals the one with fewer runs, then earlier
-    cuts, wins.
+    ``sums`` and ``squares`` run from 0 over the first days.  The fold keeps
+    the best split of every beginning of the series and extends it by one day
+    a step.  Of equal totals the one with fewer runs, then earlier cuts, wins.
     """
-    n = len(values)
-    if n < 2 * shortest:
-        return [0]
-    penalty = 3 * math.log(n) * float(np.mean(np.diff(values) ** 2)) / 2
-    total, squared = np.concatenate([[0.0], np.cumsum(values)]), np.concatenate([[0.0], np.cumsum(values**2)])
-    near = 1e-9 * (1 + squared[-1])
-    cost, cuts = np.full(n + 1, np.inf), [[] for _ in range(n + 1)]  # of the best split of the first values
-    cost[0] = 0.0
-    for end in range(shortest, n + 1):
-        start = np.arange(end - shortest + 1)
-        size, part = end - start, total[end] - total[start]
-        offers = cost[start] + squared[end] - squared[start] - part * part / size + penalty
-        best = offers.min()
-        if np.isfinite(best):
-            chosen = min((len(cuts[i]), cuts[i], i) for i in np.flatnonzero(offers <= best + near).tolist())[-1]
-            cost[end], cuts[end] = offers[chosen], [*cuts[chosen], chosen]
-    return cuts[n]
+    kind = "struct<total: double, runs: int, starts: array<int>>"
+    none = F.struct(F.lit(float("inf")).alias("total"), F.lit(0).alias("runs"), F.array().cast("array<int>").alias("starts")).cast(kind)
+    empty = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("runs"), F.array().cast("array<int>").alias("starts")).cast(kind))
+
+    def extend(splits: Column, end: Column) -> Column:
+        def offer(start: Column) -> Column:
+            part = F.get(sums, end) - F.get(sums, start)
+            error = F.get(squares, end) - F.get(squares, start) - part * part / (end - start)
+            before = F.get(splits, start)
+            total = before["total"] + error + penalty
+            return F.struct(F.rint(total / near).alias("size"), before["runs"].alias("runs"), before["starts"].alias("starts"), start.alias("start"), total.alias("total"))
+
+        best = F.array_min(F.transform(F.sequence(F.lit(0), end - shortest), offer))
+        longer = let(best, lambda b: F.struct(b["total"].alias("total"), (b["runs"] + 1).alias("runs"), F.array_append(b["starts"], b["start"]).alias("starts")).cast(kind))
+        return F.array_append(splits, F.when(end < shortest, none).otherwise(longer)).cast(f"array<{kind}>")
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(sums) - 1), empty.cast(f"array<{kind}>"), extend, lambda splits: F.element_at(splits, -1)["starts"])
 
 
 def sales_level_shifts(daily: DataFrame, shortest: int = 7) -> DataFrame:
@@ -41,23 +44,25 @@ def sales_level_shifts(daily: DataFrame, shortest: int = 7) -> DataFrame:
 
     ``daily`` has ``asin, date, units``, one row per product and report day;
     days without a row are skipped.  Runs have at least ``shortest`` report
-    days; a product with fewer than twice that many has one run.
+    days; a product with fewer than twice that many has one run.  Each run
+    costs ``3 * ln(days) * v``, with v half the mean squared difference between
+    neighbouring days, so only lasting shifts are worth one.
     """
-
-    def split(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("date")
-        units = rows["units"].to_numpy(float)
-        starts = level_runs(units, shortest)
-        ends = [*starts[1:], len(rows)]
-        means = [float(units[a:b].mean()) for a, b in zip(starts, ends)]
-        dates = rows["date"].tolist()
-        return pd.DataFrame({
-            "asin": rows["asin"].iloc[0], "run": range(1, len(starts) + 1), "start_date": [dates[a] for a in starts], "end_date": [dates[b - 1] for b in ends],
-            "days": [b - a for a, b in zip(starts, ends)], "mean_units": means, "change": [None, *np.diff(means).tolist()],
-        })
-
-    schema = "asin string, run bigint, start_date date, end_date date, days bigint, mean_units double, change double"
-    return daily.where("units is not null").select("asin", "date", "units").groupBy("asin").applyInPandas(split, schema)
+    order = Window.partitionBy("asin").orderBy("date")
+    units = F.col("units").cast("double")
+    rows = daily.where("units is not null").select("asin", "date", F.sum(units).over(order).alias("sum"), F.sum(units * units).over(order).alias("square"), (units - F.lag(units).over(order)).alias("step"))
+    series = rows.groupBy("asin").agg(F.sort_array(F.collect_list(F.struct("date", "sum", "square"))).alias("days"), F.avg(F.col("step") * F.col("step")).alias("noise"))
+    from_zero = lambda c: F.concat(F.array(F.lit(0.0)), F.transform("days", lambda d: d[c]))
+    series = series.select("asin", "days", "noise", F.size("days").alias("n"), from_zero("sum").alias("sums"), from_zero("square").alias("squares"))
+    starts = best_starts(F.col("sums"), F.col("squares"), 1.5 * F.log("n") * F.col("noise"), 1e-9 * (1 + F.element_at("squares", -1)), shortest)
+    split = series.withColumn("starts", F.when(F.col("n") < 2 * shortest, F.array(F.lit(0))).otherwise(starts)).withColumn("ends", F.concat(F.slice("starts", 2, F.col("n")), F.array("n")))
+    mean = lambda start, end: (F.get("sums", end) - F.get("sums", start)) / (end - start)
+    run = lambda start, k: F.struct(
+        (k + 1).cast("bigint").alias("run"), F.get("days", start)["date"].alias("start_date"), F.get("days", F.get("ends", k) - 1)["date"].alias("end_date"),
+        (F.get("ends", k) - start).cast("bigint").alias("days"), mean(start, F.get("ends", k)).alias("mean_units"),
+        F.when(k > 0, mean(start, F.get("ends", k)) - mean(F.get("starts", k - 1), start)).alias("change"),
+    )
+    return split.select("asin", F.inline(F.transform("starts", run)))
 
 
 def ad_spend_effect(days: DataFrame, longest_lag: int = 14) -> DataFrame:

@@ -167,11 +167,15 @@ def best_runs(values, shortest):
 
 
 def test_sales_levels(spark):
-    draw = np.random.default_rng(5)
-    for _ in range(60):
+    draw, series = np.random.default_rng(5), {}
+    for k in range(60):
         n = int(draw.integers(14, 27))
-        values = draw.integers(0, 3, n) + 4.0 * (np.arange(n) >= draw.integers(5, n)) * draw.integers(0, 3)
-        assert trends.level_runs(values) == best_runs(values, 7)
+        series[str(k)] = draw.integers(0, 3, n) + 4 * (np.arange(n) >= draw.integers(5, n)) * draw.integers(0, 3)
+    rows = [(k, day(i), int(v)) for k, values in series.items() for i, v in enumerate(values)]
+    starts = defaultdict(list)
+    for r in sorted(trends.sales_level_shifts(spark.createDataFrame(rows, "asin string, date date, units long")).collect()):
+        starts[r.asin].append((r.start_date - DAY).days)
+    assert starts == {k: best_runs(values, 7) for k, values in series.items()}
     rows = [("up", day(2 * i), 10 + 20 * (i >= 20)) for i in range(40)] + [("flat", day(i), 5) for i in range(50)] + [("short", day(i), i) for i in range(13)]
     got = trends.sales_level_shifts(spark.createDataFrame(rows, "asin string, date date, units long")).collect()
     assert sorted(tuple(r) for r in got if r.asin != "up") == [("flat", 1, day(0), day(49), 50, 5.0, None), ("short", 1, day(0), day(12), 13, 6.0, None)]
