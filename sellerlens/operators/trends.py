@@ -50,7 +50,8 @@ def sales_level_shifts(daily: DataFrame, shortest: int = 7) -> DataFrame:
     """
     order = Window.partitionBy("asin").orderBy("date")
     units = F.col("units").cast("double")
-    rows = daily.where("units is not null").select("asin", "date", F.sum(units).over(order).alias("sum"), F.sum(units * units).over(order).alias("square"), (units - F.lag(units).over(order)).alias("step"))
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes but much work, so don't join small tasks
+    rows = daily.where("units is not null").repartition(tasks, "asin").select("asin", "date", F.sum(units).over(order).alias("sum"), F.sum(units * units).over(order).alias("square"), (units - F.lag(units).over(order)).alias("step"))
     series = rows.groupBy("asin").agg(F.sort_array(F.collect_list(F.struct("date", "sum", "square"))).alias("days"), F.avg(F.col("step") * F.col("step")).alias("noise"))
     from_zero = lambda c: F.concat(F.array(F.lit(0.0)), F.transform("days", lambda d: d[c]))
     series = series.select("asin", "days", "noise", F.size("days").alias("n"), from_zero("sum").alias("sums"), from_zero("square").alias("squares"))
