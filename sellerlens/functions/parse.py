@@ -73,3 +73,11 @@ def parse_offset_ts(c: Column | str) -> Column:
 def week_start(c: Column | str) -> Column:
     """Monday of the week holding the date."""
     return F.date_trunc("week", _col(c)).cast("date")
+
+
+def csv_fields(c: Column | str) -> Column:
+    """The fields of one CSV record as an array of any length; a doubled quote within quotes means one quote."""
+    field = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+    text = lambda x: x.substr(F.lit(2), F.char_length(x))
+    unquoted = lambda x: F.when(x.startswith('"'), F.replace(x.substr(F.lit(2), F.char_length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(field), F.lit(0)), lambda x: unquoted(text(x)))

@@ -374,3 +374,48 @@ def daily_units_forecast(
 def forecast_daily_sales(forecast: DataFrame) -> DataFrame:
     """Mean forecast units per day per product, the daily-sales input of a reorder plan."""
     return forecast.groupBy("asin").agg(F.avg("units_forecast").alias("forecast_daily_sales"))
+
+
+def forecast_accuracy(business: DataFrame, products: DataFrame, holdout_days: int = 28) -> DataFrame:
+    """How far the daily forecast from a product's earlier days is off its last ``holdout_days`` days.
+
+    Days without a report row are not scored.  The naive forecast repeats the
+    last report day before the held-out ones.
+    """
+    days = business.join(products.select("asin"), "asin", "left_semi").select("asin", "date", "units_ordered")
+    days = days.join(days.groupBy("asin").agg(F.max("date").alias("holdout_end")), "asin")
+    held_out = F.datediff("holdout_end", "date") < holdout_days
+    earlier = days.where(~held_out)
+    # Seven days ahead hold each weekday's forecast once.
+    forecast = daily_units_forecast(earlier, products, horizon_days=7).select("asin", F.dayofweek("forecast_date").alias("dow"), "units_forecast")
+    naive = earlier.groupBy("asin").agg(F.max_by("units_ordered", "date").alias("naive"))
+    scored = days.where(held_out).withColumn("dow", F.dayofweek("date")).join(forecast, ["asin", "dow"], "left").join(naive, "asin", "left")
+    total = scored.groupBy("asin", "holdout_end").agg(
+        F.count("*").alias("report_days"),
+        F.sum("units_ordered").alias("actual_units"),
+        F.sum("units_forecast").alias("forecast_units"),
+        F.sum(F.abs(F.col("units_forecast") - F.col("units_ordered"))).alias("abs_error"),
+        F.sum(F.abs(F.col("naive") - F.col("units_ordered"))).cast("double").alias("naive_abs_error"),
+    )
+    return total.select(
+        "asin", "holdout_end", "report_days", "actual_units", "forecast_units", "abs_error", ratio("abs_error", "actual_units").alias("wape"),
+        ratio(F.col("forecast_units") - F.col("actual_units"), "actual_units").alias("bias"), "naive_abs_error",
+    )
+
+
+def month_close_restatement(business: DataFrame, ads: DataFrame, close_day: int = 6) -> DataFrame:
+    """Per seller and month, sales and ad spend as known when the month closed, and as known now.
+
+    Both tables have ``seller_id, date, amount, received_at``.  A month closes
+    as ``close_day`` of the next month begins; later rows are late.
+    """
+    rows = business.withColumn("kind", F.lit("sales")).unionByName(ads.withColumn("kind", F.lit("ad_spend"))).where("date is not null")
+    month = F.trunc("date", "month")
+    late = F.col("received_at") >= F.date_add(F.add_months(month, 1), close_day - 1).cast("timestamp_ntz")
+    amount = lambda kind, which: F.coalesce(F.sum(F.when((F.col("kind") == kind) & which, F.col("amount"))), F.lit(0)).cast("decimal(18,2)")
+    state = [amount(kind, which).alias(f"{kind}_{name}") for kind in ("sales", "ad_spend") for name, which in (("at_close", ~late), ("now", F.lit(True)))]
+    total = rows.groupBy("seller_id", month.alias("month")).agg(*state, F.count_if(late).alias("late_rows"), F.max("received_at").alias("last_received_at"))
+    return total.select(
+        "seller_id", "month", "sales_at_close", "sales_now", "ad_spend_at_close", "ad_spend_now",
+        pct("ad_spend_at_close", "sales_at_close").alias("tacos_at_close_pct"), pct("ad_spend_now", "sales_now").alias("tacos_now_pct"), "late_rows", "last_received_at",
+    )

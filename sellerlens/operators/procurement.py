@@ -194,3 +194,29 @@ def supplier_comparison(orders: DataFrame) -> DataFrame:
         "seller_id", "component", "supplier", "orders", "units", "cost", "unit_cost", "last_ordered_on", "suppliers", "cheapest_unit_cost",
         (F.col("units") * F.col("cheapest_unit_cost")).alias("cost_at_cheapest"),
     )
+
+
+def next_purchases(orders: DataFrame, products: DataFrame, reorder: DataFrame, as_of: str, horizon_days: int = 30, cover_days: int = 90, safety_days: int = 5) -> DataFrame:
+    """Components to buy for products due for reorder, at each component's cheapest supplier so far.
+
+    ``products`` are current products and ``reorder`` their reorder dates.  An
+    order covers the lead time, the safety days and ``cover_days``; what the
+    product's latest order left of a component is taken off.
+    """
+    due = reorder.where(F.col("reorder_date") <= F.date_add(F.lit(as_of).cast("date"), horizon_days)).select("asin")
+    wanted = F.col("daily_sales") * (F.col("lead_time_days") + safety_days + cover_days) - F.col("current_stock")
+    parts = (
+        products.join(due, "asin", "left_semi")
+        .select("seller_id", "asin", wanted.cast("bigint").alias("products"), F.inline("bom"))
+        .where("component is not null and quantity is not null")
+        .groupBy("seller_id", "asin", "products", "component")
+        .agg(F.sum("quantity").alias("quantity"))
+        .withColumn("needed", F.col("quantity") * F.col("products"))
+    )
+    last = orders.groupBy("asin").agg(F.max(F.struct("ordered_on", "order_name")).alias("last")).select("asin", "last.order_name")
+    left = orders.join(last, ["asin", "order_name"], "left_semi").select("asin", F.inline("units")).groupBy("asin", "component").agg(F.sum("stock").alias("stock"))
+    cheapest = supplier_comparison(orders).groupBy("seller_id", "component").agg(F.min(F.struct("unit_cost", "supplier")).alias("best"))
+    bought = parts.join(left, ["asin", "component"], "left").join(cheapest, ["seller_id", "component"], "left").withColumn("left_over", F.coalesce("stock", F.lit(0)))
+    return bought.withColumn("units", F.greatest(F.col("needed") - F.col("left_over"), F.lit(0))).select(
+        "seller_id", "asin", "component", "products", "needed", "left_over", "units", "best.supplier", "best.unit_cost", (F.col("units") * F.col("best.unit_cost")).alias("cost")
+    )

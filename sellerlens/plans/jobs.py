@@ -17,13 +17,16 @@ from sellerlens import queries as Q
 from sellerlens.operators import (
     campaigns as C,
     geography as G,
+    launches as LA,
     ledger as LG,
+    market as MK,
     performance as P,
     procurement as PO,
     products as PR,
     search_terms as S,
 )
 from sellerlens.plans.tables import append_new, history, join_path, newest, newest_parts, stored, touched, write_run
+from sellerlens.sources.files import export_list
 from sellerlens.sources.tables import Tables
 
 
@@ -231,3 +234,52 @@ def campaign_daily_table(spark: SparkSession, data_dir: str, out_dir: str) -> di
     path = write_run(C.clean_campaign_report(raw), join_path(out_dir, "campaign_daily"), ["date"])
     quarantine = write_run(C.campaign_quarantine(raw), join_path(out_dir, "quarantine"))
     return {"campaign_daily": path, "quarantine": quarantine}
+
+
+def search_term_harvest_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write all harvested terms, the list to negate, and the list to promote that are not exact keywords yet."""
+    path = write_run(Q.search_term_harvest(spark, data_dir), join_path(out_dir, "terms"))
+    terms = spark.read.parquet(path)
+    return {
+        "terms": path,
+        "negate": write_run(terms.where(F.col("action").isin(LA.NEGATE, LA.UPSCALE_AND_NEGATE)), join_path(out_dir, "negate")),
+        "promote": write_run(terms.where((F.col("action") != LA.NEGATE) & ~F.col("already_exact")), join_path(out_dir, "promote")),
+    }
+
+
+def campaign_launch_plan_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the launch plan; the newest run counts."""
+    return {"campaigns": write_run(Q.campaign_launch_plan(spark, data_dir), join_path(out_dir, "campaigns"))}
+
+
+def next_purchase_orders_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the purchase plan; the newest run counts."""
+    return {"purchases": write_run(Q.next_purchase_orders(spark, data_dir), join_path(out_dir, "purchases"))}
+
+
+def month_close_restatement_run(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Write the months that the reports hold; each month counts as its newest run has it."""
+    rows = Q.month_close_restatement(spark, data_dir)
+    write_run(rows, table_dir, ["month"])
+    return newest_parts(spark, table_dir, "month", rows.schema).select(rows.columns)
+
+
+def competitor_page_run(spark: SparkSession, data_dir: str, out_dir: str, seller_id: str | None = None, file_name: str | None = None) -> dict:
+    """Write results per listed product and the lists' sizes; the list named by seller and file also as CSV."""
+    out = {"pages": write_run(Q.competitor_pages(spark, data_dir), join_path(out_dir, "pages"))}
+    pages = spark.read.parquet(out["pages"])
+    out["list_sizes"] = write_run(pages.groupBy("seller_id", "file_name").agg(F.count("*").alias("products")), join_path(out_dir, "list_sizes"))
+    if file_name is not None:
+        lists = pages.select(F.concat_ws("/", "seller_id", "file_name").alias("list"), F.col("product_code").alias("asin"))
+        out["exported"] = join_path(out_dir, "exported", out["pages"].rpartition("/")[2])
+        export_list(lists, f"{seller_id}/{file_name}", out["exported"])
+    return out
+
+
+def top_term_positions_run(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the products' positions, and apart from them the records whose fields don't match their header."""
+    records = MK.top_term_records(Tables(spark, data_dir).top_search_term_lines)
+    return {
+        "quarantine": write_run(records.where("not complete").select("file_name", "line_number", "fields"), join_path(out_dir, "quarantine")),
+        "positions": write_run(Q.top_term_positions(spark, data_dir), join_path(out_dir, "positions")),
+    }

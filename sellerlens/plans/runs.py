@@ -159,3 +159,49 @@ def flatten_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "order-lines", Q.flatten_purchase_orders,
         lambda out: spark.read.parquet(jobs.flatten_purchase_orders(spark, data_dir, out)["lines"]),
     )
+
+
+def search_term_harvest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms to negate or promote as written, with both lists beside them."""
+    return _run(
+        spark, data_dir, "search-term-harvest", Q.search_term_harvest,
+        lambda out: spark.read.parquet(jobs.search_term_harvest_run(spark, data_dir, out)["terms"]),
+    )
+
+
+def campaign_launch_plan_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written plan of new campaigns."""
+    return _run(
+        spark, data_dir, "campaign-launch-plan", Q.campaign_launch_plan,
+        lambda out: spark.read.parquet(jobs.campaign_launch_plan_run(spark, data_dir, out)["campaigns"]),
+    )
+
+
+def next_purchase_orders_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written purchase plan."""
+    return _run(
+        spark, data_dir, "next-purchase-orders", Q.next_purchase_orders,
+        lambda out: spark.read.parquet(jobs.next_purchase_orders_run(spark, data_dir, out)["purchases"]),
+    )
+
+
+def top_term_positions_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions as written; records that don't match their header are set aside."""
+    return _run(
+        spark, data_dir, "top-term-positions", Q.top_term_positions,
+        lambda out: spark.read.parquet(jobs.top_term_positions_run(spark, data_dir, out)["positions"]),
+    )
+
+
+def month_close_restatement_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of restated months after a run over all reports."""
+    return _run(spark, data_dir, "restatements", Q.month_close_restatement, lambda out: jobs.month_close_restatement_run(spark, data_dir, out))
+
+
+def competitor_page_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results per listed product as written; the first seller's first list is exported too."""
+    def write(out: str) -> DataFrame:
+        chosen = Tables(spark, data_dir).competitor_list_lines.agg(F.min(F.struct("seller_id", "file_name")).alias("c")).first().c
+        return spark.read.parquet(jobs.competitor_page_run(spark, data_dir, out, *(chosen or ()))["pages"])
+
+    return _run(spark, data_dir, "competitor-pages", Q.competitor_pages, write)

@@ -20,7 +20,9 @@ from sellerlens.operators import (
     coverage as CV,
     geography as G,
     keywords as K,
+    launches as LA,
     ledger as LG,
+    market as MK,
     performance as P,
     procurement as PO,
     products as PR,
@@ -809,6 +811,61 @@ def ad_spend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.ad_spend_effect(P.daily_performance(_business(spark, data_dir), _campaigns(spark, data_dir)))
 
 
+# ---------------------------------------------------------------- next steps
+
+def search_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search query of a product, the step to a purchase at which it falls behind the market most."""
+    return LA.search_funnel(Tables(spark, data_dir).query_performance_rows)
+
+
+def campaign_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms that several campaigns of a product pay for, and which of them sells cheapest."""
+    return LA.campaign_overlap(_current_terms(spark, data_dir))
+
+
+def search_term_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms of broad and phrase campaigns to negate or to promote to exact keywords."""
+    return LA.search_term_harvest(S.with_campaign_labels(_terms(spark, data_dir)), _current_terms(spark, data_dir))
+
+
+def campaign_launch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New campaigns for tracked keywords that nothing advertises, with their first bids."""
+    t = Tables(spark, data_dir)
+    return LA.campaign_launches(K.unadvertised_keywords(_latest_classes(spark, data_dir), t.search_term_report), t.search_term_report, t.keyword_research_rows)
+
+
+def next_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components to buy for products due for reorder, with quantities, suppliers and costs."""
+    products = _products(spark, data_dir)
+    return PO.next_purchases(_orders(spark, data_dir), products, PR.reorder_plan(products, AS_OF), AS_OF)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the daily units forecast over each product's last four weeks, held out."""
+    return P.forecast_accuracy(_business(spark, data_dir), _products(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reports that came after a month's close changed its sales and ad spend."""
+    t = Tables(spark, data_dir)
+    amount = lambda c: F.coalesce(c, F.lit(0)).alias("amount")
+    business = P.parse_business_report(t.business_report_days).select("seller_id", "asin", "date", amount("sales"), "received_at").distinct().drop("asin")
+    ads = C.parse_campaign_report(t.campaign_report_days).select("seller_id", "campaign_name", "date", amount("spend"), "received_at").distinct().drop("campaign_name")
+    return P.month_close_restatement(business, ads)
+
+
+def competitor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each seller's ads earned on the pages of the products on its competitor lists."""
+    return MK.competitor_pages(MK.listed_products(Tables(spark, data_dir).competitor_list_lines), _current_terms(spark, data_dir))
+
+
+def top_term_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sellers' products among the most-clicked ones of the market's top search terms."""
+    t = Tables(spark, data_dir)
+    tracked = K.latest_snapshot(_clean_tracker(spark, data_dir))
+    return MK.top_term_positions(MK.top_term_records(t.top_search_term_lines), _products(spark, data_dir), tracked, t.search_term_report)
+
+
 # ---------------------------------------------------------------- stream ingest over the stored tables
 
 def _streamed(spark: SparkSession, data_dir: str, table: str, columns: list[str]) -> DataFrame:

@@ -101,6 +101,15 @@ REPORTS = {
     "search_term_words": "search_term_words",
     "supplier_comparison": "supplier_comparison",
     "rank_changes": "rank_changes",
+    "search_funnel_report": "search_funnel_report",
+    "campaign_overlap_report": "campaign_overlap_report",
+    "forecast_accuracy": "forecast_accuracy",
+    "search_term_harvest_run": "search_term_harvest",
+    "campaign_launch_plan_run": "campaign_launch_plan",
+    "next_purchase_orders_run": "next_purchase_orders",
+    "month_close_restatement_run": "month_close_restatement",
+    "competitor_page_run": "competitor_pages",
+    "top_term_positions_run": "top_term_positions",
 }
 
 
