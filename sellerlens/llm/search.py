@@ -4,17 +4,21 @@ Vectors are rounded to integers and cut into blocks.  A block's index holds,
 for every dimension and binary digit, a bitmap with one bit a vector.  A
 query's scores are sums of shifted digits, so they are added up for 64 vectors
 at a time with AND, OR and XOR; the best rows are then picked from the score's
-most significant bitmap downward.
+most significant bitmap downward.  Blocks stay where they are, and the much
+smaller queries are sent to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Vectors of a block, and the most queries that one task runs against it.
-BLOCK, QUERIES = 1 << 15, 1 << 11
+#: Vectors of a block, and the most blocks that a task holds at a time.
+BLOCK, HELD = 1 << 15, 16
 #: Integer components must be within this size, so that scores fit 64 bits.
 LARGEST = 1 << 27
 
@@ -112,9 +116,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     """
     spark = vectors.sparkSession
     vectors, queries = integers(vectors, scale).checkpoint(), integers(queries, scale).checkpoint()
-    n_queries = queries.count()
-    blocks = max(1, -(-vectors.count() // BLOCK))
-    groups = max(1, -(-n_queries // QUERIES), min(n_queries // 32, int(spark.conf.get("spark.sql.shuffle.partitions")) // blocks))
+    n, tasks = vectors.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, -(-n // BLOCK), min(n // 1024, tasks))
+    shards = min(blocks, max(tasks, -(-blocks // HELD)))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
@@ -122,32 +126,45 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
         row = {"block": [key[0].as_py()], "ids": [table["vec_id"].to_numpy().tobytes()], "slices": [slices.tobytes()], "dims": [slices.shape[0]], "digits": [slices.shape[1]], "low": [low]}
         return pa.table(row).cast(pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("slices", pa.binary()), ("dims", pa.int32()), ("digits", pa.int32()), ("low", pa.int64())]))
 
-    def search(index: pa.Table, asked: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
-        for block in index.to_pylist() if len(asked) else []:
-            ids = np.frombuffer(block["ids"], np.int64)
-            slices = np.frombuffer(block["slices"], np.uint64).reshape(block["dims"], block["digits"], -1)
-            everyone = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
-            wanted = np.zeros((len(asked), block["dims"]), dtype=np.int64)
-            given = to_matrix(asked["x"])[:, : block["dims"]]
-            wanted[:, : given.shape[1]] = given
-            for query_id, query in zip(asked["vec_id"].to_pylist(), wanted):
-                total, excess = add_up(slices, query)
-                allowed = everyone.copy()
-                for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
-                    allowed[own // 64] &= ~np.uint64(1 << own % 64)
-                best = best_rows(total, allowed, k)
-                scores = sum(((bits[best // 64] >> (best % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << w for w, bits in enumerate(total)), np.zeros(len(best), np.int64))
-                scores += block["low"] * int(query.sum()) - excess
-                found += zip([query_id] * len(best), ids[best].tolist(), scores.tolist())
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), zip(*found))) if found else {"query_id": [], "vec_id": [], "score": []}).cast(pa.schema([(c, pa.int64()) for c in ("query_id", "vec_id", "score")]))
+    def matches(block: dict, asked: pa.Table) -> Iterator[tuple[int, int, int]]:
+        ids = np.frombuffer(block["ids"], np.int64)
+        slices = np.frombuffer(block["slices"], np.uint64).reshape(block["dims"], block["digits"], -1)
+        everyone = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
+        wanted = np.zeros((len(asked), block["dims"]), dtype=np.int64)
+        given = to_matrix(asked["x"])[:, : block["dims"]]
+        wanted[:, : given.shape[1]] = given
+        for query_id, query in zip(asked["vec_id"].to_pylist(), wanted):
+            total, excess = add_up(slices, query)
+            allowed = everyone.copy()
+            for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
+                allowed[own // 64] &= ~np.uint64(1 << own % 64)
+            best = best_rows(total, allowed, k)
+            scores = sum(((bits[best // 64] >> (best % 64).astype(np.uint64) & np.uint64(1)).astype(np.int64) << w for w, bits in enumerate(total)), np.zeros(len(best), np.int64))
+            scores += block["low"] * int(query.sum()) - excess
+            yield from zip([query_id] * len(best), ids[best].tolist(), scores.tolist())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold a shard's blocks, which come first, while its queries pass by."""
+        shard, held = None, []
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            for here in rows["shard"].unique().to_pylist():
+                if here != shard:
+                    shard, held = here, []
+                own = rows.filter(pc.equal(rows["shard"], here))
+                held += own.filter(pc.is_valid(own["ids"])).drop_columns(["vec_id", "x"]).to_pylist()
+                asked = own.filter(pc.is_null(own["ids"]))
+                found = [m for block in held if len(asked) for m in matches(block, asked)]
+                if found:
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=["query_id", "vec_id", "score"])
 
     index = (
         vectors.groupBy(F.pmod(F.xxhash64("vec_id", "x"), F.lit(blocks)).alias("block"))
         .applyInArrow(build, "block long, ids binary, slices binary, dims int, digits int, low long")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .withColumn("shard", F.pmod("block", F.lit(shards)))
     )
-    asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = index.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(search, "query_id long, vec_id long, score long")
+    asked = queries.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    together = index.unionByName(asked, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", F.col("ids").isNull())
+    found = together.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
