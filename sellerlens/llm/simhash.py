@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Fingerprints are compared through a hierarchical index.  Its upper nodes are
-masked bit patterns: 64 bits are cut into ``max_bits + 2`` fields, and two
-fingerprints that differ in at most ``max_bits`` bits agree in two whole
-fields, so they meet under a node of two equal fields.  Below a node,
+masked bit patterns: 64 bits are cut into fields, and two fingerprints that
+differ in at most ``max_bits`` bits agree in all fields but so many, so they
+meet under a node of these equal fields.  The more fingerprints there are, the
+more fields are taken, so that nodes stay small.  Below a node,
 fingerprints are sorted by Gray rank and cut into leaves of neighbours that
 share most bits; a pair of leaves is left out as soon as the bits that each
 has in common differ in too many places.
@@ -26,6 +27,8 @@ from sellerlens.llm.components import connected_components
 LEAF = 8
 #: Fingerprints of one node that one task compares; larger nodes are cut into tiles.
 TILE = 4096
+#: More fields are taken if nodes of evenly spread fingerprints were larger than this.
+NODE = 256
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -110,11 +113,19 @@ def link_within_nodes(node: np.ndarray, codes: np.ndarray, max_bits: int) -> np.
     return labels
 
 
+def node_masks(n: int, max_bits: int) -> list[int]:
+    """The masks of the upper nodes for ``n`` fingerprints, as signed integers."""
+    count = max_bits + 2
+    while count < 64 and n >> 64 * (count - max_bits) // count > NODE:
+        count += 1
+    edges = np.linspace(0, 64, count + 1).round().astype(int).tolist()
+    fields = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return [int(np.array(sum(chosen), np.uint64).view(np.int64)) for chosen in combinations(fields, count - max_bits)]
+
+
 def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` that join all distinct ``codes(fingerprint)`` within max_bits of each other; no pair lists."""
-    edges = np.linspace(0, 64, max_bits + 3).round().astype(int)
-    fields = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [int(np.array(x | y, np.uint64).view(np.int64)) for x, y in combinations(fields, 2)]
+    masks = node_masks(codes.count(), max_bits)
     nodes = codes.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks])).alias("mask", "pattern"))
     sizes = nodes.groupBy("mask", "pattern").agg(F.count("*").alias("size")).where("size > 1")
     tiles = F.ceil(F.col("size") / TILE).cast("int")

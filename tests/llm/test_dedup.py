@@ -11,7 +11,8 @@ from rows import LOWER, SCHEMA, SPACE, WORD, documents, texts
 
 from sellerlens.llm.lines import drop_shared_lines
 from sellerlens.llm.passages import remove_repeats
-from sellerlens.llm.simhash import keep_one_of_each, near_duplicates
+from sellerlens.llm import simhash
+from sellerlens.llm.simhash import keep_one_of_each, near_duplicates, node_masks
 
 
 def without_repeats(rows, window):
@@ -99,6 +100,19 @@ def test_near_duplicates(spark, bits):
     assert len(got) == len(codes)
 
 
+@pytest.mark.parametrize("n, masks", [(10**6, 15), (10**9, 35), (10**11, 70)])
+def test_more_fingerprints_have_finer_nodes(spark, monkeypatch, n, masks):
+    found = node_masks(n, 4)
+    draw = random.Random(n)
+    assert len(found) == masks
+    for _ in range(2000):
+        apart = sum({1 << draw.randrange(64) for _ in range(4)})
+        assert any(apart & m % 2**64 == 0 for m in found)
+    monkeypatch.setattr(simhash, "node_masks", lambda _, bits: found)
+    codes = {i: fingerprint(t, 4) for i, t in texts().items()}
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark), max_bits=4).collect()} == groups(codes, 4)
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = keep_one_of_each(documents(spark))
     ids = {r.doc_id for r in kept.collect()}
