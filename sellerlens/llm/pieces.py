@@ -32,8 +32,8 @@ from sellerlens.llm.text import span_hashes
 SPACE = "▁"
 #: A text is cut before its spaces; no piece goes on after them.
 RUN = re.compile(" +[^ ]*")
-#: Longer words are encoded where they stand, by the model's own code: a word's borders must fit one long.
-LONGEST = 60
+#: Longer words, such as encoded files, are encoded where they stand by the model's own code: a word's edges meet in one row.
+LONGEST = 10_000
 PACK_BYTES = 8 << 20
 
 
@@ -144,10 +144,11 @@ def lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``words`` with ``edges``: the pieces in each word, and its characters that are none.
 
     An edge has its cost, start, size and id; ``ends`` and ``inner`` are bit
-    masks of the borders at its ends and within it.
+    masks of the borders at its ends and within it, for words of up to 62
+    characters.
     """
     pieces = words.sparkSession.createDataFrame(vocabulary.rows, "piece string, id int, score double")
-    edge = "struct(-coalesce(score, -1e9D) as cost, start, size, id, shiftleft(1L, start) | shiftleft(1L, start + size) as ends, shiftleft(1L, start + size) - shiftleft(1L, start + 1) as inner)"
+    edge = "struct(-coalesce(score, -1e9D) as cost, start, size, id, shiftleft(1L, start) | shiftleft(1L, start + size) as ends, try_subtract(shiftleft(1L, start + size), shiftleft(1L, start + 1)) as inner)"
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(vocabulary.longest), F.char_length("word") - F.col("start")))))
@@ -160,10 +161,30 @@ def lattice(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def merged_path(edges: Column) -> Column:
-    """The word's pieces after all merges; borders that still stand are the bits of a long.
+    """The word's pieces after all merges.
 
     An edge is a merge if both its ends and just one border within it stand.
+    Borders that stand are the bits of a long, and in longer words the ones of
+    a binary string.
     """
+    return F.when(F.char_length("word") < 63, merged_short(edges)).otherwise(merged_long(edges))
+
+
+def merged_long(edges: Column) -> Column:
+    within = lambda borders, e: F.substring(borders, e["start"] + 1, e["size"] + 1).cast("string")
+    whole = lambda e: F.concat(F.lit("1"), F.repeat(F.lit("0"), e["size"] - 1), F.lit("1"))
+
+    def merge(borders: Column, e: Column) -> Column:
+        here = within(borders, e)
+        is_merge = here.startswith("1") & here.endswith("1") & (F.replace(here, F.lit("0"), F.lit("")) == "111")
+        return F.when(is_merge, F.overlay(borders, whole(e).cast("binary"), e["start"] + 1)).otherwise(borders)
+
+    borders = F.aggregate(edges, F.repeat(F.lit("1"), F.char_length("word") + 1).cast("binary"), merge)
+    path = lambda borders: F.filter(edges, lambda e: within(borders, e) == whole(e))
+    return F.element_at(F.transform(F.array(borders), path), 1)
+
+
+def merged_short(edges: Column) -> Column:
     stands = lambda borders, e: borders.bitwiseAND(e["ends"]) == e["ends"]
     merge = lambda borders, e: F.when((F.bit_count(borders.bitwiseAND(e["inner"])) == 1) & stands(borders, e), borders.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(borders)
     borders = F.aggregate(edges, F.expr("shiftleft(1L, char_length(word) + 1) - 1"), merge)
@@ -233,7 +254,7 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
         words = pc.split_pattern(asked["words"].combine_chunks(), " ")
         at = pc.index_in(words.flatten(), value_set=encoded["word"].combine_chunks())
         found = encoded["ids"].combine_chunks().take(at)
-        sizes, ids = found.value_lengths().to_numpy().astype(np.uint8), found.flatten().to_numpy().astype(id_type)
+        sizes, ids = found.value_lengths().to_numpy().astype(np.uint16), found.flatten().to_numpy().astype(id_type)
         word_ends = words.offsets.to_numpy()
         id_ends = found.offsets.to_numpy()[word_ends]
         cut = lambda values, ends: pa.array([values[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
@@ -251,7 +272,7 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
             model = vocabulary.model()
             before = len(model.encode("\n"))
             long_words = [model.encode("\n" + w)[before:] for w in parts.distinct.filter(pa.array(parts.slots < 0)).to_pylist()]
-            sizes = np.frombuffer(b"".join(answers["sizes"].to_pylist()), np.uint8).astype(np.int64)
+            sizes = np.frombuffer(b"".join(answers["sizes"].to_pylist()), np.uint16).astype(np.int64)
             ids = np.concatenate([np.frombuffer(b"".join(answers["ids"].to_pylist()), id_type), *long_words]).astype(np.int32)
             ends = np.cumsum([0, *sizes, *map(len, long_words)])
             word_ids = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids))

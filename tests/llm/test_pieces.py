@@ -16,7 +16,7 @@ def model_file():
 
 
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, model_file):
-    rows = texts() | {100: "  two  spaces \n\n\nnew\tline ", 101: "naïve m². x_1 ::_ 日本語 🙂", 102: "=" * 500, 103: " "}
+    rows = texts() | {100: "  two  spaces \n\n\nnew\tline ", 101: "naïve m². x_1 ::_ 日本語 🙂", 102: "=" * 500, 103: " ", 104: "abcdefghij" * 7 + "é" * 70, 105: "internationalisation" * 300}
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     got = pieces.decode(pieces.encode(documents(spark, rows), model_file), model_file).collect()
     assert {r.doc_id: r.pieces for r in got} == {i: model.encode(t or "") for i, t in rows.items()}
