@@ -753,9 +753,13 @@ def fifo_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misspelt_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' search terms one typing error away from a keyword the seller tracks, with their results."""
-    terms = _current_terms(spark, data_dir).groupBy("seller_id", SP.plain(F.col("customer_search_term")).alias("term")).agg(
+    from sellerlens.session import scratch_path
+
+    path = scratch_path(spark, "plain-terms")  # read twice below: the report itself is merged once
+    _current_terms(spark, data_dir).groupBy("seller_id", SP.plain(F.col("customer_search_term")).alias("term")).agg(
         F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"), F.sum("orders_7d").alias("orders"), F.sum("sales_7d").alias("sales")
-    )
+    ).write.parquet(path)
+    terms = spark.read.parquet(path)
     keywords = _clean_tracker(spark, data_dir).select("seller_id", SP.plain(F.col("keyword")).alias("keyword")).distinct()
     return SP.misspelt_terms(terms, keywords).select("seller_id", "term", "keyword", "clicks", "spend", "orders", "sales")
 

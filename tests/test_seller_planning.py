@@ -4,6 +4,7 @@ import datetime
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -82,6 +83,15 @@ def test_one_typing_error(spark):
     assert text == "marble hooks"
 
 
+def test_variants_of_keywords_are_never_broadcast(spark):
+    # Two short texts look small enough to broadcast, as long lists do before their variants are made.
+    terms, keywords = (spark.sql(f"select * from values ('s', '{text}') as t(seller_id, {name})") for name, text in (("term", "hook"), ("keyword", "hooks")))
+    found = spelling.misspelt_terms(terms, keywords)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [variant" in plan and not re.search(r"BroadcastHashJoin \[[^]]*variant", plan)
+    assert [tuple(r) for r in found.collect()] == [("s", "hook", "hooks")]
+
+
 def test_products_bought_together(spark):
     draw = random.Random(8)
     orders = {("s", f"o{i}"): set(draw.choices("ABCDEFG", k=draw.randint(1, 5))) for i in range(60)}
