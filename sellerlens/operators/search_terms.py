@@ -232,10 +232,16 @@ def segment(objective: Column) -> Column:
     return F.when(objective == STAY_ON_TOP, "stay_on_top").when(objective == BOOST, "boost").otherwise("other")
 
 
-def approx_distinct_search_terms(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customer terms per seller and week, plus exact row count."""
+def approx_distinct_search_terms(raw: DataFrame, lg_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customer terms per seller and week, plus exact row count.
+
+    These sketches grow with their terms up to ``2 ** lg_size`` cells, so the
+    many weeks with few terms take little memory.  They skip empty text, hence
+    the character before each term.
+    """
+    term = F.concat(F.lit("="), "customer_search_term")
     return raw.groupBy("seller_id", "report_start").agg(
-        F.approx_count_distinct("customer_search_term", rsd).cast("double").alias("distinct_terms"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(term, F.lit(lg_size))).cast("double").alias("distinct_terms"),
         F.count(F.lit(1)).alias("exact_rows"),
     )
 

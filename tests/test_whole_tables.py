@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerlens import queries as Q
-from sellerlens.operators.search_terms import current_search_terms
+from sellerlens.operators.search_terms import approx_distinct_search_terms, current_search_terms
 
 # Report -> key that must be unique in its result.
 KEYS = {
@@ -103,6 +103,13 @@ def test_approx_distinct_terms_within_five_percent(spark, sf001):
     assert j.where(F.col("exact_rows") != F.col("rows")).count() == 0
 
 
+def test_approx_distinct_terms_take_memory_by_their_number(spark):
+    rows = spark.sql("select * from values ('s', 1, ''), ('s', 1, 'a'), ('s', 1, 'a'), ('t', 1, null) as t(seller_id, report_start, customer_search_term)")
+    got = approx_distinct_search_terms(rows)
+    assert sorted((r.seller_id, round(r.distinct_terms), r.exact_rows) for r in got.collect()) == [("s", 2, 3), ("t", 0, 1)]
+    assert "ObjectHashAggregate" in got._jdf.queryExecution().sparkPlan().toString()  # a plain one reserves full sketches for every week
+
+
 def test_cpc_quantiles_within_one_percent_of_rank(spark, sf001):
     got = {r["targeting_lc"]: r for r in Q.search_term_cpc_quantiles(spark, sf001).collect()}
     raw = spark.read.parquet(f"{sf001}/search_term_report.parquet")
