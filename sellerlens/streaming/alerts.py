@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sellerlens.operators.common import latest_per_key
 from sellerlens.operators.performance import parse_business_report
 from sellerlens.plans.tables import history, write_run
+from sellerlens.sources.tables import stream_path
 
 ALERTS = "asin string, alert string, date date, stock bigint, level bigint, days_known bigint"
 STATE = "days array<date>, units array<bigint>, told array<string>"
@@ -69,7 +70,7 @@ def current_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 def alerts_of_table(spark: SparkSession, data_dir: str, products: DataFrame, out_dir: str) -> DataFrame:
     """The alerts after the stream has read the stored business reports once."""
-    path = f"{data_dir}/business_report_days.parquet"
-    reports = spark.readStream.schema(spark.read.parquet(path).schema).option("pathGlobFilter", "business_report_days.parquet").parquet(data_dir)
+    path = stream_path(data_dir, "business_report_days")
+    reports = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
     stock_alert_stream(reports, products, f"{out_dir}/alerts", f"{out_dir}/checkpoint").awaitTermination()
     return current_alerts(spark, f"{out_dir}/alerts")

@@ -29,6 +29,7 @@ from sellerlens.functions.parse import parse_offset_ts
 from sellerlens.operators import campaigns as C
 from sellerlens.operators import performance as P
 from sellerlens.plans.tables import append_new, stored, write_run
+from sellerlens.sources.tables import stream_path
 
 
 #: Files in a micro-batch, so that a first load of a large folder runs in many of them.
@@ -161,18 +162,17 @@ def order_lines_stream(
 def ingest_table(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
     """Run a report's stream once over the stored table file and return the resulting clean table.
 
-    The stored table ``<data_dir>/<table>.parquet`` is the stream source
-    (selected with a file-name filter); the clean table, its quarantine and
-    the stream checkpoint are written below ``out_dir``.
+    The stored table, one file or a folder of them, is the stream source; the
+    clean table, its quarantine and the stream checkpoint are written below
+    ``out_dir``.
     """
-    glob = f"{table}.parquet"
-    table_path, ckpt = f"{out_dir}/table", f"{out_dir}/checkpoint"
+    source, table_path, ckpt = stream_path(data_dir, table), f"{out_dir}/table", f"{out_dir}/checkpoint"
     if table == "campaign_report_days":
-        q = campaign_report_stream(spark, data_dir, table_path, ckpt, f"{out_dir}/quarantine", file_glob=glob)
+        q = campaign_report_stream(spark, source, table_path, ckpt, f"{out_dir}/quarantine")
     elif table == "business_report_days":
-        q = business_report_stream(spark, data_dir, table_path, ckpt, f"{out_dir}/quarantine", file_glob=glob)
+        q = business_report_stream(spark, source, table_path, ckpt, f"{out_dir}/quarantine")
     elif table == "order_report_lines":
-        q = order_lines_stream(spark, data_dir, table_path, ckpt, file_glob=glob)
+        q = order_lines_stream(spark, source, table_path, ckpt)
     else:
         raise ValueError(f"no stream ingest for {table}")
     q.awaitTermination()

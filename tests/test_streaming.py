@@ -76,3 +76,18 @@ def test_registered_stream_reports_equal_batch(spark, data_root):
         a, b = streamed(spark, data), batch(spark, data)
         assert a.columns == b.columns
         assert _rows(a, a.columns) == _rows(b, b.columns)
+
+
+def _in_folders(spark, data, folder, *tables):
+    # The same tables, each as a folder of several files.
+    for table in tables:
+        spark.read.parquet(f"{data}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+def test_business_stream_and_alerts_read_tables_of_many_files(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    parts = _in_folders(spark, data, tmp_path, "business_report_days", "product_catalog")
+    for report in (Q.business_report_stream_ingest, Q.stockout_alerts):
+        got, want = report(spark, parts), report(spark, data)
+        assert _rows(got, want.columns) == _rows(want, want.columns) != []
