@@ -97,3 +97,9 @@ def test_campaign_stream_reads_a_table_of_many_files(spark, data_root, tmp_path)
     data = str(data_root / "sf0.001")
     got, want = Q.campaign_report_stream_ingest(spark, _in_folders(spark, data, tmp_path, "campaign_report_days")), Q.campaign_report_clean(spark, data)
     assert _rows(got, want.columns) == _rows(want, want.columns) != []
+
+
+def test_order_lines_stream_reads_a_table_of_many_files(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    got, want = Q.order_lines_stream_dedupe(spark, _in_folders(spark, data, tmp_path, "order_report_lines")), Q.order_lines_clean(spark, data)
+    assert _rows(got, want.columns) == _rows(want, want.columns) != []
