@@ -72,7 +72,7 @@ def daily_profit_run(spark: SparkSession, data_dir: str, out_dir: str, month: st
     write_run(P.business_quarantine(t.business_report_days), join_path(out_dir, "quarantine", "business_report_days"))
     daily = Q.daily_profit(spark, data_dir).withColumn("month", F.date_format("date", "yyyy-MM"))
     table = join_path(out_dir, "daily_profit")
-    written = write_run(daily if month is None else daily.where(F.col("month") == month), table, ["month", "seller_id"])
+    written = write_run(daily if month is None else daily.where(F.col("month") == month), table, ["month", "seller_id"], small_parts=True)
     return {"daily_profit": table, "written": written}
 
 

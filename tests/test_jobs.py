@@ -264,3 +264,9 @@ def test_a_payout_posts_once_its_cost_is_known(spark, tmp_path):
         return stored(spark, f"{out}/ledger").count()
 
     assert [run(None), run(4.0), run(4.0)] == [0, 4, 4]
+
+
+def test_daily_profit_files_are_written_by_many_tasks(spark, data_root, tmp_path):
+    written = jobs.daily_profit_run(spark, str(data_root / "sf0.001"), str(tmp_path))["written"]
+    files = spark.read.parquet(written).inputFiles()
+    assert len({f.rpartition("/")[2].split("-")[1] for f in files}) > 2
