@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sellerlens import queries as Q
 from sellerlens.plans import jobs
-from sellerlens.plans.tables import append_new, history, newest, newest_parts, runs, stored, write_run
+from sellerlens.plans.tables import LISTING_TASKS, append_new, history, newest, newest_parts, runs, stored, write_run
 from sellerlens.sources.tables import Tables
 
 
@@ -270,3 +270,17 @@ def test_daily_profit_files_are_written_by_many_tasks(spark, data_root, tmp_path
     written = jobs.daily_profit_run(spark, str(data_root / "sf0.001"), str(tmp_path))["written"]
     files = spark.read.parquet(written).inputFiles()
     assert len({f.rpartition("/")[2].split("-")[1] for f in files}) > 2
+
+
+def test_many_small_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "'2026-01' as month", "concat('seller', id) as seller_id")
+    write_run(rows, str(tmp_path), ["month", "seller_id"], small_parts=True)
+    setting = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "list the table")
+    got = newest_parts(spark, str(tmp_path), "month", rows.schema)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(tasks) <= 2 * spark.sparkContext.defaultParallelism < 100
+    assert spark.conf.get(LISTING_TASKS) == setting
+    assert _rows(got.select(rows.columns)) == _rows(rows)
